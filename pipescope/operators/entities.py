@@ -242,3 +242,14 @@ def element_positions(docs: DataFrame) -> DataFrame:
         well_formed(docs), where, {"element": "e.tag", "ordinal": "e.nth", "row": "e.line", "col": "e.col"}
     )
     return out.select(*FILE_KEY, "element", "ordinal", "row", "col")
+
+
+def input_logic(docs: DataFrame) -> DataFrame:
+    """Top-level input logic of a coordinator: operator (and / or / combine),
+    optional ``min`` and the event names it lists, in order."""
+    c = well_formed(docs, "coordinator-app")
+    where = "e.path IN ('coordinator-app/input-logic/and', 'coordinator-app/input-logic/or', 'coordinator-app/input-logic/combine')"
+    events = f"transform(filter({kids()}, k -> k.tag = 'data-in'), k -> {attr('dataset', 'k')})"
+    fields = {"op": "e.tag", "min": f"try_cast({attr('min')} AS INT)", "events": events}
+    out = explode_elements(c, where, fields)
+    return out.filter(F.col("position") == 0).select(*FILE_KEY, "op", "min", "events")

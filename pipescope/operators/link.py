@@ -103,7 +103,8 @@ def link_events(inputs: DataFrame, outputs: DataFrame, datasets: DataFrame, incl
     each event meets exactly one row.
     """
     ds = datasets.select(
-        *SNAPSHOT_KEY, "path", "owner_kind", F.col("position").alias("ds_pos"), "name", "uri", "frequency"
+        *SNAPSHOT_KEY, "path", "owner_kind", F.col("position").alias("ds_pos"), "name", "uri", "frequency",
+        "initial_instance", "done_flag",
     )
     inline = ds.filter(F.col("owner_kind") == "coordinator").select(
         *FILE_KEY,
@@ -111,6 +112,8 @@ def link_events(inputs: DataFrame, outputs: DataFrame, datasets: DataFrame, incl
         F.col("path").alias("dataset_path"),
         "uri",
         "frequency",
+        "initial_instance",
+        "done_flag",
         F.struct(F.lit(1).alias("inline"), F.lit(0).alias("inc"), F.col("ds_pos").alias("pos")).alias("rank"),
     )
     linked = include_links.filter(F.col("bundle_path").isNotNull()).select(
@@ -123,11 +126,13 @@ def link_events(inputs: DataFrame, outputs: DataFrame, datasets: DataFrame, incl
         F.col("bundle_path").alias("dataset_path"),
         "uri",
         "frequency",
+        "initial_instance",
+        "done_flag",
         F.struct(F.lit(0).alias("inline"), F.col("inc_pos").alias("inc"), F.col("ds_pos").alias("pos")).alias("rank"),
     )
     cands = inline.unionByName(from_bundles)
     chosen = cands.groupBy(*FILE_KEY, "name").agg(
-        F.max_by(F.struct("dataset_path", "uri", "frequency"), "rank").alias("d")
+        F.max_by(F.struct("dataset_path", "uri", "frequency", "initial_instance", "done_flag"), "rank").alias("d")
     )
     ev = events(inputs, outputs)
     out = ev.join(
@@ -143,6 +148,8 @@ def link_events(inputs: DataFrame, outputs: DataFrame, datasets: DataFrame, incl
         F.col("d.dataset_path").alias("dataset_path"),
         F.col("d.uri").alias("uri"),
         F.col("d.frequency").alias("frequency"),
+        F.col("d.initial_instance").alias("initial_instance"),
+        F.col("d.done_flag").alias("done_flag"),
     )
 
 

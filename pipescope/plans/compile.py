@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pipescope.operators import entities as E
 from pipescope.operators import link as L
 from pipescope.operators import lineage as G
+from pipescope.operators import validate as V
 from pipescope.sources.snapshots import SNAPSHOT_KEY, tree_snapshot
 from pipescope.sources.tables import Tables
 
@@ -162,7 +163,7 @@ def link_includes_lcs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_events(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).linked_events.drop("coordinator")
+    return Project(spark, root).linked_events.drop("coordinator", "initial_instance", "done_flag")
 
 
 def missing_event_datasets(spark: SparkSession, root: str) -> DataFrame:
@@ -224,3 +225,27 @@ def one_hop_links(spark: SparkSession, root: str, nodes: DataFrame | None = None
         ext = edges.filter(F.col("parent") == G.ROOT).select(*SNAPSHOT_KEY, F.col("child").alias("parent"))
         nodes = edges.join(ext, [*SNAPSHOT_KEY, "parent"], "left_semi").select(*SNAPSHOT_KEY, F.col("child").alias("node"))
     return G.one_hop(edges, nodes, direction)
+
+
+def validate_required_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_required_attributes(Project(spark, root).docs)
+
+
+def validate_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_identifiers(Project(spark, root).docs)
+
+
+def validate_instance_choice(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_instance_choice(E.extract_input_events(Project(spark, root).docs, with_presence=True))
+
+
+def validate_workflow_structure(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_workflow_structure(Project(spark, root).docs)
+
+
+def validate_schema_versions(spark: SparkSession, root: str) -> DataFrame:
+    return V.validate_schema_versions(Project(spark, root).docs)
+
+
+def bad_time_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return V.bad_time_ranges(Project(spark, root).coordinators)

@@ -18,8 +18,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def ensure_utc(spark: SparkSession) -> None:
+    """UTC session time, and maps where a later key replaces an earlier one
+    (scopes are layered with ``map_concat``)."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.mapKeyDedupPolicy", None) != "LAST_WIN":
+        spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
