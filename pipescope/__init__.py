@@ -10,3 +10,11 @@ history. Every operator is a DataFrame-in, DataFrame-out function.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+# The package's pandas UDFs are pickled by value, so executors need no
+# installed copy of the package to run them.
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
