@@ -22,10 +22,14 @@ from pipescope.sources.tables import Tables
 class Project:
     """Derived tables of all snapshots, built lazily and shared within one job."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame | None = None):
+        """``snapshot`` replaces the visible files of ``tree_files`` (as when
+        compiling files that arrive in a stream)."""
         self.spark = spark
         self.tables = Tables(spark, root)
         self._cache: dict[str, DataFrame] = {}
+        if snapshot is not None:
+            self._cache["snapshot"] = snapshot
 
     def _memo(self, name, build):
         if name not in self._cache:
