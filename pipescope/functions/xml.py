@@ -136,12 +136,16 @@ def parse_document(text):
     }
 
 
-@pandas_udf(PARSED)
-def parse_xml(content: pd.Series) -> pd.DataFrame:
+def _parse_batch(content: pd.Series) -> pd.DataFrame:
     rows = [parse_document(c) for c in content]
     return pd.DataFrame(rows, columns=[f.name for f in PARSED.fields])
 
 
+# Marked non-deterministic only so that the optimizer never copies the call
+# into a filter above it: each document is parsed exactly once per query.
+parse_xml = pandas_udf(_parse_batch, PARSED).asNondeterministic()
+
+
 def attr(element: Column | str, name: str) -> Column:
     """Attribute value of an element struct, null when absent."""
     el = F.col(element) if isinstance(element, str) else element

@@ -160,3 +160,23 @@ def publish_rendered_tree(spark: SparkSession, root: str, target: str | None = N
     return published.join(out.select("dest_path").distinct(), "dest_path", "left_semi").select(
         "dest_path", "path", "content"
     )
+
+
+# Reference SQL of the declared profiles (DuckDB dialect, raw tables as views).
+DECLARED_PROFILES_SQL = r"""
+WITH r AS (
+  SELECT project_id, commit_id,
+         CAST(regexp_extract(key, '^profiles\.([0-9]+)\.(name|description)$', 1) AS INTEGER) AS n,
+         regexp_extract(key, '^profiles\.([0-9]+)\.(name|description)$', 2) AS field, value, ordinal
+  FROM config_entries
+  WHERE dir = '' AND section IS NULL AND regexp_matches(key, '^profiles\.[0-9]+\.(name|description)$')
+),
+g AS (
+  SELECT project_id, commit_id, n AS position,
+         arg_max(value, ordinal) FILTER (WHERE field = 'name') AS name,
+         arg_max(value, ordinal) FILTER (WHERE field = 'description') AS description
+  FROM r GROUP BY project_id, commit_id, n
+)
+SELECT project_id, commit_id, position, regexp_replace(name, '^\s+|\s+$', '', 'g') AS name, description
+FROM g WHERE name IS NOT NULL
+"""

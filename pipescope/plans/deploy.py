@@ -66,3 +66,14 @@ def export_deploy_state(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.schema(EXPORT_SCHEMA).parquet(target).select(
         "project_id", "profile", "coordinator_name", "actions_text", "state", "errors"
     )
+
+
+# Reference SQL of the request history (DuckDB dialect, raw tables as views).
+REQUEST_HISTORY_SQL = """
+SELECT request_id, project_id, profile, coordinator_name,
+       CAST(row_number() OVER w AS INTEGER) AS seq,
+       list_filter(list_transform(string_split(coalesce(actions, ''), ','), lambda x: trim(x)), lambda x: x <> '') AS actions,
+       requested_ts, lag(requested_ts) OVER w AS prev_requested_ts
+FROM deploy_requests
+WINDOW w AS (PARTITION BY project_id, profile, coordinator_name ORDER BY requested_ts, request_id)
+"""

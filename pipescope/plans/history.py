@@ -173,3 +173,204 @@ def inventory_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def storage_ls(spark: SparkSession, root: str, prefix: str = "/data") -> DataFrame:
     return O.storage_ls(inventory(spark, root), prefix)
+
+
+# --- reference SQL -------------------------------------------------------------------
+# The same results stated in plain SQL (DuckDB dialect, the raw tables as views
+# under their own names, session time zone UTC); tests compare each job with it.
+
+PROJECT_LIST_SQL = """
+SELECT project_id, namespace, name, kind, description, origin, remote, image FROM projects
+"""
+
+NAMESPACE_COUNTS_SQL = """
+SELECT namespace, count(*) AS n_projects FROM projects GROUP BY namespace
+"""
+
+CURRENT_REFS_SQL = """
+WITH m AS (
+  SELECT DISTINCT project_id,
+         CASE WHEN starts_with(ref_name, 'refs/') THEN ref_name ELSE 'refs/heads/' || ref_name END AS ref_name,
+         commit_id, moved_ts, move_id
+  FROM ref_moves
+),
+named AS (
+  SELECT project_id, ref_name, commit_id, moved_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id, ref_name ORDER BY moved_ts DESC, move_id DESC) AS rn FROM m
+  ) WHERE rn = 1
+),
+selfs AS (
+  SELECT project_id, commit_id AS ref_name, commit_id, max(moved_ts) AS moved_ts FROM m GROUP BY project_id, commit_id
+)
+SELECT * FROM named UNION ALL SELECT * FROM selfs
+"""
+
+NAMED_REFS_SQL = f"""
+SELECT project_id, ref_name, string_split(ref_name, '/')[-1] AS short_name, commit_id,
+       starts_with(ref_name, 'refs/remotes') AS is_remote
+FROM ({CURRENT_REFS_SQL}) WHERE ref_name <> commit_id
+"""
+
+COMMIT_LOG_SQL = f"""
+WITH RECURSIVE refs AS ({NAMED_REFS_SQL}),
+walk(project_id, ref_name, depth, commit_id) AS (
+  SELECT r.project_id, r.ref_name, 1, r.commit_id
+  FROM refs r JOIN commits c ON c.project_id = r.project_id AND c.commit_id = r.commit_id
+  UNION ALL
+  SELECT w.project_id, w.ref_name, w.depth + 1, p.commit_id
+  FROM walk w
+  JOIN commits c ON c.project_id = w.project_id AND c.commit_id = w.commit_id
+  JOIN commits p ON p.project_id = w.project_id AND p.commit_id = c.parent_id
+  WHERE w.depth < 32
+)
+SELECT w.project_id, w.ref_name, CAST(w.depth AS INTEGER) AS depth, w.commit_id, c.author, c.committer, c.message,
+       c.author_ts, c.commit_ts
+FROM walk w JOIN commits c ON c.project_id = w.project_id AND c.commit_id = w.commit_id
+"""
+
+RUN_STATE_SQL = """
+WITH ev AS (
+  SELECT DISTINCT job_event_id, run_id, kind, app_name, project_id, profile, user_name,
+         upper(trim(status)) AS status, start_ts, end_ts, event_ts
+  FROM job_runs
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY event_ts DESC, job_event_id DESC) AS rn FROM ev
+),
+starts AS (
+  SELECT run_id, start_ts FROM (
+    SELECT run_id, start_ts, row_number() OVER (PARTITION BY run_id ORDER BY event_ts DESC, job_event_id DESC) AS rn
+    FROM ev WHERE start_ts IS NOT NULL
+  ) WHERE rn = 1
+),
+ends AS (
+  SELECT run_id, end_ts FROM (
+    SELECT run_id, end_ts, row_number() OVER (PARTITION BY run_id ORDER BY event_ts DESC, job_event_id DESC) AS rn
+    FROM ev WHERE end_ts IS NOT NULL
+  ) WHERE rn = 1
+),
+agg AS (SELECT run_id, max(event_ts) AS last_event_ts, count(DISTINCT job_event_id) AS n_events FROM ev GROUP BY run_id)
+SELECT r.run_id, r.kind, r.app_name, r.project_id, r.profile, r.user_name, r.status, s.start_ts, e.end_ts,
+       a.last_event_ts, a.n_events
+FROM ranked r JOIN agg a USING (run_id) LEFT JOIN starts s USING (run_id) LEFT JOIN ends e USING (run_id)
+WHERE r.rn = 1
+"""
+
+ACTION_STATE_SQL = """
+WITH a AS (
+  SELECT DISTINCT action_id, coord_run_id, app_name, project_id, action_number, upper(trim(status)) AS status,
+         nominal_ts, created_ts, last_modified_ts, external_id, missing_deps
+  FROM coord_actions
+)
+SELECT action_id, coord_run_id, app_name, project_id, action_number, status, nominal_ts, created_ts,
+       last_modified_ts, external_id, missing_deps
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY action_id
+    ORDER BY last_modified_ts DESC,
+             CASE WHEN status IN ('SUCCEEDED', 'FAILED', 'KILLED', 'TIMEDOUT', 'SKIPPED', 'IGNORED') THEN 1 ELSE 0 END DESC
+  ) AS rn FROM a
+) WHERE rn = 1
+"""
+
+DISTINCT_RUN_EVENTS_SQL = """
+SELECT DISTINCT job_event_id, run_id, status, event_ts, ingest_ts FROM job_runs
+"""
+
+RECENT_RUNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY start_ts DESC NULLS LAST, run_id) AS INTEGER) AS rank,
+       run_id, app_name, status, start_ts, end_ts
+FROM ({RUN_STATE_SQL})
+WHERE kind = 'W' AND status IN ('PREP', 'RUNNING', 'SUCCEEDED', 'KILLED', 'FAILED', 'SUSPENDED')
+ORDER BY start_ts DESC NULLS LAST, run_id
+LIMIT 3000
+"""
+
+STATUS_SEVERITY_SQL = f"""
+SELECT app_name,
+       CASE WHEN status IN ('SUCCEEDED', 'RUNNING') THEN 'green'
+            WHEN status IN ('FAILED', 'KILLED', 'TIMEDOUT') THEN 'red'
+            WHEN status IN ('PREP', 'SUSPENDED', 'WAITING', 'READY') THEN 'orange'
+            ELSE 'UNKNOWN' END AS severity,
+       count(*) AS n_runs
+FROM ({RUN_STATE_SQL}) GROUP BY ALL
+"""
+
+FAILURE_RATES_SQL = f"""
+SELECT project_id, app_name, count(*) AS n_finished,
+       count(*) FILTER (WHERE status = 'SUCCEEDED') AS n_succeeded,
+       count(*) FILTER (WHERE status = 'FAILED') AS n_failed,
+       count(*) FILTER (WHERE status = 'KILLED') AS n_killed,
+       (count(*) FILTER (WHERE status IN ('FAILED', 'KILLED')))::DOUBLE / count(*) AS failure_rate
+FROM ({RUN_STATE_SQL}) WHERE status IN ('SUCCEEDED', 'FAILED', 'KILLED') GROUP BY project_id, app_name
+"""
+
+RUN_TIMELINE_SQL = f"""
+WITH now AS (SELECT max(event_ts) AS now FROM job_runs),
+r AS (
+  SELECT s.*, now.now FROM ({RUN_STATE_SQL}) s, now
+  WHERE s.start_ts < now.now + INTERVAL 2 MONTH AND coalesce(s.end_ts, now.now) > now.now - INTERVAL 2 MONTH
+)
+SELECT app_name, count(*) AS n_runs, min(start_ts) AS first_start, max(coalesce(end_ts, now)) AS last_end,
+       list(run_id ORDER BY start_ts, run_id) AS runs
+FROM r GROUP BY app_name
+"""
+
+INVENTORY_SQL = """
+WITH n AS (
+  SELECT *, regexp_replace(path, '/+', '/', 'g') AS p0 FROM (SELECT DISTINCT * FROM storage_listing)
+),
+m AS (SELECT *, CASE WHEN p0 = '/' THEN p0 ELSE regexp_replace(p0, '/$', '') END AS npath FROM n)
+SELECT npath AS path, string_split(npath, '/')[-1] AS name, is_dir, modified_ts, size_bytes, space_bytes
+FROM (SELECT *, row_number() OVER (PARTITION BY npath ORDER BY listed_ts DESC, entry_id DESC) AS rn FROM m)
+WHERE rn = 1
+"""
+
+DATA_FOLDER_LISTING_SQL = f"""
+WITH b AS (
+  SELECT *, substr(path, length('/data') + 2) AS rest FROM ({INVENTORY_SQL}) WHERE starts_with(path, '/data/')
+),
+c AS (SELECT *, split_part(rest, '/', 1) AS child, position('/' IN rest) > 0 AS deeper FROM b),
+g AS (
+  SELECT child, bool_or(deeper OR is_dir) AS is_dir,
+         coalesce(sum(size_bytes) FILTER (WHERE NOT is_dir), 0)::BIGINT AS length,
+         coalesce(sum(space_bytes) FILTER (WHERE NOT is_dir), 0)::BIGINT AS space,
+         max(modified_ts) AS modified_ts
+  FROM c GROUP BY child
+)
+SELECT CAST(row_number() OVER (ORDER BY modified_ts DESC, child) AS INTEGER) AS rank, * FROM g
+"""
+
+LATE_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT job_event_id, app_name, event_ts, ingest_ts FROM job_runs)
+SELECT app_name, CAST(event_ts AS DATE) AS day, count(*) AS n_events,
+       count(*) FILTER (WHERE epoch_us(ingest_ts) - epoch_us(event_ts) > 3600000000) AS n_late,
+       CAST(floor(max(epoch_us(ingest_ts) - epoch_us(event_ts)) / 1000000) AS BIGINT) AS max_delay_s
+FROM e GROUP BY ALL
+"""
+
+RUN_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT job_event_id, app_name, event_ts, upper(trim(status)) AS status FROM job_runs),
+g AS (
+  SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts - lag(event_ts) OVER w > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS new
+  FROM e WINDOW w AS (PARTITION BY app_name ORDER BY event_ts)
+),
+s AS (SELECT *, sum(new) OVER (PARTITION BY app_name ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT app_name, min(event_ts) AS session_start, max(event_ts) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS n_events, count(*) FILTER (WHERE status = 'FAILED') AS n_failed
+FROM s GROUP BY app_name, session
+"""
+
+RUN_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT job_event_id, run_id, app_name, upper(trim(status)) AS status, event_ts FROM job_runs),
+w AS (
+  SELECT '1h' AS width, date_trunc('hour', event_ts) AS window_start, app_name, status, run_id FROM e
+  UNION ALL
+  SELECT '1h/15m', to_timestamp(floor(epoch(event_ts) / 900) * 900) - k * INTERVAL 15 MINUTE, app_name, status, run_id
+  FROM e, range(4) t(k)
+)
+SELECT width, window_start, window_start + INTERVAL 1 HOUR AS window_end, app_name, status,
+       count(*) AS n_events, count(DISTINCT run_id) AS n_runs
+FROM w GROUP BY width, window_start, app_name, status
+"""

@@ -53,7 +53,7 @@ class Schedule:
 
     @property
     def paths(self) -> DataFrame:
-        return self._memo("paths", lambda: S.instance_paths(self.expected, self.project.datasets))
+        return self._memo("paths", lambda: S.instance_paths(self.project.datasets, self.until))
 
     @property
     def inventory(self) -> DataFrame:
