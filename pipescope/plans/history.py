@@ -17,6 +17,8 @@ from pipescope.sources import refs as R
 from pipescope.sources import runs as RS
 from pipescope.sources.tables import Tables
 from pipescope.streaming import activity as SA
+from pipescope.streaming import arrivals as SR
+from pipescope.streaming import compile as SC
 from pipescope.streaming import ingest as SI
 
 
@@ -100,6 +102,28 @@ def stream_run_sessions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SA.SESSION_SCHEMA).parquet(out)
 
 
+def stream_compile(spark: SparkSession, root: str) -> DataFrame:
+    """Compile snapshots from the tree_files stream; returns the stored errors."""
+    out, ckpt = scratch_path(spark, "stream-compile"), scratch_path(spark, "stream-compile-ckpt")
+    SC.stream_compile(spark, root, out, ckpt)
+    return SC.read_errors(spark, out)
+
+
+def stream_arrival_matching(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Needed instances of recorded actions matched with arriving flags from the listing stream.
+
+    ``now`` defaults to the newest listing time."""
+    from pipescope.plans.schedule import main_snapshots
+
+    table, ckpt = scratch_path(spark, "arrivals"), scratch_path(spark, "arrivals-ckpt")
+    needed = SR.needed_by_actions(spark, root, main_snapshots(spark, root))
+    SR.stream_arrivals(spark, root, needed, table, ckpt)
+    n = F.lit(now).cast("timestamp") if now is not None else Tables(spark, root).storage_listing.select(
+        F.max("listed_ts")
+    ).scalar()
+    return SR.match_report(spark, needed, table, n)
+
+
 def deduplicated_events(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).job_runs.dropDuplicates(["job_event_id"])
 
