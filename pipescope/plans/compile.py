@@ -15,6 +15,7 @@ from pipescope.operators import entities as E
 from pipescope.operators import link as L
 from pipescope.operators import lineage as G
 from pipescope.operators import validate as V
+from pipescope.session import cut_lineage
 from pipescope.sources.snapshots import SNAPSHOT_KEY, tree_snapshot
 from pipescope.sources.tables import Tables
 
@@ -42,7 +43,9 @@ class Project:
 
     @property
     def docs(self) -> DataFrame:
-        return self._memo("docs", lambda: E.documents(self.snapshot))
+        """Parsed XML documents, written once to the checkpoint folder: every
+        extraction, rule and link of a job reads them instead of parsing again."""
+        return self._memo("docs", lambda: cut_lineage(E.documents(self.snapshot)))
 
     @property
     def coordinators(self) -> DataFrame:

@@ -123,17 +123,22 @@ def action_readiness(spark: SparkSession, root: str, until: str = UNTIL) -> Data
     """
     s = Schedule(spark, root, until)
     p = s.project
-    link = p.linked_events.filter(F.col("kind") == "in").select(
-        *FILE_KEY, F.col("event_name"), "uri", "done_flag"
-    ).dropDuplicates([*FILE_KEY, "event_name"])
-    need = s.needed.join(link, [*FILE_KEY, "event_name"])
-    ipath = S.expand_uri(F.col("uri"), F.col("instance_ts"))
-    need = need.select(
-        *FILE_KEY, "action_number", "event_name", "instance_ts",
-        ipath.alias("instance_path"),
-        F.when(ipath.isNotNull(), S.done_path(ipath, F.col("done_flag"))).alias("done_path"),
+    need = s.needed
+    # availability is decided once per distinct dataset instance, not per action that needs it
+    ds_key = [*SNAPSHOT_KEY, "dataset_path", "dataset_name"]
+    defs = p.datasets.select(
+        *SNAPSHOT_KEY, F.col("path").alias("dataset_path"), F.col("name").alias("dataset_name"),
+        S.uri_template(F.col("uri")).alias("template"), "done_flag",
+    ).dropDuplicates(ds_key)
+    inst = need.select(*ds_key, "instance_ts").distinct().join(defs, ds_key)
+    inst = inst.withColumn("instance_path", S.fill_template(F.col("template"), F.col("instance_ts")))
+    inst = inst.withColumn(
+        "done_path", F.when(F.col("instance_path").isNotNull(), S.done_path(F.col("instance_path"), F.col("done_flag")))
+    )
+    avail = S.instance_status(inst, s.inventory).select(*ds_key, "instance_ts", "complete")
+    avail = need.join(avail, [*ds_key, "instance_ts"], "left").withColumn(
+        "complete", F.coalesce("complete", F.lit(False))
     )
-    avail = S.instance_status(need, s.inventory)
     per_event = avail.groupBy(*FILE_KEY, "action_number", "event_name").agg(
         F.count("*").alias("n_needed"), F.sum(F.col("complete").cast("int")).alias("n_available")
     )
