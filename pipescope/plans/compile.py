@@ -15,8 +15,8 @@ from pipescope.operators import entities as E
 from pipescope.operators import link as L
 from pipescope.operators import lineage as G
 from pipescope.operators import validate as V
-from pipescope.session import cut_lineage
-from pipescope.sources.snapshots import SNAPSHOT_KEY, tree_snapshot
+from pipescope.session import cut_lineage, scratch_path
+from pipescope.sources.snapshots import SNAPSHOT_KEY, read_snapshot, tree_snapshot, write_snapshot
 from pipescope.sources.tables import Tables
 
 
@@ -108,8 +108,12 @@ class Project:
         return self._memo("users", lambda: G.dataset_users(self.linked_events))
 
 
-def tree_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).snapshot
+def tree_snapshot_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the visible files of every snapshot, partitioned by (project, commit),
+    and read the table back. A rerun replaces only the partitions it writes."""
+    target = target or scratch_path(spark, "snapshots")
+    write_snapshot(Project(spark, root).snapshot, target)
+    return read_snapshot(spark, target)
 
 
 def entity_scan(spark: SparkSession, root: str) -> DataFrame:
