@@ -87,7 +87,7 @@ def resolve_config(conf: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def system_variables(profiles: DataFrame, projects: DataFrame, now: str, user: str, base: str) -> DataFrame:
     """Built-in template variables per (snapshot, profile); same parameters give the same rows."""
-    p = profiles.select(*SNAPSHOT_KEY, F.col("name").alias("profile")).join(
+    p = profiles.select(*SNAPSHOT_KEY, F.col("name").alias("profile")).distinct().join(
         projects.select("project_id", "namespace", F.col("name").alias("project_name")), "project_id"
     )
     ts = F.lit(now).cast("timestamp")

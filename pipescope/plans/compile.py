@@ -260,3 +260,12 @@ def validate_schema_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def bad_time_ranges(spark: SparkSession, root: str) -> DataFrame:
     return V.bad_time_ranges(Project(spark, root).coordinators)
+
+
+# Reference SQL of the snapshot table (DuckDB dialect, raw tables as views).
+VISIBLE_FILES_SQL = r"""
+SELECT project_id, commit_id, path, content, size_bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY project_id, commit_id, path ORDER BY file_id DESC) AS rn
+  FROM tree_files WHERE NOT regexp_matches(path, '(^|/)\.')
+) WHERE rn = 1
+"""

@@ -180,3 +180,117 @@ g AS (
 SELECT project_id, commit_id, position, regexp_replace(name, '^\s+|\s+$', '', 'g') AS name, description
 FROM g WHERE name IS NOT NULL
 """
+
+# Reference SQL of the layered configuration: effective keys of every
+# configured directory and its ancestors per profile.
+LAYERED_CONFIG_SQL = f"""
+WITH e AS (
+  SELECT project_id, commit_id, dir, section, key, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id, commit_id, dir, section, key ORDER BY ordinal DESC) AS rn
+    FROM config_entries
+  ) WHERE rn = 1
+),
+profiles AS (SELECT DISTINCT project_id, commit_id, name AS profile FROM ({DECLARED_PROFILES_SQL})),
+has AS (SELECT DISTINCT project_id, commit_id, dir, section AS profile FROM e WHERE section IS NOT NULL),
+chosen AS (
+  SELECT e.project_id, e.commit_id, p.profile, e.dir AS source_dir, e.key, e.value
+  FROM e JOIN profiles p ON p.project_id = e.project_id AND p.commit_id = e.commit_id
+  LEFT JOIN has h ON h.project_id = e.project_id AND h.commit_id = e.commit_id AND h.dir = e.dir AND h.profile = p.profile
+  WHERE (h.dir IS NOT NULL AND e.section = p.profile) OR (h.dir IS NULL AND e.section IS NULL)
+),
+dirs AS (SELECT DISTINCT project_id, commit_id, dir FROM e),
+anc AS (
+  SELECT project_id, commit_id, dir, '' AS a FROM dirs
+  UNION
+  SELECT project_id, commit_id, dir, array_to_string(string_split(dir, '/')[1:i], '/') AS a
+  FROM dirs, generate_series(1, len(string_split(dir, '/'))) t(i) WHERE dir <> ''
+),
+targets AS (SELECT DISTINCT project_id, commit_id, a AS dir FROM anc),
+target_anc AS (
+  SELECT project_id, commit_id, dir, '' AS source_dir FROM targets
+  UNION
+  SELECT project_id, commit_id, dir, array_to_string(string_split(dir, '/')[1:i], '/')
+  FROM targets, generate_series(1, len(string_split(dir, '/'))) t(i) WHERE dir <> ''
+),
+j AS (
+  SELECT t.project_id, t.commit_id, c.profile, t.dir, c.key, c.value, c.source_dir,
+         CASE WHEN c.source_dir = '' THEN 0 ELSE len(string_split(c.source_dir, '/')) END AS depth
+  FROM target_anc t JOIN chosen c
+    ON c.project_id = t.project_id AND c.commit_id = t.commit_id AND c.source_dir = t.source_dir
+)
+SELECT project_id, commit_id, profile, dir, key, value, source_dir FROM (
+  SELECT *, row_number() OVER (PARTITION BY project_id, commit_id, profile, dir, key ORDER BY depth DESC) AS rn FROM j
+) WHERE rn = 1
+"""
+
+# Reference SQL of the built-in variables for the default parameters
+# (now 2026-04-01 00:00:00 UTC, user 'deploy', base '/apps').
+BUILTIN_VARIABLES_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT d.project_id, d.commit_id, d.name AS profile, pr.namespace, pr.name AS project_name,
+         TIMESTAMP '{NOW}' AS now, TIMESTAMP '{NOW}' + INTERVAL 100 YEAR AS far
+  FROM ({DECLARED_PROFILES_SQL}) d JOIN projects pr USING (project_id)
+),
+v AS (
+  SELECT project_id, commit_id, profile, unnest([
+    {{'name': 'PROJECT_DIR', 'value': concat_ws('/', '{BASE}', namespace, project_name, commit_id, profile)}},
+    {{'name': 'CURRENT_NAMESPACE', 'value': namespace}},
+    {{'name': 'CURRENT_PROJECT', 'value': project_name}},
+    {{'name': 'CURRENT_REF', 'value': commit_id}},
+    {{'name': 'CURRENT_PROFILE', 'value': profile}},
+    {{'name': 'CURRENT_USER', 'value': '{USER}'}},
+    {{'name': 'DEPLOY_DATE', 'value': strftime(now, '%Y-%m-%d')}},
+    {{'name': 'DEPLOY_DATETIME', 'value': strftime(now, '%Y-%m-%dT%H:%M')}},
+    {{'name': 'DEPLOY_GMT_DATE', 'value': strftime(now, '%Y-%m-%d')}},
+    {{'name': 'DEPLOY_GMT_DATETIME', 'value': strftime(now, '%Y-%m-%dT%H:%MZ')}},
+    {{'name': 'FAR_FUTURE_DATE', 'value': strftime(far, '%Y-%m-%d')}},
+    {{'name': 'FAR_FUTURE_DATETIME', 'value': strftime(far, '%Y-%m-%dT%H:%M')}},
+    {{'name': 'FAR_FUTURE_GMT_DATE', 'value': strftime(far, '%Y-%m-%d')}},
+    {{'name': 'FAR_FUTURE_GMT_DATETIME', 'value': strftime(far, '%Y-%m-%dT%H:%MZ')}},
+    {{'name': '_rnd_alnum_5_', 'value': '_rnd_alnum_5_'}},
+    {{'name': '_rnd_alnum_10_', 'value': '_rnd_alnum_10_'}},
+    {{'name': '_rnd_alnum_15_', 'value': '_rnd_alnum_15_'}},
+    {{'name': '_rnd_alnum_20_', 'value': '_rnd_alnum_20_'}}
+  ], recursive := true) FROM p
+)
+SELECT project_id, commit_id, profile, name, value FROM v
+"""
+
+# Reference SQL of files with unbalanced template tags, per declared profile.
+UNBALANCED_TEMPLATES_SQL = r"""
+WITH snap AS (
+  SELECT project_id, commit_id, path, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id, commit_id, path ORDER BY file_id DESC) AS rn
+    FROM tree_files WHERE NOT regexp_matches(path, '(^|/)\.')
+  ) WHERE rn = 1 AND content IS NOT NULL
+),
+counted AS (
+  SELECT *, (length(content) - length(replace(content, '{{', ''))) // 2 AS n_open,
+            (length(content) - length(replace(content, '}}', ''))) // 2 AS n_close
+  FROM snap
+)
+SELECT DISTINCT b.project_id, b.commit_id, p.name AS profile, b.path, 'render error' AS kind,
+       'unbalanced template tags: ' || b.n_open || ' ''{{'' vs ' || b.n_close || ' ''}}''' AS message
+FROM counted b JOIN (""" + DECLARED_PROFILES_SQL + r""") p USING (project_id, commit_id)
+WHERE b.n_open <> b.n_close
+"""
+
+# Reference SQL of plugin instances with their run directory and its file count.
+PLUGIN_INSTANCES_SQL = r"""
+WITH snap AS (
+  SELECT project_id, commit_id, path, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id, commit_id, path ORDER BY file_id DESC) AS rn
+    FROM tree_files WHERE NOT regexp_matches(path, '(^|/)\.')
+  ) WHERE rn = 1
+),
+inst AS (
+  SELECT project_id, commit_id, path,
+         CASE WHEN regexp_matches(coalesce(content, ''), '(?m)^\s*run\s*=\s*"([^"]*)"')
+              THEN regexp_extract(coalesce(content, ''), '(?m)^\s*run\s*=\s*"([^"]*)"', 1) END AS run
+  FROM snap WHERE ends_with(path, '.plug')
+)
+SELECT i.project_id, i.commit_id, i.path, i.run,
+       (SELECT count(*) FROM snap s WHERE s.project_id = i.project_id AND s.commit_id = i.commit_id
+          AND starts_with(s.path, i.run || '/')) AS n_files
+FROM inst i
+"""

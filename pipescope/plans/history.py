@@ -398,3 +398,45 @@ SELECT width, window_start, window_start + INTERVAL 1 HOUR AS window_end, app_na
        count(*) AS n_events, count(DISTINCT run_id) AS n_runs
 FROM w GROUP BY width, window_start, app_name, status
 """
+
+LIVE_COORDINATOR_SQL = f"""
+WITH runs AS ({RUN_STATE_SQL}),
+actions AS ({ACTION_STATE_SQL}),
+busiest AS (
+  SELECT app_name FROM (SELECT app_name, count(*) AS n FROM runs WHERE kind = 'C' GROUP BY app_name)
+  ORDER BY n DESC, app_name LIMIT 1
+),
+live AS (
+  SELECT run_id, status FROM runs
+  WHERE kind = 'C' AND app_name = (SELECT app_name FROM busiest)
+    AND status IN ('PREP', 'RUNNING', 'SUSPENDED', 'PREPSUSPENDED', 'PREPPAUSED', 'PAUSED',
+                   'RUNNINGWITHERROR', 'SUSPENDEDWITHERROR', 'PAUSEDWITHERROR')
+),
+a AS (SELECT a.* FROM actions a JOIN live l ON a.coord_run_id = l.run_id),
+per_run AS (
+  SELECT coord_run_id, max(created_ts) AS last_action_ts,
+         min(nominal_ts) FILTER (WHERE status IN ('WAITING', 'READY')) AS next_nominal_ts
+  FROM a GROUP BY coord_run_id
+),
+top AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY coord_run_id ORDER BY action_number DESC, action_id) AS rank FROM a
+  ) WHERE rank <= 30
+)
+SELECT l.run_id, l.status, CAST(t.rank AS INTEGER) AS rank, t.action_id, t.action_number, t.status AS action_status,
+       t.created_ts, t.external_id, p.last_action_ts, p.next_nominal_ts
+FROM live l LEFT JOIN top t ON t.coord_run_id = l.run_id LEFT JOIN per_run p ON p.coord_run_id = l.run_id
+"""
+
+RUNS_FOR_REQUESTED_NAMES_SQL = f"""
+WITH runs AS ({RUN_STATE_SQL}),
+names AS (SELECT DISTINCT coordinator_name AS name FROM deploy_requests),
+hit AS (
+  SELECT n.name, r.run_id, r.status, r.start_ts,
+         row_number() OVER (PARTITION BY n.name ORDER BY r.start_ts DESC NULLS LAST, r.run_id) AS rn
+  FROM names n JOIN runs r ON r.kind = 'C' AND r.app_name = n.name
+)
+SELECT name, run_id, status, start_ts, false AS missing FROM hit WHERE rn <= 1000
+UNION ALL
+SELECT name, NULL, NULL, NULL, true FROM names WHERE name NOT IN (SELECT name FROM hit)
+"""

@@ -295,3 +295,31 @@ def cross_project_lineage(spark: SparkSession, root: str) -> DataFrame:
         "base_path", F.col("project_id").alias("consumer_project_id"), F.col("coordinator").alias("consumer")
     ).distinct()
     return prod.join(cons, "base_path").filter(F.col("producer_project_id") != F.col("consumer_project_id"))
+
+
+# Reference SQL of stale coordinators for the default parameters (24 hours,
+# now = the newest action creation time), DuckDB dialect over the raw tables.
+STALE_COORDINATORS_SQL = """
+WITH st AS (
+  SELECT project_id, profile, coordinator_name, split_part(state, '|', 1) AS prior_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY project_id, profile, coordinator_name
+                                 ORDER BY recorded_ts DESC, state_id DESC) AS rn
+    FROM deploy_state
+  ) WHERE rn = 1
+),
+a AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY action_id
+      ORDER BY last_modified_ts DESC,
+               CASE WHEN upper(trim(status)) IN ('SUCCEEDED', 'FAILED', 'KILLED', 'TIMEDOUT', 'SKIPPED', 'IGNORED')
+                    THEN 1 ELSE 0 END DESC) AS rn
+    FROM coord_actions
+  ) WHERE rn = 1
+),
+last AS (SELECT project_id, app_name, max(created_ts) AS last_action_ts FROM a GROUP BY project_id, app_name),
+now AS (SELECT max(created_ts) AS now FROM coord_actions)
+SELECT st.project_id, st.profile, st.coordinator_name, l.last_action_ts
+FROM st LEFT JOIN last l ON l.project_id = st.project_id AND l.app_name = st.coordinator_name, now
+WHERE st.prior_status = 'RUNNING' AND (l.last_action_ts IS NULL OR l.last_action_ts < now.now - INTERVAL 24 HOUR)
+"""

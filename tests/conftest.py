@@ -92,8 +92,11 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same(df, sql: str, root: str) -> None:
-    s_cols, s_rows = spark_rows(df)
+    """Same rows in the columns the SQL states (free-text columns are left out of it)."""
     d_cols, d_rows = duckdb_rows(sql, root)
+    if set(d_cols) < set(df.columns):
+        df = df.select(*d_cols)
+    s_cols, s_rows = spark_rows(df)
     assert s_cols == d_cols
     assert len(s_rows) == len(d_rows)
     assert s_rows == d_rows

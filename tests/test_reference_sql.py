@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import pytest
 
+from pipescope.plans import compile as C
 from pipescope.plans import configure as T
 from pipescope.plans import deploy as D
 from pipescope.plans import history as H
+from pipescope.plans import schedule as S
 
 from conftest import assert_same
 
@@ -31,6 +33,14 @@ CASES = {
     "stream_run_counts": (H.stream_run_counts, H.RUN_COUNTS_SQL),
     "deploy_history": (D.deploy_history, D.REQUEST_HISTORY_SQL),
     "list_profiles": (T.list_profiles, T.DECLARED_PROFILES_SQL),
+    "coordinator_info": (H.coordinator_info, H.LIVE_COORDINATOR_SQL),
+    "runs_by_name": (H.runs_by_name, H.RUNS_FOR_REQUESTED_NAMES_SQL),
+    "tree_snapshot_ingest": (C.tree_snapshot_ingest, C.VISIBLE_FILES_SQL),
+    "resolve_config": (T.resolve_config, T.LAYERED_CONFIG_SQL),
+    "system_variables": (T.system_variables, T.BUILTIN_VARIABLES_SQL),
+    "render_errors": (T.render_errors, T.UNBALANCED_TEMPLATES_SQL),
+    "list_plugins": (T.list_plugins, T.PLUGIN_INSTANCES_SQL),
+    "stale_coordinators": (S.stale_coordinators, S.STALE_COORDINATORS_SQL),
 }
 
 
