@@ -43,3 +43,19 @@ def split_actions(actions: Column) -> Column:
     """'kill, start' -> ['kill', 'start']: split at ',', trim, drop empty parts; null -> []."""
     parts = F.transform(F.split(F.coalesce(actions, F.lit("")), ","), lambda p: F.trim(p))
     return F.filter(parts, lambda p: p != "")
+
+
+def relative_age(ts: Column, now: Column) -> Column:
+    """'just now', 'N minutes ago', 'N hours ago' or 'N days ago' between ``ts`` and ``now``."""
+    secs = F.unix_seconds(now) - F.unix_seconds(ts)
+
+    def ago(n: Column, unit: str) -> Column:
+        return F.concat(n.cast("string"), F.lit(f" {unit}"), F.when(n != 1, F.lit("s")).otherwise(F.lit("")), F.lit(" ago"))
+
+    return (
+        F.when(ts.isNull() | now.isNull(), F.lit(None).cast("string"))
+        .when(secs < 60, F.lit("just now"))
+        .when(secs < 3600, ago(F.floor(secs / 60), "minute"))
+        .when(secs < 86400, ago(F.floor(secs / 3600), "hour"))
+        .otherwise(ago(F.floor(secs / 86400), "day"))
+    )

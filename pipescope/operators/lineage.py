@@ -226,3 +226,16 @@ def cycle_nodes(edges: DataFrame) -> DataFrame:
     ).distinct()
     count = on_cycle.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("n_cycle_nodes"))
     return on_cycle.join(count, SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "node", "n_cycle_nodes")
+
+
+def tree_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split lineage edges into a tree and the rest.
+
+    A tree keeps one parent per node: the smallest parent id. The other
+    edges into a node with several parents are returned as the second table
+    (drawn as extra links beside the tree).
+    """
+    first = edges.groupBy(*SNAPSHOT_KEY, "child").agg(F.min("parent").alias("parent"))
+    tree = edges.join(first, [*SNAPSHOT_KEY, "child", "parent"], "left_semi")
+    extra = edges.join(first, [*SNAPSHOT_KEY, "child", "parent"], "left_anti")
+    return tree, extra
