@@ -49,3 +49,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint (never a local one): survives lost executors."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Largest row count of a side that joins may broadcast after counting it.
+BROADCAST_ROWS = 2_000_000
+
+
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join with ``small`` broadcast when a count proves it small, else a shuffle join.
+
+    The count runs on ``small`` alone (typically a narrow key table), so the
+    wide side is never shuffled just to find out that the other side is tiny.
+    """
+    from pyspark.sql import functions as F
+
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

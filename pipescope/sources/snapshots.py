@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipescope.session import cut_lineage, join_checked
+
 SNAPSHOT_KEY = ["project_id", "commit_id"]
 FILE_KEY = ["project_id", "commit_id", "path"]
 
@@ -23,14 +25,19 @@ def is_hidden(path: Column | str) -> Column:
 def tree_snapshot(tree_files: DataFrame) -> DataFrame:
     """Visible files per snapshot; a repeated (snapshot, path) keeps the greatest file_id.
 
-    The de-duplication is a hash aggregate with map-side partial merge, so a
-    snapshot with many files never lands in one task as a whole group.
+    File contents are never shuffled: only the narrow (snapshot, path,
+    file_id) keys are grouped to find the losing copies of repeated paths,
+    and the contents are filtered against that (small, counted, then
+    broadcast) set of file ids where they are stored.
     """
     visible = tree_files.filter(~is_hidden("path"))
-    best = visible.groupBy(*FILE_KEY).agg(
-        F.max_by(F.struct("content", "size_bytes"), "file_id").alias("f")
+    keys = visible.select(*FILE_KEY, "file_id")
+    repeated = keys.groupBy(*FILE_KEY).agg(F.count("*").alias("n"), F.max("file_id").alias("keep")).filter(
+        F.col("n") > 1
     )
-    return best.select(*FILE_KEY, F.col("f.content").alias("content"), F.col("f.size_bytes").alias("size_bytes"))
+    losers = keys.join(repeated, FILE_KEY).filter(F.col("file_id") != F.col("keep")).select("file_id")
+    kept = join_checked(visible, cut_lineage(losers), "file_id", "left_anti")
+    return kept.select(*FILE_KEY, "content", "size_bytes")
 
 
 def write_snapshot(snapshot: DataFrame, target: str) -> None:
