@@ -99,7 +99,7 @@ def stream_run_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_run_sessions(spark: SparkSession, root: str) -> DataFrame:
     out, ev, ckpt = (scratch_path(spark, n) for n in ("sessions", "sessions-events", "sessions-ckpt"))
     SA.run_sessions(spark, root, out, ev, ckpt)
-    return spark.read.schema(SA.SESSION_SCHEMA).parquet(out)
+    return SA.read_sessions(spark, out)
 
 
 def stream_compile(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 Each micro-batch first appends its not-yet-seen events to an event table
 partitioned by event day (a replayed batch finds its events already there
-and appends nothing), then recomputes only the result keys the new events
-touch, from all stored events of the affected days, and upserts them.
-Distinct counts and sessions, which Spark's streaming aggregation cannot
-keep exactly, stay exact this way, and no event is ever dropped as late.
+and appends nothing), then recomputes the result keys its events touch,
+from the stored events of the affected days, and replaces them. The keys
+come from the whole batch, not only from the newly stored events, so a
+batch replayed after a failure between the two writes still completes the
+second one. Distinct counts and sessions, which Spark's streaming
+aggregation cannot keep exactly, stay exact this way, and no event is ever
+dropped as late.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pipescope.operators import activity as A
 from pipescope.session import cut_lineage
-from pipescope.sources.sinks import path_exists, read_upserted, upsert
+from pipescope.sources.sinks import path_exists, read_upserted, replace_partitions, upsert
 from pipescope.streaming.ingest import _run, read_stream
 
 EVENT_SCHEMA = (
@@ -54,9 +57,10 @@ def late_events(spark: SparkSession, root: str, out: str, events_table: str, che
     src = read_stream(spark, root, "job_runs")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = append_new_events(batch, events_table)
-        keys = new.select("app_name", "day").distinct()
-        ev = stored_events(spark, events_table, new.select("day").distinct())
+        append_new_events(batch, events_table)
+        seen = batch.select("app_name", F.to_date("event_ts").alias("day"))
+        keys = cut_lineage(seen.distinct())
+        ev = stored_events(spark, events_table, keys.select("day").distinct())
         res = A.late_events(ev).join(keys, ["app_name", "day"], "left_semi")
         upsert(res, out, ["app_name", "day"], ["n_events"],
                schema="app_name string, day date, n_events bigint, n_late bigint, max_delay_s bigint")
@@ -75,9 +79,10 @@ def run_counts(spark: SparkSession, root: str, out: str, events_table: str, chec
     key = ["width", "window_start", "app_name", "status"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = append_new_events(batch, events_table)
-        touched = A.event_windows(new).select(*key).distinct()
-        ev = stored_events(spark, events_table, _days_around(new))
+        append_new_events(batch, events_table)
+        seen = batch.dropDuplicates(["job_event_id"]).withColumn("day", F.to_date("event_ts"))
+        touched = cut_lineage(A.event_windows(seen).select(*key).distinct())
+        ev = stored_events(spark, events_table, _days_around(seen))
         res = A.run_counts(ev).join(touched, key, "left_semi")
         upsert(res, out, key, ["n_events", "n_runs"], schema=RUN_COUNT_SCHEMA)
 
@@ -85,24 +90,64 @@ def run_counts(spark: SparkSession, root: str, out: str, events_table: str, chec
 
 
 SESSION_SCHEMA = "app_name string, session_start timestamp, session_end timestamp, n_events bigint, n_failed bigint"
+SESSION_COLUMNS = ["app_name", "session_start", "session_end", "n_events", "n_failed"]
 
 
 def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, checkpoint: str, once: bool = True):
-    """Sessions of the applications a micro-batch touches are rebuilt from their stored events."""
+    """Activity sessions kept current by rebuilding only the region a batch touches.
+
+    Per application the batch's events span [lo, hi]. Stored sessions that
+    overlap [lo - gap, hi + gap] may merge with them; the region is widened
+    to those sessions, its stored events are sessionised again, and the old
+    sessions of the region are replaced by the new ones. Sessions outside
+    the region are separated from it by more than a gap and cannot change.
+    The table is partitioned by the day a session starts, so a batch rewrites
+    only the days it touches.
+    """
     src = read_stream(spark, root, "job_runs")
+    gap = F.make_dt_interval(mins=F.lit(A.SESSION_GAP_MINUTES))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = append_new_events(batch, events_table)
-        apps = new.select("app_name").distinct()
-        ev = spark.read.schema(EVENT_SCHEMA).parquet(events_table).join(apps, "app_name", "left_semi")
-        res = cut_lineage(A.run_sessions(ev))
-        if path_exists(spark, out):
-            old = spark.read.parquet(out).join(apps, "app_name", "left_anti")
-            res = cut_lineage(old.unionByName(res))
-        res.write.mode("overwrite").parquet(out)
+        append_new_events(batch, events_table)
+        span = cut_lineage(
+            batch.groupBy("app_name").agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi"))
+        )
+        exists = path_exists(spark, out)
+        if exists:
+            old = spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out)
+            hit = old.join(span, "app_name").filter(
+                (F.col("session_start") <= F.col("hi") + gap) & (F.col("session_end") >= F.col("lo"))
+            ).select("app_name", "session_start", "session_end", "day")
+            hit = cut_lineage(hit)
+            bounds = hit.groupBy("app_name").agg(F.min("session_start").alias("s0"), F.max("session_end").alias("e0"))
+            region = span.join(bounds, "app_name", "left").select(
+                "app_name",
+                F.least("lo", F.coalesce("s0", "lo")).alias("r_lo"),
+                F.greatest("hi", F.coalesce(F.col("e0") - gap, F.col("hi"))).alias("r_hi"),
+            )
+        else:
+            region = span.select("app_name", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"))
+        region = cut_lineage(region)
+        days = region.select(F.explode(F.sequence(F.to_date("r_lo"), F.to_date("r_hi"))).alias("day")).distinct()
+        ev = stored_events(spark, events_table, days).join(region, "app_name").filter(
+            (F.col("event_ts") >= F.col("r_lo")) & (F.col("event_ts") <= F.col("r_hi"))
+        )
+        fresh = A.run_sessions(ev).withColumn("day", F.to_date("session_start"))
+        if exists:
+            fresh = cut_lineage(fresh)
+            touched_days = fresh.select("day").unionByName(hit.select("day")).distinct()
+            keep = old.join(touched_days, "day", "left_semi").join(
+                hit.select("app_name", "session_start"), ["app_name", "session_start"], "left_anti"
+            )
+            fresh = keep.unionByName(fresh)
+        replace_partitions(cut_lineage(fresh), out, ["day"])
 
     return _run(src, sink, checkpoint, "append", once)
 
 
+def read_sessions(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out).select(*SESSION_COLUMNS)
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read_upserted(spark, path, schema)

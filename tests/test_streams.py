@@ -47,3 +47,38 @@ def test_snapshot_rerun_replaces_same_partitions(spark, data_dir):
     again = rows_of(C.tree_snapshot_ingest(spark, root, target).collect())
     assert first == again
     assert all(not any(seg.startswith(".") for seg in r[2].split("/")) for r in first)
+
+
+def _feed_in_parts(spark, data_dir, parts=3):
+    """A source folder that receives the odd run log in ``parts`` files, in arrival order."""
+    import numpy as np
+    import pandas as pd
+
+    runs = pd.read_parquet(f"{data_dir}/odd/job_runs.parquet").sort_values(["ingest_ts", "job_event_id"])
+    root = tempfile.mkdtemp(prefix="pipescope-feed-")
+    folder = os.path.join(root, "job_runs.parquet")
+    os.makedirs(folder)
+    chunks = np.array_split(np.arange(len(runs)), parts)
+
+    def add(i):
+        runs.iloc[chunks[i]].to_parquet(os.path.join(folder, f"part-{i}.parquet"), index=False)
+        return spark.read.parquet(folder)
+
+    return root, add
+
+
+def test_sessions_and_counts_stay_exact_over_several_batches(spark, data_dir):
+    from pipescope.operators import activity as A
+    from pipescope.streaming import activity as SA
+
+    root, add = _feed_in_parts(spark, data_dir)
+    out, counts, ev1, ev2 = _fresh("sessions"), _fresh("counts"), _fresh("ev1"), _fresh("ev2")
+    ck1, ck2 = _fresh("ck1"), _fresh("ck2")
+    for i in range(3):
+        so_far = add(i).dropDuplicates(["job_event_id"])
+        SA.run_sessions(spark, root, out, ev1, ck1)
+        SA.run_counts(spark, root, counts, ev2, ck2)
+        assert rows_of(SA.read_sessions(spark, out).collect()) == rows_of(A.run_sessions(so_far).collect())
+        assert rows_of(SA.read_table(spark, counts, SA.RUN_COUNT_SCHEMA).collect()) == rows_of(
+            A.run_counts(so_far).collect()
+        )
