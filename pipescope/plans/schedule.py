@@ -61,7 +61,11 @@ class Schedule:
 
     @property
     def status(self) -> DataFrame:
-        return self._memo("status", lambda: S.instance_status(self.paths, self.inventory))
+        def build():
+            paths = S.instance_paths(self.project.datasets, self.until, with_flag=True)
+            return S.instance_status(paths.filter("template_ok").drop("template_ok"), self.inventory)
+
+        return self._memo("status", build)
 
     @property
     def planned(self) -> DataFrame:
@@ -129,12 +133,10 @@ def action_readiness(spark: SparkSession, root: str, until: str = UNTIL) -> Data
     defs = p.datasets.select(
         *SNAPSHOT_KEY, F.col("path").alias("dataset_path"), F.col("name").alias("dataset_name"),
         S.uri_template(F.col("uri")).alias("template"), "done_flag",
-    ).dropDuplicates(ds_key)
+    ).dropDuplicates(ds_key).filter(S.template_complete(F.col("template")))
     inst = need.select(*ds_key, "instance_ts").distinct().join(defs, ds_key)
     inst = inst.withColumn("instance_path", S.fill_template(F.col("template"), F.col("instance_ts")))
-    inst = inst.withColumn(
-        "done_path", F.when(F.col("instance_path").isNotNull(), S.done_path(F.col("instance_path"), F.col("done_flag")))
-    )
+    inst = inst.withColumn("done_path", S.done_path(F.col("instance_path"), F.col("done_flag")))
     avail = S.instance_status(inst, s.inventory).select(*ds_key, "instance_ts", "complete")
     avail = need.join(avail, [*ds_key, "instance_ts"], "left").withColumn(
         "complete", F.coalesce("complete", F.lit(False))
