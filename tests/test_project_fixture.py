@@ -5,12 +5,14 @@ The project, its names and paths are made up for the test."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import pytest
 
 from pipescope.plans import compile as C
+from pipescope.plans import schedule as S
 
 BUNDLE = """<datasets xmlns="uri:oozie:coordinator:0.4">
   <dataset name="raw" frequency="60" initial-instance="2026-01-01T00:00Z" timezone="UTC">
@@ -79,6 +81,18 @@ def root(spark):
     spark.createDataFrame(
         rows, "file_id bigint, project_id bigint, commit_id string, path string, content string, size_bytes bigint"
     ).write.parquet(os.path.join(d, "tree_files.parquet"))
+    listed = datetime.datetime(2026, 1, 1, 5, 0)
+    listing = [
+        ("/data/ns/p/raw/2026/01/01/00", True),
+        ("/data/ns/p/raw/2026/01/01/01/part-0", False),
+        ("/data/ns/p/clean/2026/01/01/00/_SUCCESS", False),
+        ("/data/ns/p/clean//2026/01/01/01/", True),
+    ]
+    spark.createDataFrame(
+        [(i, p, is_dir, listed, 0 if is_dir else 10, 0 if is_dir else 30, listed) for i, (p, is_dir) in enumerate(listing)],
+        "entry_id bigint, path string, is_dir boolean, modified_ts timestamp, size_bytes bigint, space_bytes bigint, "
+        "listed_ts timestamp",
+    ).write.parquet(os.path.join(d, "storage_listing.parquet"))
     return d
 
 
@@ -173,3 +187,36 @@ def test_validation_rules(spark, root):
     assert ranges == [("b", "2026-01-03T00:00Z", "2026-01-02T00:00Z")]
     structure = {(r.path, r.rule) for r in C.validate_workflow_structure(spark, root).collect()}
     assert structure == set()
+
+
+UNTIL = "2026-01-01 03:00:00"
+
+
+def test_missing_instances_against_listing(spark, root):
+    got = sorted(
+        (r.path, r.position, r.instance_ts.hour, r.state) for r in S.missing_instances(spark, root, UNTIL).collect()
+    )
+    assert got == [
+        ("coords/b/coordinator.xml", 0, 0, "missing"),
+        ("coords/b/coordinator.xml", 0, 1, "missing"),
+        ("coords/b/coordinator.xml", 0, 2, "missing"),
+        ("coords/b/coordinator.xml", 0, 3, "missing"),
+        ("datasets/core.xml", 0, 2, "missing"),
+        ("datasets/core.xml", 0, 3, "missing"),
+        ("datasets/core.xml", 1, 1, "no_done_flag"),
+        ("datasets/core.xml", 1, 2, "missing"),
+        ("datasets/core.xml", 1, 3, "missing"),
+    ]
+    present_only = S.missing_instances(spark, root, UNTIL, require_flag=False).collect()
+    assert not [r for r in present_only if r.state != "missing"]
+
+
+def test_action_readiness_counts_available_instances(spark, root):
+    got = sorted((r.path, r.action_number, r.n_needed, r.n_available, r.ready)
+                 for r in S.action_readiness(spark, root, UNTIL).collect())
+    assert got == [
+        ("coords/a/coordinator.xml", 1, 1, 1, True),
+        ("coords/a/coordinator.xml", 2, 1, 1, True),
+        ("coords/a/coordinator.xml", 3, 1, 0, False),
+        ("coords/a/coordinator.xml", 4, 1, 0, False),
+    ]
