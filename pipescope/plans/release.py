@@ -20,7 +20,7 @@ from pipescope.operators import render as RD
 from pipescope.operators import validate as V
 from pipescope.plans.compile import Project
 from pipescope.plans.configure import BASE, NOW, USER, Templates
-from pipescope.session import scratch_path
+from pipescope.session import cut_lineage, scratch_path
 from pipescope.sources.sinks import replace_partitions
 from pipescope.sources.snapshots import SNAPSHOT_KEY
 
@@ -187,29 +187,38 @@ def compile_project(spark: SparkSession, root: str, target: str | None = None, n
 
 
 def deploy_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Deploy every requested (snapshot, profile) that passes the gate.
-
-    For each passing key the latest command batch of its (project, profile)
-    is reconciled with the recorded state and folded to the state it leaves;
-    the new state replaces that (project, profile) in the state table. The
-    result lists every command considered, with its outcome.
+    """Gate, reconcile and record the latest requested batch of every (project, profile).
+
+    A batch is deployed when the snapshot it was requested for passes the
+    deploy gate. For deployed batches the commands are folded over the
+    recorded state to the state they leave, and that state replaces the
+    (project, profile) in the state table; other batches leave the table
+    untouched. The result lists every reconciled command with the gate's
+    verdict, the state it leaves and whether a changing action was issued.
     """
     p = Project(spark, root)
     t = Templates(spark, root, project=p)
     plan = D.plan_deploy_commands(p.tables.deploy_requests, p.coordinators, True)
     gate = D.deploy_gate(p.tables.deploy_requests, p.tables.config_entries, error_union(p, t), plan.drop("requested_ts"))
     rec = D.reconcile_commands(plan, p.tables.deploy_state)
-    passing = gate.filter("passes").select("project_id", "commit_id", "profile")
-    # the batch being deployed must be the one of the passing snapshot
-    chosen = rec.join(passing, ["project_id", "profile"], "left_semi").join(
-        passing.select("project_id", "profile", F.col("commit_id").alias("gate_commit")), ["project_id", "profile"]
-    ).filter(F.col("commit_id").isNull() | (F.col("commit_id") == F.col("gate_commit"))).drop("gate_commit")
-    export = D.export_deploy_state(chosen)
+    batches = rec.filter(F.col("commit_id").isNotNull()).select("project_id", "profile", "commit_id").distinct()
+    verdict = batches.join(gate, ["project_id", "commit_id", "profile"], "left").groupBy("project_id", "profile").agg(
+        F.bool_and(F.coalesce("passes", F.lit(False))).alias("passes"),
+        F.min(F.coalesce("reason", F.when(~F.coalesce("passes", F.lit(False)), F.lit("not requested")))).alias("reason"),
+    )
+    judged = rec.join(verdict, ["project_id", "profile"], "left").withColumn(
+        "passes", F.coalesce("passes", F.lit(False))
+    )
+    judged = cut_lineage(judged)
+    deployed = judged.filter("passes").drop("passes", "reason")
     target = target or scratch_path(spark, "deploy-run")
-    replace_partitions(export, target, ["project_id", "profile"])
-    folded = D.fold_command_status(chosen)
-    return chosen.join(folded, D.STATE_KEY).select(
-        *D.STATE_KEY, "commit_id", "actions", "error", "prior_status", "prior_id",
-        F.col("status").alias("new_status"), F.col("id").alias("new_id"), "started",
-        (F.col("error").isNull() & F.arrays_overlap("actions", F.array(*[F.lit(a) for a in D.CHANGING_ACTIONS]))).alias("issued"),
+    replace_partitions(D.export_deploy_state(deployed), target, ["project_id", "profile"])
+    folded = D.fold_command_status(judged)
+    changing = F.arrays_overlap("actions", F.array(*[F.lit(a) for a in D.CHANGING_ACTIONS]))
+    out = judged.join(folded, D.STATE_KEY)
+    return out.select(
+        *D.STATE_KEY, "commit_id", "actions", "error", "prior_status", "prior_id", "passes", "reason",
+        F.when(F.col("passes"), F.col("status")).otherwise(F.col("prior_status")).alias("new_status"),
+        F.when(F.col("passes"), F.col("id")).otherwise(F.col("prior_id")).alias("new_id"),
+        (F.col("passes") & F.col("error").isNull() & changing).alias("issued"),
     )
