@@ -25,7 +25,8 @@ BUNDLE = """<datasets xmlns="uri:oozie:coordinator:0.4">
 </datasets>
 """
 
-COORD_A = """﻿<coordinator-app name="a" frequency="60" start="2026-01-01T00:00Z" end="2026-01-02T00:00Z" timezone="UTC" xmlns="uri:oozie:coordinator:0.4">\r
+# a byte-order mark and CR LF line ends, as some editors save files
+COORD_A = "\ufeff" + """<coordinator-app name="a" frequency="60" start="2026-01-01T00:00Z" end="2026-01-02T00:00Z" timezone="UTC" xmlns="uri:oozie:coordinator:0.4">\r
   <controls><timeout>30</timeout><concurrency>2</concurrency></controls>\r
   <datasets><include>../../datasets/core.xml</include></datasets>\r
   <input-events><data-in name="in1" dataset="raw"><instance>${coord:current(0)}</instance></data-in></input-events>\r
