@@ -134,3 +134,70 @@ def test_link_events_and_lineage(spark, root):
             produced.add((p, c, dpath, dname))
     external = [(*k, len(v)) for k, v in consumers.items() if k not in produced]
     assert rows_of(C.external_inputs(spark, root).collect()) == rows_of(external)
+
+
+def test_event_refs_and_workflow_variables(spark, root):
+    import re
+
+    pattern = re.compile(r"""coord:(dataIn|dataOut)\((['"])([A-Za-z0-9_.\-]+)\2\)""")
+    ins = {(e.project_id, e.commit_id, e.path, e.name) for e in C.extract_input_events(spark, root).collect()}
+    outs = {(e.project_id, e.commit_id, e.path, e.name) for e in C.extract_output_events(spark, root).collect()}
+    props = C.extract_coordinator_variables(spark, root).collect()
+    want = []
+    for v in props:
+        for occ, m in enumerate(pattern.finditer(v.value)):
+            fn, name = m.group(1), m.group(3)
+            defined = ins if fn == "dataIn" else outs
+            if (v.project_id, v.commit_id, v.path, name) not in defined:
+                want.append((v.project_id, v.commit_id, v.path, v.name, occ, fn, name))
+    assert rows_of(C.event_refs_check(spark, root).collect()) == rows_of(want)
+
+    names = defaultdict(set)
+    for v in props:
+        if v.name is not None:
+            names[(v.project_id, v.commit_id, v.path)].add(v.name)
+    uses = _by_snapshot(C.workflow_variables(spark, root).collect(), lambda r: r)
+    want = []
+    for link in C.link_workflows(spark, root).collect():
+        if link.workflow_path is None:
+            continue
+        for u in uses[(link.project_id, link.commit_id)]:
+            if u.path == link.workflow_path and u.name not in names[(link.project_id, link.commit_id, link.path)]:
+                want.append((link.project_id, link.commit_id, link.path, link.workflow_path, u.position, u.name))
+    assert rows_of(C.undefined_workflow_variables(spark, root).collect()) == rows_of(want)
+
+
+def test_lineage_depth_and_cycles(spark, root):
+    edges = C.lineage_edges(spark, root).collect()
+    graph = defaultdict(lambda: defaultdict(set))
+    nodes = defaultdict(set)
+    for e in edges:
+        k = (e.project_id, e.commit_id)
+        graph[k][e.parent].add(e.child)
+        nodes[k].update([e.child, e.parent])
+    depth_want, cycle_want = [], []
+    for k, g in graph.items():
+        dist, frontier = {"root": 0}, ["root"]
+        while frontier:
+            nxt = []
+            for n in frontier:
+                for c in g[n]:
+                    if c not in dist:
+                        dist[c] = dist[n] + 1
+                        nxt.append(c)
+            frontier = nxt
+        depth_want += [(*k, n, dist.get(n)) for n in nodes[k] if n != "root"]
+        on_cycle = []
+        for n in nodes[k]:
+            seen, stack = set(), list(g[n])
+            while stack:
+                x = stack.pop()
+                if x == n:
+                    on_cycle.append(n)
+                    break
+                if x not in seen:
+                    seen.add(x)
+                    stack.extend(g[x])
+        cycle_want += [(*k, n, len(on_cycle)) for n in on_cycle]
+    assert rows_of(C.lineage_depth(spark, root).collect()) == rows_of(depth_want)
+    assert rows_of(C.lineage_cycles(spark, root).collect()) == rows_of(cycle_want)
