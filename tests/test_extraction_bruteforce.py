@@ -5,6 +5,7 @@ built in plain Python, compared with the Spark jobs' rows."""
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -132,3 +133,70 @@ def test_workflow_file_refs(spark, sample):
             absolute = ref.startswith("/") or re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:", ref) is not None
             want.append((*k, pos, ref, alias if "#" in text else None, absolute))
     assert rows_of(C.workflow_file_refs(spark, root).collect()) == rows_of(want)
+
+
+IDENT = re.compile(r"[a-zA-Z][-_a-zA-Z0-9]*")
+WF_IDENT = re.compile(r"[a-zA-Z_][-_a-zA-Z0-9]*")
+
+
+def _nth(el_list):
+    """(element, 0-based order among elements of its name in document order)."""
+    seen = defaultdict(int)
+    out = []
+    for e in el_list:
+        out.append((e, seen[e.tag]))
+        seen[e.tag] += 1
+    return out
+
+
+def test_validation_rules(spark, sample):
+    root, docs = sample
+    required, idents, structure, versions = [], [], [], []
+    for k, (el, _) in docs.items():
+        if el is None:
+            continue
+        ordered = _nth(list(el.iter()))
+        for e, nth in ordered:
+            if (e is el and e.tag == "coordinator-app") or e.tag == "dataset":
+                attrs = ("name", "frequency", "start", "end", "timezone") if e.tag == "coordinator-app" else (
+                    "name", "frequency", "initial-instance", "timezone")
+                for a in attrs:
+                    if a not in e.attrib:
+                        required.append((*k, e.tag, nth, e.get("name"), a))
+                if e.tag == "dataset" and e.find("uri-template") is None:
+                    required.append((*k, e.tag, nth, e.get("name"), "uri-template"))
+        if el.tag in ("coordinator-app", "datasets"):
+            for e, nth in ordered:
+                if ((e is el and e.tag == "coordinator-app") or e.tag in ("dataset", "data-in", "data-out")) \
+                        and "name" in e.attrib and not IDENT.fullmatch(e.get("name")):
+                    idents.append((*k, e.tag, nth, e.get("name")))
+        if el.tag == "workflow-app":
+            top = [el] + [c for c in el if c.tag in ("start", "action", "kill", "end", "fork", "join", "decision")]
+            for e, nth in _nth(list(el.iter())):
+                if any(e is t for t in top) and "name" in e.attrib and not WF_IDENT.fullmatch(e.get("name")):
+                    idents.append((*k, e.tag, nth, e.get("name")))
+            for rule, tag in (("wf_start", "start"), ("wf_end", "end")):
+                n = len(el.findall(tag))
+                if n != 1:
+                    structure.append((*k, rule, el.get("name"), n))
+            for a in el.findall("action"):
+                n_ok, n_err = len(a.findall("ok")), len(a.findall("error"))
+                if n_ok != 1 or n_err != 1:
+                    structure.append((*k, "action_transitions", a.get("name"), n_ok + n_err))
+                body = len(list(a)) - n_ok - n_err
+                if body != 1:
+                    structure.append((*k, "action_body", a.get("name"), body))
+            for f in el.findall("fork"):
+                if len(f.findall("path")) < 2:
+                    structure.append((*k, "fork_paths", f.get("name"), len(f.findall("path"))))
+            for d in el.findall("decision"):
+                cases, defaults = len(d.findall("switch/case")), len(d.findall("switch/default"))
+                if cases < 1 or defaults != 1:
+                    structure.append((*k, "decision_cases", d.get("name"), cases if cases < 1 else defaults))
+        if el.tag == "coordinator-app":
+            n = len(el.findall("action"))
+            if n != 1:
+                structure.append((*k, "coord_action", el.get("name"), n))
+    assert rows_of(C.validate_required_attributes(spark, root).collect()) == rows_of(required)
+    assert rows_of(C.validate_identifiers(spark, root).collect()) == rows_of(idents)
+    assert rows_of(C.validate_workflow_structure(spark, root).collect()) == rows_of(structure)
