@@ -119,17 +119,43 @@ def render_templates(files: DataFrame, scope_maps: DataFrame, seed: int = 0) ->
     return f.select(*SNAPSHOT_KEY, "profile", "path", render_text(F.col("content"), F.col("scope"), salt, seed).alias("content"))
 
 
+def _newlines(text: Column) -> Column:
+    return F.size(F.split(text, "\n", -1)) - 1
+
+
+def tag_lines(content: Column) -> Column:
+    """1-based line of the opening braces of every tag, in text order.
+
+    One pass over the literal pieces and the tags between them (a tag may
+    span lines), so a file is never exploded into its lines.
+    """
+    pieces = F.split(content, TAG, -1)
+    raws = F.regexp_extract_all(content, F.lit(TAG), 0)
+    init = F.struct(F.array().cast("array<int>").alias("lines"), F.lit(1).alias("cur"))
+
+    def step(acc, i):
+        at = acc["cur"] + _newlines(F.element_at(pieces, i))
+        return F.struct(
+            F.concat(acc["lines"], F.array(at)).alias("lines"),
+            (at + _newlines(F.element_at(raws, i))).alias("cur"),
+        )
+
+    n = F.size(raws)
+    return F.when(n > 0, F.aggregate(F.sequence(F.lit(1), n), init, step)["lines"]).otherwise(
+        F.array().cast("array<int>")
+    )
+
+
 def unresolved_variables(files: DataFrame, scope_maps: DataFrame) -> DataFrame:
     """Tag occurrences whose name is not a scope key, with the 1-based line of the tag."""
     f = with_scope(renderable(files).filter(F.col("content").isNotNull()), scope_maps)
-    lines = f.select(*SNAPSHOT_KEY, "profile", "path", "scope", F.posexplode(F.split("content", "\n", -1)).alias("i", "text"))
-    tags = lines.select(
-        *SNAPSHOT_KEY, "profile", "path", "scope", (F.col("i") + 1).alias("line"),
-        F.explode(F.regexp_extract_all("text", F.lit(TAG), 1)).alias("raw"),
-    ).withColumn("name", F.regexp_replace("raw", r"^\s+|\s+$", ""))
-    return tags.filter(~F.map_contains_key("scope", F.col("name"))).select(
-        *SNAPSHOT_KEY, "profile", "path", F.col("line").cast("int"), "name"
+    names = F.transform(F.regexp_extract_all("content", F.lit(TAG), 1), lambda n: F.regexp_replace(n, r"^\s+|\s+$", ""))
+    missing = F.filter(
+        F.arrays_zip(names.alias("name"), tag_lines(F.col("content")).alias("line")),
+        lambda t: ~F.map_contains_key(F.col("scope"), t["name"]),
     )
+    tags = f.select(*SNAPSHOT_KEY, "profile", "path", F.explode(missing).alias("t"))
+    return tags.select(*SNAPSHOT_KEY, "profile", "path", F.col("t.line").cast("int").alias("line"), F.col("t.name").alias("name"))
 
 
 RUN_LINE = r'(?m)^\s*run\s*=\s*"([^"]*)"'

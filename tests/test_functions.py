@@ -132,3 +132,9 @@ def test_frequency_and_instance_paths(spark):
     assert not [r for r in paths if r.position == 1]
     q = [r for r in paths if r.position == 2]
     assert len(q) == 49 and all(r.instance_path is None and r.done_path is None for r in q)
+
+
+def test_tag_lines_follow_tags_across_lines(spark):
+    df = spark.createDataFrame([("a {{ x }}\nb {{ y\n }} {{z}}\n\n{{w}}",), ("none",)], "c string")
+    got = [r[0] for r in df.select(RD.tag_lines(F.col("c"))).collect()]
+    assert got == [[1, 2, 3, 5], []]
