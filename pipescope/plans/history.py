@@ -87,13 +87,13 @@ def stream_dedup_run_events(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
     out, ev, ckpt = (scratch_path(spark, n) for n in ("late", "late-events", "late-ckpt"))
     SA.late_events(spark, root, out, ev, ckpt)
-    return SA.read_table(spark, out, "app_name string, day date, n_events bigint, n_late bigint, max_delay_s bigint")
+    return SA.read_late_events(spark, out)
 
 
 def stream_run_counts(spark: SparkSession, root: str) -> DataFrame:
     out, ev, ckpt = (scratch_path(spark, n) for n in ("counts", "counts-events", "counts-ckpt"))
     SA.run_counts(spark, root, out, ev, ckpt)
-    return SA.read_table(spark, out, SA.RUN_COUNT_SCHEMA)
+    return SA.read_run_counts(spark, out)
 
 
 def stream_run_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Table sinks: keyed upserts and partition replacement on plain Parquet.
 
-``upsert`` keeps one row per key in a table that is split into hash buckets
-(a partition column). Each call reads only the buckets its updates touch,
-keeps per key the row that ranks highest among old and new rows, writes the
-result to the checkpoint folder first (so the write never reads what it is
-overwriting) and then replaces exactly the touched buckets with dynamic
-partition overwrite. Because the winner per key is a maximum, applying the
-same updates twice, or a replayed micro-batch, leaves the same table.
+A keyed table is a log of versions merged on read: ``upsert`` appends one
+row per key of each batch, and ``read_upserted`` keeps per key the row that
+ranks highest (compared column by column). A write therefore costs the size
+of the batch, not of the table, and because the winner is a maximum,
+appending the same updates twice, or a replayed micro-batch, reads back as
+the same table. When the log holds many files it is compacted: the merged
+table is written to the checkpoint folder first (so the write never reads
+what it overwrites) and then replaces the log.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pipescope.session import cut_lineage
 
-BUCKET = "bucket"
+# number of data files of a keyed table above which an upsert compacts it
+COMPACT_FILES = 256
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -26,42 +28,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def default_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def data_files(spark: SparkSession, path: str) -> int:
+    """Number of Parquet data files directly in ``path`` (0 when it does not exist)."""
+    if not path_exists(spark, path):
+        return 0
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return sum(1 for s in p.getFileSystem(conf).listStatus(p) if s.getPath().getName().endswith(".parquet"))
 
 
-def upsert(
-    updates: DataFrame,
-    table: str,
-    key: list[str],
-    rank: list[str],
-    buckets: int | None = None,
-    schema: str | None = None,
-) -> None:
-    """Merge ``updates`` into the table at ``table``: per key the row with the
-    greatest ``rank`` (compared left to right) wins."""
-    spark = updates.sparkSession
-    n = buckets or default_buckets(spark)
-    upd = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(n)).cast("int"))
-    cols = upd.columns
-    if path_exists(spark, table):
-        reader = spark.read.schema(schema + f", {BUCKET} int") if schema else spark.read
-        old = reader.parquet(table).select(*cols)
-        touched = upd.select(BUCKET).distinct()
-        old = old.join(touched, BUCKET, "left_semi")
-        both = old.unionByName(upd)
-    else:
-        both = upd
+def latest_per_key(df: DataFrame, key: list[str], rank: list[str]) -> DataFrame:
+    """One row per key: the highest ``rank`` (a grouped ``max_by``, partially merged map-side)."""
+    cols = df.columns
+    rest = [c for c in cols if c not in key]
     order = F.struct(*[F.col(c) for c in rank])
-    merged = both.groupBy(*key).agg(F.max_by(F.struct(*[c for c in cols if c not in key]), order).alias("r"))
-    merged = merged.select(*key, "r.*").select(*cols)
-    merged = cut_lineage(merged)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(table)
+    merged = df.groupBy(*key).agg(F.max_by(F.struct(*rest), order).alias("r"))
+    return merged.select(*key, "r.*").select(*cols)
+
+
+def upsert(updates: DataFrame, table: str, key: list[str], rank: list[str], schema: str | None = None,
+           compact_files: int = COMPACT_FILES) -> None:
+    """Add ``updates`` to the keyed table at ``table``; per key the row with the
+    greatest ``rank`` (compared left to right) wins when read."""
+    spark = updates.sparkSession
+    latest_per_key(updates, key, rank).write.mode("append").parquet(table)
+    if schema is not None and data_files(spark, table) > compact_files:
+        merged = cut_lineage(read_upserted(spark, table, schema, key, rank))
+        merged.write.mode("overwrite").parquet(table)
 
 
-def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema + f", {BUCKET} int").parquet(table).drop(BUCKET)
+def read_upserted(spark: SparkSession, table: str, schema: str, key: list[str], rank: list[str]) -> DataFrame:
+    return latest_per_key(spark.read.schema(schema).parquet(table), key, rank)
 
 
 def replace_partitions(df: DataFrame, table: str, partition_cols: list[str]) -> None:

@@ -53,6 +53,10 @@ def _days_around(new: DataFrame) -> DataFrame:
     ).distinct()
 
 
+LATE_SCHEMA = "app_name string, day date, n_events bigint, n_late bigint, max_delay_s bigint"
+LATE_KEY = ["app_name", "day"]
+
+
 def late_events(spark: SparkSession, root: str, out: str, events_table: str, checkpoint: str, once: bool = True):
     src = read_stream(spark, root, "job_runs")
 
@@ -62,12 +66,13 @@ def late_events(spark: SparkSession, root: str, out: str, events_table: str, che
         keys = cut_lineage(seen.distinct())
         ev = stored_events(spark, events_table, keys.select("day").distinct())
         res = A.late_events(ev).join(keys, ["app_name", "day"], "left_semi")
-        upsert(res, out, ["app_name", "day"], ["n_events"],
-               schema="app_name string, day date, n_events bigint, n_late bigint, max_delay_s bigint")
+        upsert(res, out, LATE_KEY, ["n_events"], schema=LATE_SCHEMA)
 
     return _run(src, sink, checkpoint, "append", once)
 
 
+COUNT_KEY = ["width", "window_start", "app_name", "status"]
+COUNT_RANK = ["n_events", "n_runs"]
 RUN_COUNT_SCHEMA = (
     "width string, window_start timestamp, window_end timestamp, app_name string, status string, "
     "n_events bigint, n_runs bigint"
@@ -76,7 +81,7 @@ RUN_COUNT_SCHEMA = (
 
 def run_counts(spark: SparkSession, root: str, out: str, events_table: str, checkpoint: str, once: bool = True):
     src = read_stream(spark, root, "job_runs")
-    key = ["width", "window_start", "app_name", "status"]
+    key = COUNT_KEY
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_new_events(batch, events_table)
@@ -84,7 +89,7 @@ def run_counts(spark: SparkSession, root: str, out: str, events_table: str, chec
         touched = cut_lineage(A.event_windows(seen).select(*key).distinct())
         ev = stored_events(spark, events_table, _days_around(seen))
         res = A.run_counts(ev).join(touched, key, "left_semi")
-        upsert(res, out, key, ["n_events", "n_runs"], schema=RUN_COUNT_SCHEMA)
+        upsert(res, out, key, COUNT_RANK, schema=RUN_COUNT_SCHEMA)
 
     return _run(src, sink, checkpoint, "append", once)
 
@@ -149,5 +154,9 @@ def read_sessions(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out).select(*SESSION_COLUMNS)
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return read_upserted(spark, path, schema)
+def read_late_events(spark: SparkSession, path: str) -> DataFrame:
+    return read_upserted(spark, path, LATE_SCHEMA, LATE_KEY, ["n_events"])
+
+
+def read_run_counts(spark: SparkSession, path: str) -> DataFrame:
+    return read_upserted(spark, path, RUN_COUNT_SCHEMA, COUNT_KEY, COUNT_RANK)

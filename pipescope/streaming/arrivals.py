@@ -69,7 +69,7 @@ def stream_arrivals(spark: SparkSession, root: str, needed: DataFrame, table: st
 
 def match_report(spark: SparkSession, needed: DataFrame, table: str, now: Column) -> DataFrame:
     if path_exists(spark, table):
-        arrivals = read_upserted(spark, table, ARRIVAL_SCHEMA).drop("neg_ts")
+        arrivals = read_upserted(spark, table, ARRIVAL_SCHEMA, ["wait_path"], ["neg_ts"]).drop("neg_ts")
     else:
         arrivals = spark.createDataFrame([], "wait_path string, arrived_ts timestamp")
     j = needed.join(arrivals, "wait_path", "left")

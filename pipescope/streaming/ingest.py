@@ -26,6 +26,12 @@ from pipescope.sources.sinks import read_upserted, upsert
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# keys of the state tables and the columns whose maximum wins per key
+RUN_KEY, RUN_RANK = ["run_id"], ["n_events", "last_event_ts"]
+ACTION_KEY, ACTION_RANK = ["action_id"], ["last_modified_ts", "_t"]
+ACTION_TABLE_SCHEMA = RS.ACTION_SCHEMA + ", _t int"
+REF_RANK = ["moved_ts", "move_id"]
+
 
 def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Stream the Parquet table ``<root>/<table>.parquet`` (a file or a folder)."""
@@ -62,7 +68,7 @@ def run_state_ingest(spark: SparkSession, root: str, table: str, checkpoint: str
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # an update-mode row is the run's whole aggregate so far: more events win
-        upsert(batch, table, ["run_id"], ["n_events", "last_event_ts"], schema=RS.RUN_STATE_SCHEMA)
+        upsert(batch, table, RUN_KEY, RUN_RANK, schema=RS.RUN_STATE_SCHEMA)
 
     return _run(state, sink, checkpoint, "update", once)
 
@@ -75,8 +81,7 @@ def action_state_ingest(spark: SparkSession, root: str, table: str, checkpoint:
     def sink(batch: DataFrame, batch_id: int) -> None:
         latest = RS.action_state(batch)
         terminal = F.col("status").isin(*RS.TERMINAL_ACTION).cast("int")
-        upsert(latest.withColumn("_t", terminal), table, ["action_id"], ["last_modified_ts", "_t"],
-               schema=RS.ACTION_SCHEMA + ", _t int")
+        upsert(latest.withColumn("_t", terminal), table, ACTION_KEY, ACTION_RANK, schema=ACTION_TABLE_SCHEMA)
 
     return _run(a, sink, checkpoint, "append", once)
 
@@ -86,7 +91,7 @@ def refs_upsert(spark: SparkSession, root: str, table: str, checkpoint: str, onc
     moves = read_stream(spark, root, "ref_moves")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(R.ref_updates(batch), table, R.REF_KEY, ["moved_ts", "move_id"], schema=R.REFS_SCHEMA)
+        upsert(R.ref_updates(batch), table, R.REF_KEY, REF_RANK, schema=R.REFS_SCHEMA)
 
     return _run(moves, sink, checkpoint, "append", once)
 
@@ -108,12 +113,12 @@ def dedup_run_events(spark: SparkSession, root: str, table: str, checkpoint: str
 
 
 def read_run_state(spark: SparkSession, table: str) -> DataFrame:
-    return read_upserted(spark, table, RS.RUN_STATE_SCHEMA)
+    return read_upserted(spark, table, RS.RUN_STATE_SCHEMA, RUN_KEY, RUN_RANK)
 
 
 def read_action_state(spark: SparkSession, table: str) -> DataFrame:
-    return read_upserted(spark, table, RS.ACTION_SCHEMA + ", _t int").drop("_t")
+    return read_upserted(spark, table, ACTION_TABLE_SCHEMA, ACTION_KEY, ACTION_RANK).drop("_t")
 
 
 def read_refs(spark: SparkSession, table: str) -> DataFrame:
-    return read_upserted(spark, table, R.REFS_SCHEMA).drop("move_id")
+    return read_upserted(spark, table, R.REFS_SCHEMA, R.REF_KEY, REF_RANK).drop("move_id")

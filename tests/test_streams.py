@@ -79,6 +79,24 @@ def test_sessions_and_counts_stay_exact_over_several_batches(spark, data_dir):
         SA.run_sessions(spark, root, out, ev1, ck1)
         SA.run_counts(spark, root, counts, ev2, ck2)
         assert rows_of(SA.read_sessions(spark, out).collect()) == rows_of(A.run_sessions(so_far).collect())
-        assert rows_of(SA.read_table(spark, counts, SA.RUN_COUNT_SCHEMA).collect()) == rows_of(
+        assert rows_of(SA.read_run_counts(spark, counts).collect()) == rows_of(
             A.run_counts(so_far).collect()
         )
+
+
+def test_upsert_keeps_the_highest_rank_across_appends_and_compaction(spark):
+    from pipescope.sources.sinks import data_files, read_upserted, upsert
+
+    table = _fresh("keyed")
+    schema = "k string, v bigint, note string"
+    batches = [
+        [("a", 1, "a1"), ("b", 5, "b5")],
+        [("a", 3, "a3"), ("a", 2, "a2")],
+        [("b", 4, "b4"), ("c", 0, None)],
+        [("a", 3, "a3")],  # a replayed row
+    ]
+    for rows in batches:
+        upsert(spark.createDataFrame(rows, schema), table, ["k"], ["v"], schema=schema, compact_files=3)
+    got = sorted(tuple(r) for r in read_upserted(spark, table, schema, ["k"], ["v"]).collect())
+    assert got == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 0, None)]
+    assert data_files(spark, table) <= 3 + 8
