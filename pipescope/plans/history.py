@@ -80,8 +80,7 @@ def action_state_ingest(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_run_events(spark: SparkSession, root: str) -> DataFrame:
     table, ckpt = scratch_path(spark, "run-events"), scratch_path(spark, "run-events-ckpt")
     SI.dedup_run_events(spark, root, table, ckpt)
-    schema = spark.read.parquet(f"{root.rstrip('/')}/job_runs.parquet").schema
-    return spark.read.schema(schema).parquet(table).select("job_event_id", "run_id", "status", "event_ts", "ingest_ts")
+    return SI.read_run_events(spark, table).select("job_event_id", "run_id", "status", "event_ts", "ingest_ts")
 
 
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Restartable streaming ingest of the scheduler feeds and the ref move log.
 
 Every job reads its source with ``readStream`` and keeps its progress in a
-checkpoint folder, so a restart resumes where it stopped. Redelivered rows
-are dropped by a stateful de-duplication without a watermark: no row is ever
-discarded as late, which the feeds need because events can arrive days late.
-(The state store holds one key per event id; on a cluster the RocksDB state
-store keeps it off the JVM heap.)
-
-Results go to keyed tables through ``sinks.upsert``, whose per-key maximum
-makes a replayed micro-batch harmless: restarts lose nothing and apply
-nothing twice.
+checkpoint folder, so a restart resumes where it stopped. No job keeps
+state in a state store: redelivered run events are recognised against the
+event log's stored days (``eventlog``), so no row is ever discarded as late,
+which the feeds need because events can arrive days late, and nothing grows
+in memory with the history.
+
+Action and ref results go to keyed tables through ``sinks.upsert``, whose
+per-key maximum makes a replayed micro-batch harmless; run state is kept as
+per-batch partial aggregates that a replay overwrites. Restarts lose nothing
+and apply nothing twice.
 """
 
 from __future__ import annotations
@@ -23,11 +24,10 @@ from pipescope.session import ensure_utc
 from pipescope.sources import refs as R
 from pipescope.sources import runs as RS
 from pipescope.sources.sinks import read_upserted, upsert
+from pipescope.streaming import eventlog as EL
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # keys of the state tables and the columns whose maximum wins per key
-RUN_KEY, RUN_RANK = ["run_id"], ["n_events", "last_event_ts"]
 ACTION_KEY, ACTION_RANK = ["action_id"], ["last_modified_ts", "_t"]
 ACTION_TABLE_SCHEMA = RS.ACTION_SCHEMA + ", _t int"
 REF_RANK = ["moved_ts", "move_id"]
@@ -52,30 +52,25 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str, once: bool):
     return q
 
 
-def use_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(key, None):
-        spark.conf.set(key, ROCKSDB)
-
-
 def run_state_ingest(spark: SparkSession, root: str, table: str, checkpoint: str, once: bool = True):
-    """job_runs stream -> run state table keyed by run_id."""
-    use_rocksdb(spark)
-    ev = read_stream(spark, root, "job_runs").dropDuplicates(["job_event_id"])
-    ev = ev.withColumn("status", RS.clean_status(F.col("status")))
-    agg = ev.groupBy("run_id").agg(*RS.run_state_aggs())
-    state = agg.select("run_id", "w.*", "start_ts", "end_ts", "last_event_ts", "n_events").select(*RS.RUN_STATE_COLUMNS)
+    """job_runs stream -> run state per run_id, restartable, with no state store.
+
+    ``table`` holds two folders: ``events`` (each event once, by day) and
+    ``partials`` (mergeable run state per micro-batch); see ``eventlog``.
+    """
+    src = read_stream(spark, root, "job_runs")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # an update-mode row is the run's whole aggregate so far: more events win
-        upsert(batch, table, RUN_KEY, RUN_RANK, schema=RS.RUN_STATE_SCHEMA)
+        tag = EL.batch_tag(checkpoint, batch_id)
+        owned = EL.store_events(batch, tag, f"{table}/events")
+        EL.write_partials(owned, tag, f"{table}/partials")
+        EL.compact_partials(spark, f"{table}/partials", keep=tag)
 
-    return _run(state, sink, checkpoint, "update", once)
+    return _run(src, sink, checkpoint, "append", once)
 
 
 def action_state_ingest(spark: SparkSession, root: str, table: str, checkpoint: str, once: bool = True):
     """coord_actions stream -> action state table keyed by action_id."""
-    use_rocksdb(spark)
     a = read_stream(spark, root, "coord_actions")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -97,23 +92,26 @@ def refs_upsert(spark: SparkSession, root: str, table: str, checkpoint: str, onc
 
 
 def dedup_run_events(spark: SparkSession, root: str, table: str, checkpoint: str, once: bool = True):
-    """job_runs stream -> each event once, appended to a Parquet table.
+    """job_runs stream -> each event once in a log partitioned by event day.
 
-    The file sink commits each micro-batch atomically in its own log, so a
-    restarted query never writes a batch twice.
+    Redelivered events are recognised against the stored days they fall on,
+    not against a state store, so nothing grows without bound in memory and
+    no late event is ever dropped.
     """
-    use_rocksdb(spark)
-    ev = read_stream(spark, root, "job_runs").dropDuplicates(["job_event_id"])
-    w = ev.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
-    q = w.start()
-    if once:
-        q.awaitTermination()
-    return q
+    src = read_stream(spark, root, "job_runs")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        EL.store_events(batch, EL.batch_tag(checkpoint, batch_id), table)
+
+    return _run(src, sink, checkpoint, "append", once)
+
+
+def read_run_events(spark: SparkSession, table: str) -> DataFrame:
+    return EL.read_log(spark, table).drop("batch_tag", "day")
 
 
 def read_run_state(spark: SparkSession, table: str) -> DataFrame:
-    return read_upserted(spark, table, RS.RUN_STATE_SCHEMA, RUN_KEY, RUN_RANK)
+    return EL.read_state(spark, f"{table}/partials")
 
 
 def read_action_state(spark: SparkSession, table: str) -> DataFrame:

@@ -100,3 +100,21 @@ def test_upsert_keeps_the_highest_rank_across_appends_and_compaction(spark):
     got = sorted(tuple(r) for r in read_upserted(spark, table, schema, ["k"], ["v"]).collect())
     assert got == [("a", 3, "a3"), ("b", 5, "b5"), ("c", 0, None)]
     assert data_files(spark, table) <= 3 + 8
+
+
+def test_run_state_over_several_batches_with_compaction(spark, data_dir, monkeypatch):
+    from pipescope.streaming import eventlog as EL
+
+    monkeypatch.setattr(EL, "COMPACT_PARTITIONS", 1)
+    root, add = _feed_in_parts(spark, data_dir)
+    table, ckpt, dedup, ckpt2 = _fresh("runs"), _fresh("ckpt"), _fresh("dedup"), _fresh("ckpt2")
+    for i in range(3):
+        so_far = add(i)
+        SI.run_state_ingest(spark, root, table, ckpt)
+        SI.dedup_run_events(spark, root, dedup, ckpt2)
+        assert rows_of(SI.read_run_state(spark, table).collect()) == rows_of(RS.run_state(so_far).collect())
+        events = SI.read_run_events(spark, dedup)
+        assert events.count() == so_far.dropDuplicates(["job_event_id"]).count()
+    # a second query over the same tables (a new checkpoint) replays every event: nothing changes
+    SI.run_state_ingest(spark, root, table, _fresh("ckpt-new"))
+    assert rows_of(SI.read_run_state(spark, table).collect()) == rows_of(RS.run_state(so_far).collect())
