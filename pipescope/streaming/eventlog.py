@@ -52,15 +52,21 @@ def read_log(spark: SparkSession, log: str) -> DataFrame:
 
 
 def store_events(batch: DataFrame, tag: str, log: str) -> DataFrame:
-    """Append the batch's unseen events to the log; return the events owned by ``tag``."""
+    """Append the batch's unseen events to the log; return the events owned by ``tag``.
+
+    The write is rebalanced by day: adaptive execution sizes the output
+    partitions, splitting a busy day over several tasks and files and
+    merging quiet days, so neither one task nor many tiny files result.
+    """
     spark = batch.sparkSession
     b = batch.dropDuplicates(["job_event_id"]).withColumn("day", F.to_date("event_ts"))
     days = cut_lineage(b.select("day").distinct())
     if path_exists(spark, log):
-        stored = read_log(spark, log).join(days, "day", "left_semi").select("job_event_id", "day")
-        b = b.join(stored, ["job_event_id", "day"], "left_anti")
-    fresh = cut_lineage(b.withColumn("batch_tag", F.lit(tag)))
-    fresh.repartition("day").write.mode("append").partitionBy("day").parquet(log)
+        stored = read_log(spark, log).join(days, "day", "left_semi").select("day", "job_event_id")
+        b = b.join(stored, ["day", "job_event_id"], "left_anti")
+    # appending while reading the same log is safe: the files read are listed before any is added
+    out = b.withColumn("batch_tag", F.lit(tag)).hint("rebalance", "day")
+    out.write.mode("append").partitionBy("day").parquet(log)
     return read_log(spark, log).join(days, "day", "left_semi").filter(F.col("batch_tag") == tag)
 
 
