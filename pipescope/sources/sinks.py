@@ -63,7 +63,11 @@ def read_upserted(spark: SparkSession, table: str, schema: str, key: list[str],
 
 
 def replace_partitions(df: DataFrame, table: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched."""
+    """Replace exactly the partitions present in ``df``; others stay untouched.
+
+    The rows are rebalanced by the partition columns, so adaptive execution
+    splits a large partition over several files and merges small ones.
+    """
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(table)
+    df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(table)

@@ -50,7 +50,7 @@ def write_snapshot(snapshot: DataFrame, target: str) -> None:
     spark = snapshot.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
-        snapshot.repartition(*SNAPSHOT_KEY)
+        snapshot.hint("rebalance", *SNAPSHOT_KEY)
         .write.mode("overwrite")
         .partitionBy(*SNAPSHOT_KEY)
         .parquet(target)

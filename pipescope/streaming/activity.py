@@ -38,7 +38,7 @@ def append_new_events(batch: DataFrame, events_table: str) -> DataFrame:
         )
         b = b.join(old.select("job_event_id", "day"), ["job_event_id", "day"], "left_anti")
     b = cut_lineage(b)
-    b.repartition("day").write.mode("append").partitionBy("day").parquet(events_table)
+    b.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(events_table)
     return b
 
 
