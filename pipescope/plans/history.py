@@ -56,8 +56,8 @@ def commit_log(spark: SparkSession, root: str) -> DataFrame:
 
 # --- scheduler feeds -----------------------------------------------------------
 
-def run_state(spark: SparkSession, root: str) -> DataFrame:
-    return RS.run_state(Tables(spark, root).job_runs)
+def run_state(spark: SparkSession, root: str, columns=RS.RUN_STATE_COLUMNS) -> DataFrame:
+    return RS.run_state(Tables(spark, root).job_runs, ["run_id", *columns])
 
 
 def action_state(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +140,7 @@ def run_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_runs(spark: SparkSession, root: str, statuses=O.RUN_STATUSES, n: int = 3000) -> DataFrame:
-    return O.recent_runs(run_state(spark, root), statuses, n)
+    return O.recent_runs(run_state(spark, root, ["kind", "app_name", "status", "start_ts", "end_ts"]), statuses, n)
 
 
 def busiest_coordinator(runs: DataFrame) -> F.Column:
@@ -150,7 +150,7 @@ def busiest_coordinator(runs: DataFrame) -> F.Column:
 
 
 def coordinator_info(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
-    runs = run_state(spark, root)
+    runs = run_state(spark, root, ["kind", "app_name", "status"])
     who = F.lit(name) if name is not None else busiest_coordinator(runs)
     return O.coordinator_info(runs, action_state(spark, root), who)
 
@@ -159,26 +159,26 @@ def runs_by_name(spark: SparkSession, root: str, names: DataFrame | None = None)
     """By default the names are those of the requested deploy commands."""
     if names is None:
         names = Tables(spark, root).deploy_requests.select(F.col("coordinator_name").alias("name"))
-    return O.runs_by_name(run_state(spark, root), names)
+    return O.runs_by_name(run_state(spark, root, ["kind", "app_name", "status", "start_ts"]), names)
 
 
 def run_timeline(spark: SparkSession, root: str, now=None) -> DataFrame:
-    runs = run_state(spark, root)
+    runs = run_state(spark, root, ["app_name", "start_ts", "end_ts"])
     if now is None:
         now = Tables(spark, root).job_runs.select(F.max("event_ts")).scalar()
     return O.run_timeline(runs, now)
 
 
 def status_severity(spark: SparkSession, root: str) -> DataFrame:
-    return O.status_severity(run_state(spark, root))
+    return O.status_severity(run_state(spark, root, ["app_name", "status"]))
 
 
 def app_failure_rates(spark: SparkSession, root: str) -> DataFrame:
-    return O.app_failure_rates(run_state(spark, root))
+    return O.app_failure_rates(run_state(spark, root, ["app_name", "project_id", "status"]))
 
 
 def run_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return O.run_duration_quantiles(run_state(spark, root))
+    return O.run_duration_quantiles(run_state(spark, root, ["app_name", "status", "start_ts", "end_ts"]))
 
 
 # --- storage -----------------------------------------------------------------------

@@ -220,7 +220,7 @@ def concurrency_breaches(spark: SparkSession, root: str) -> DataFrame:
     totals of the run's earlier days (a small per-run window over days).
     """
     t = Project(spark, root).tables
-    runs = RS.run_state(t.job_runs)
+    runs = RS.run_state(t.job_runs, ["run_id", "start_ts", "end_ts"])
     horizon = t.job_runs.select(F.max("event_ts")).scalar()
     actions = RS.action_state(t.coord_actions).filter(F.col("external_id").isNotNull())
     iv = actions.join(

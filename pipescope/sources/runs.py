@@ -39,24 +39,37 @@ def clean_status(c: F.Column) -> F.Column:
     return F.upper(F.trim(c))
 
 
-def run_state_aggs() -> list[F.Column]:
-    """Aggregates of de-duplicated run events into one state row per run."""
+LATEST_FIELDS = ("kind", "app_name", "project_id", "profile", "user_name", "status")
+
+
+def run_state_aggs(columns=RUN_STATE_COLUMNS) -> list[F.Column]:
+    """Aggregates of de-duplicated run events into one state row per run (only ``columns``)."""
     order = F.struct("event_ts", "job_event_id")
-    latest = F.max_by(F.struct("kind", "app_name", "project_id", "profile", "user_name", "status"), order)
-    return [
-        latest.alias("w"),
-        F.max_by("start_ts", F.when(F.col("start_ts").isNotNull(), order)).alias("start_ts"),
-        F.max_by("end_ts", F.when(F.col("end_ts").isNotNull(), order)).alias("end_ts"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.count("*").alias("n_events"),
-    ]
-
-
-def run_state(job_runs: DataFrame) -> DataFrame:
-    """Latest state per run from the whole status-change log (batch form)."""
+    fields = [c for c in LATEST_FIELDS if c in columns]
+    aggs = [F.max_by(F.struct(*fields), order).alias("w")] if fields else []
+    if "start_ts" in columns:
+        aggs.append(F.max_by("start_ts", F.when(F.col("start_ts").isNotNull(), order)).alias("start_ts"))
+    if "end_ts" in columns:
+        aggs.append(F.max_by("end_ts", F.when(F.col("end_ts").isNotNull(), order)).alias("end_ts"))
+    if "last_event_ts" in columns:
+        aggs.append(F.max("event_ts").alias("last_event_ts"))
+    if "n_events" in columns:
+        aggs.append(F.count("*").alias("n_events"))
+    return aggs
+
+
+def run_state(job_runs: DataFrame, columns=RUN_STATE_COLUMNS) -> DataFrame:
+    """Latest state per run from the whole status-change log (batch form).
+
+    ``columns`` chooses the state columns to compute, so a report that needs
+    three of them reads and aggregates only what those need (the latest-event
+    struct is opaque to column pruning).
+    """
     ev = job_runs.dropDuplicates(["job_event_id"]).withColumn("status", clean_status(F.col("status")))
-    agg = ev.groupBy("run_id").agg(*run_state_aggs())
-    return agg.select("run_id", "w.*", "start_ts", "end_ts", "last_event_ts", "n_events").select(*RUN_STATE_COLUMNS)
+    agg = ev.groupBy("run_id").agg(*run_state_aggs(columns))
+    latest = ["w.*"] if any(c in columns for c in LATEST_FIELDS) else []
+    rest = [c for c in ("start_ts", "end_ts", "last_event_ts", "n_events") if c in columns]
+    return agg.select("run_id", *latest, *rest).select(*[c for c in RUN_STATE_COLUMNS if c in columns])
 
 
 def action_state(coord_actions: DataFrame) -> DataFrame:
