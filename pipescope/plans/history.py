@@ -60,8 +60,8 @@ def run_state(spark: SparkSession, root: str, columns=RS.RUN_STATE_COLUMNS) -> D
     return RS.run_state(Tables(spark, root).job_runs, ["run_id", *columns])
 
 
-def action_state(spark: SparkSession, root: str) -> DataFrame:
-    return RS.action_state(Tables(spark, root).coord_actions)
+def action_state(spark: SparkSession, root: str, columns=RS.ACTION_COLUMNS) -> DataFrame:
+    return RS.action_state(Tables(spark, root).coord_actions, columns)
 
 
 def run_state_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +152,10 @@ def busiest_coordinator(runs: DataFrame) -> F.Column:
 def coordinator_info(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
     runs = run_state(spark, root, ["kind", "app_name", "status"])
     who = F.lit(name) if name is not None else busiest_coordinator(runs)
-    return O.coordinator_info(runs, action_state(spark, root), who)
+    actions = action_state(
+        spark, root, ["coord_run_id", "action_number", "status", "created_ts", "external_id", "nominal_ts"]
+    )
+    return O.coordinator_info(runs, actions, who)
 
 
 def runs_by_name(spark: SparkSession, root: str, names: DataFrame | None = None) -> DataFrame:

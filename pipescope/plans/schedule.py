@@ -195,7 +195,7 @@ def _coordinator_setting(spark: SparkSession, root: str, column: str) -> DataFra
 def timed_out_actions(spark: SparkSession, root: str, now: str | None = None) -> DataFrame:
     """Actions that timed out, or have waited longer than their coordinator's timeout."""
     t = Project(spark, root).tables
-    actions = RS.action_state(t.coord_actions)
+    actions = RS.action_state(t.coord_actions, ["app_name", "project_id", "status", "created_ts"])
     waiting = actions.filter(F.col("status").isin("WAITING", "TIMEDOUT"))
     timeout = _coordinator_setting(spark, root, "timeout").select(
         "project_id", F.col("name").alias("app_name"),
@@ -222,7 +222,9 @@ def concurrency_breaches(spark: SparkSession, root: str) -> DataFrame:
     t = Project(spark, root).tables
     runs = RS.run_state(t.job_runs, ["run_id", "start_ts", "end_ts"])
     horizon = t.job_runs.select(F.max("event_ts")).scalar()
-    actions = RS.action_state(t.coord_actions).filter(F.col("external_id").isNotNull())
+    actions = RS.action_state(t.coord_actions, ["coord_run_id", "app_name", "project_id", "external_id"]).filter(
+        F.col("external_id").isNotNull()
+    )
     iv = actions.join(
         runs.filter(F.col("start_ts").isNotNull()).select(
             F.col("run_id").alias("external_id"), "start_ts", F.coalesce("end_ts", horizon).alias("end_ts")
@@ -258,7 +260,8 @@ def stale_coordinators(spark: SparkSession, root: str, hours: int = 24, now: str
     """Coordinators recorded as running whose application created no action recently."""
     t = Project(spark, root).tables
     state = D.latest_state(t.deploy_state).filter(F.col("prior_status") == "RUNNING")
-    last = RS.action_state(t.coord_actions).groupBy("project_id", F.col("app_name").alias("coordinator_name")).agg(
+    actions = RS.action_state(t.coord_actions, ["app_name", "project_id", "created_ts"])
+    last = actions.groupBy("project_id", F.col("app_name").alias("coordinator_name")).agg(
         F.max("created_ts").alias("last_action_ts")
     )
     n = F.lit(now).cast("timestamp") if now is not None else t.coord_actions.select(F.max("created_ts")).scalar()

@@ -72,11 +72,15 @@ def run_state(job_runs: DataFrame, columns=RUN_STATE_COLUMNS) -> DataFrame:
     return agg.select("run_id", *latest, *rest).select(*[c for c in RUN_STATE_COLUMNS if c in columns])
 
 
-def action_state(coord_actions: DataFrame) -> DataFrame:
-    """Latest snapshot per action: greatest last_modified_ts, then a terminal status."""
+def action_state(coord_actions: DataFrame, columns=ACTION_COLUMNS) -> DataFrame:
+    """Latest snapshot per action: greatest last_modified_ts, then a terminal status.
+
+    ``columns`` chooses the columns carried from the winning snapshot, so the
+    scan reads only those (the winner struct is opaque to column pruning).
+    """
     a = coord_actions.withColumn("status", clean_status(F.col("status")))
     terminal = F.col("status").isin(*TERMINAL_ACTION).cast("int")
     order = F.struct("last_modified_ts", terminal.alias("t"))
-    rest = [c for c in ACTION_COLUMNS if c != "action_id"]
-    w = a.groupBy("action_id").agg(F.max_by(F.struct(*rest), order).alias("w"))
-    return w.select("action_id", "w.*").select(*ACTION_COLUMNS)
+    keep = [c for c in ACTION_COLUMNS if c in columns and c != "action_id"]
+    w = a.groupBy("action_id").agg(F.max_by(F.struct(*keep), order).alias("w"))
+    return w.select("action_id", "w.*").select(*[c for c in ACTION_COLUMNS if c == "action_id" or c in keep])

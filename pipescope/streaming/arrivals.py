@@ -36,7 +36,7 @@ def needed_by_actions(spark: SparkSession, root: str, mains: DataFrame) -> DataF
     coords = coords.groupBy("project_id", "name").agg(
         F.min_by(F.struct(*FILE_KEY, "timeout"), F.col("path")).alias("c")
     ).select("project_id", F.col("name").alias("app_name"), "c.commit_id", "c.path", "c.timeout")
-    actions = RS.action_state(p.tables.coord_actions).select("action_id", "project_id", "app_name", "nominal_ts")
+    actions = RS.action_state(p.tables.coord_actions, ["project_id", "app_name", "nominal_ts"])
     a = actions.join(coords, ["project_id", "app_name"])
     need = S.needed_instances(
         a.select(*FILE_KEY, "action_id", "nominal_ts"), p.inputs, p.linked_events, p.datasets, key=("action_id",)
