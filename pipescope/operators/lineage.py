@@ -236,6 +236,6 @@ def tree_edges(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     (drawn as extra links beside the tree).
     """
     first = edges.groupBy(*SNAPSHOT_KEY, "child").agg(F.min("parent").alias("parent"))
-    tree = edges.join(first, [*SNAPSHOT_KEY, "child", "parent"], "left_semi")
-    extra = edges.join(first, [*SNAPSHOT_KEY, "child", "parent"], "left_anti")
+    tree = edges.join(first, [*SNAPSHOT_KEY, "child", "parent"], "left_semi").select(*edges.columns)
+    extra = edges.join(first, [*SNAPSHOT_KEY, "child", "parent"], "left_anti").select(*edges.columns)
     return tree, extra

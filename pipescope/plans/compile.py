@@ -229,6 +229,12 @@ def lineage_closure(spark: SparkSession, root: str, seeds: DataFrame | None = No
     return G.closure(edges, seeds, direction, max_hops)
 
 
+def lineage_extra_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Edges a tree layout of the lineage leaves out: for a node with several
+    parents, every parent but the first (smallest id) is an extra link."""
+    return G.tree_edges(Project(spark, root).edges)[1]
+
+
 def one_hop_links(spark: SparkSession, root: str, nodes: DataFrame | None = None, direction: str = "both") -> DataFrame:
     """Edges touching chosen nodes; by default every coordinator that reads an external dataset."""
     edges = Project(spark, root).edges

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipescope.operators import activity as A
+from pipescope.functions.text import relative_age
 from pipescope.operators import observe as O
 from pipescope.session import scratch_path
 from pipescope.sources import refs as R
@@ -158,6 +159,30 @@ def coordinator_info(spark: SparkSession, root: str, name: str | None = None) ->
     return O.coordinator_info(runs, actions, who)
 
 
+def coordinator_activity(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Per live coordinator run: its newest action, its next planned action and
+    how long ago it last acted, as shown on a dashboard.
+
+    ``now`` defaults to the newest action creation time."""
+    runs = run_state(spark, root, ["kind", "app_name", "project_id", "status"]).filter(
+        (F.col("kind") == "C") & F.col("status").isin(*O.LIVE_COORDINATOR_STATUSES)
+    )
+    actions = action_state(spark, root, ["coord_run_id", "status", "created_ts", "nominal_ts"])
+    n = F.lit(now).cast("timestamp") if now is not None else Tables(spark, root).coord_actions.select(
+        F.max("created_ts")
+    ).scalar()
+    per_run = actions.groupBy(F.col("coord_run_id").alias("run_id")).agg(
+        F.max("created_ts").alias("last_action_ts"),
+        F.min(F.when(F.col("status").isin("WAITING", "READY"), F.col("nominal_ts"))).alias("next_nominal_ts"),
+        F.count("*").alias("n_actions"),
+    )
+    j = runs.join(per_run, "run_id", "left")
+    return j.select(
+        "run_id", "project_id", "app_name", "status", "n_actions", "last_action_ts", "next_nominal_ts",
+        relative_age(F.col("last_action_ts"), n).alias("last_action_age"),
+    )
+
+
 def runs_by_name(spark: SparkSession, root: str, names: DataFrame | None = None) -> DataFrame:
     """By default the names are those of the requested deploy commands."""
     if names is None:

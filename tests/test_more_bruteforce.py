@@ -180,3 +180,31 @@ def test_cross_project_lineage(spark, root):
             (prod if u.role == "producer" else cons).add((b, u.project_id, u.coordinator))
     want = {(b, pp, pc, cp, cc) for (b, pp, pc) in prod for (b2, cp, cc) in cons if b == b2 and pp != cp}
     assert rows_of(S.cross_project_lineage(spark, root).collect()) == rows_of(want)
+
+
+def test_lineage_extra_edges(spark, root):
+    parents = defaultdict(set)
+    edges = C.lineage_edges(spark, root).collect()
+    for e in edges:
+        parents[(e.project_id, e.commit_id, e.child)].add(e.parent)
+    want = [tuple(e) for e in edges if e.parent != min(parents[(e.project_id, e.commit_id, e.child)])]
+    assert rows_of(C.lineage_extra_edges(spark, root).collect()) == rows_of(want)
+
+
+def test_coordinator_activity(spark, root):
+    live = ("PREP", "RUNNING", "SUSPENDED", "PREPSUSPENDED", "PREPPAUSED", "PAUSED",
+            "RUNNINGWITHERROR", "SUSPENDEDWITHERROR", "PAUSEDWITHERROR")
+    runs = [r for r in H.run_state(spark, root).collect() if r.kind == "C" and r.status in live]
+    acts = defaultdict(list)
+    for a in H.action_state(spark, root).collect():
+        acts[a.coord_run_id].append(a)
+    got = {r.run_id: r for r in H.coordinator_activity(spark, root).collect()}
+    assert set(got) == {r.run_id for r in runs}
+    for r in runs:
+        mine = acts.get(r.run_id, [])
+        g = got[r.run_id]
+        assert (g.n_actions or 0) == len(mine)
+        assert g.last_action_ts == (max(a.created_ts for a in mine) if mine else None)
+        waiting = [a.nominal_ts for a in mine if a.status in ("WAITING", "READY")]
+        assert g.next_nominal_ts == (min(waiting) if waiting else None)
+        assert (g.last_action_age is None) == (not mine)
