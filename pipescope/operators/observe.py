@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pipescope.functions.paths import normalise_path
 from pipescope.functions.text import format_bytes, severity
+from pipescope.session import global_rank
 
 RUN_STATUSES = ("PREP", "RUNNING", "SUCCEEDED", "KILLED", "FAILED", "SUSPENDED")
 LIVE_COORDINATOR_STATUSES = (
@@ -133,9 +134,9 @@ def storage_ls(inv: DataFrame, prefix: str) -> DataFrame:
         F.sum(F.when(~F.col("is_dir"), F.col("space_bytes")).otherwise(0)).alias("space"),
         F.max("modified_ts").alias("modified_ts"),
     )
-    rank = F.row_number().over(Window.orderBy(F.col("modified_ts").desc(), F.col("child")))
-    return agg.select(
-        rank.cast("int").alias("rank"), "child", (F.col("is_dir") == 1).alias("is_dir"),
+    ranked = global_rank(agg, [F.col("modified_ts").desc(), F.col("child")])
+    return ranked.select(
+        "rank", "child", (F.col("is_dir") == 1).alias("is_dir"),
         F.col("length").cast("bigint"), F.col("space").cast("bigint"), "modified_ts",
     )
 

@@ -66,3 +66,23 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner", max_r
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order`` (all ties broken by ``order``).
+
+    A window ordered over the whole table would sort it in one task. Here the
+    table is range-partitioned by the sort (partition i holds smaller keys
+    than partition i + 1), each partition is numbered on its own, and the
+    sizes of the earlier partitions (one small row per partition) are added.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    s = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    s = s.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    sizes = s.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out = s.join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_local", "_offset")

@@ -138,3 +138,17 @@ def test_tag_lines_follow_tags_across_lines(spark):
     df = spark.createDataFrame([("a {{ x }}\nb {{ y\n }} {{z}}\n\n{{w}}",), ("none",)], "c string")
     got = [r[0] for r in df.select(RD.tag_lines(F.col("c"))).collect()]
     assert got == [[1, 2, 3, 5], []]
+
+
+def test_global_rank_matches_a_window_rank(spark):
+    from pyspark.sql import Window
+
+    from pipescope.session import global_rank
+
+    df = spark.range(0, 5000, 1, 7).select(
+        (F.col("id") % 97).alias("a"), (F.col("id") * 7919 % 5000).alias("b")
+    )
+    order = [F.col("a").desc(), F.col("b")]
+    got = sorted((r.a, r.b, r.rank) for r in global_rank(df, order).collect())
+    want = sorted((r.a, r.b, r.rank) for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect())
+    assert got == want
