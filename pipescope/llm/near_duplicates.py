@@ -116,28 +116,29 @@ def signed(df: DataFrame) -> DataFrame:
 
 
 def packed_bags(df: DataFrame) -> DataFrame:
-    """doc_id and ``shingles``, the sorted hashes of its bag, each as often as it occurs."""
+    """doc_id and ``shingles``: a number for each shingle of its bag, and another for each
+    time that it occurs again, so that equal bags hold the same numbers once each."""
 
     def pack(batch: pa.RecordBatch) -> list:
         text, shingles, counts = bags(batch.column(1))
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         cuts = np.searchsorted(np.repeat(text, counts), np.arange(1, batch.num_rows))
-        return [batch.column(0), [x.tobytes() for x in np.split(np.repeat(shingles, counts), cuts)]]
+        return [batch.column(0), [x.tobytes() for x in np.split(mix(np.repeat(shingles, counts) + nth.astype(np.uint64)), cuts)]]
 
     key = df.schema["doc_id"].dataType.simpleString()
     return map_arrays(df.select("doc_id", "text"), pack, f"doc_id {key}, shingles binary")
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sorted bags."""
+    """Weighted Jaccard similarity of two packed bags."""
     if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
         return 0.0
-    nth = lambda x: np.arange(len(x)) - np.searchsorted(x, x)  # tells repeats apart
-    both = len(np.intersect1d(mix(a) + nth(a).astype(np.uint64), mix(b) + nth(b).astype(np.uint64), assume_unique=True))
+    both = len(np.intersect1d(a, b, assume_unique=True))
     return both / (len(a) + len(b) - both)
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """a, b: texts to compare, each with the texts of its buckets that meet the most others."""
+    """a, b: each text, and one of those in its buckets that meet the most others."""
     rows = texts.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     met = cut_lineage(rows.join(sizes, "bucket"))
@@ -145,7 +146,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     best = Window.partitionBy("bucket").orderBy(F.desc("meets"), "doc_id")
     pivots = met.join(central, "doc_id").withColumn("place", F.row_number().over(best)).where(F.col("place") <= PIVOTS)
     pairs = met.select("bucket", "doc_id").join(pivots.select("bucket", F.col("doc_id").alias("pivot")), "bucket")
-    return pairs.where("doc_id <> pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
+    return pairs.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
 def links(df: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -160,7 +161,8 @@ def links(df: DataFrame, pairs: DataFrame) -> DataFrame:
 
     key = df.schema["doc_id"].dataType.simpleString()
     side = lambda name: own.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "of_a", "of_b")
+    # Many texts share one b, so the pairs are compared where they lie by a.
+    joined = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "of_a", "of_b")
     return map_arrays(joined, compare, f"a {key}, b {key}, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
