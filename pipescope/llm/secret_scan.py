@@ -77,11 +77,14 @@ def fit(labelled: DataFrame) -> list[float] | None:
     if not all(map(any, counts.values())):
         return None
 
-    def log_chance(of: list[int], pair: int) -> float:
-        first = pair - pair % SYMBOLS
-        return math.log((of[pair] + 0.5) / (sum(of[first : first + SYMBOLS]) + 0.5 * SYMBOLS))
-
-    return [log_chance(counts[True], p) - log_chance(counts[False], p) for p in range(SYMBOLS**2)]
+    def log_chances(of: list[int]) -> list[float]:
+        """Of each character after each other; where a pair is rare, how common the
+        second one is by itself decides."""
+        after = [sum(of[c : c + SYMBOLS]) for c in range(0, SYMBOLS**2, SYMBOLS)]
+        alone = [(sum(of[c::SYMBOLS]) + 0.5) / (sum(of) + 0.5 * SYMBOLS) for c in range(SYMBOLS)]
+        return [math.log((of[p] + 2 * alone[p % SYMBOLS]) / (after[p // SYMBOLS] + 2)) for p in range(SYMBOLS**2)]
+
+    return [a - b for a, b in zip(log_chances(counts[True]), log_chances(counts[False]), strict=True)]
 
 
 def randomness(token: Column, model: list[float]) -> Column:
