@@ -2,8 +2,9 @@
 
 Three patterns find secrets of a known form: assignments to a telling name,
 access keys, long hexadecimal numbers. Two character Markov models find the
-others: one of random strings, one of ordinary identifiers. A long token is a
-secret if the first explains its characters much better than the second.
+others: one of random strings, one of ordinary identifiers. A long token of
+letters and digits is a secret if the first explains its characters much better
+than the second.
 
 The models are counts of neighbouring characters in labelled samples. Counting,
 scoring and masking are Spark's own functions, so texts never leave the JVM.
@@ -112,7 +113,7 @@ def find_secrets(df: DataFrame, model: list[float] | None, text_col: str = "text
             return k
         free = lambda m: ~F.exists(k, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
         tokens = matches(text, TOKEN, text.rlike(TOKEN))
-        return F.concat(k, of_kind(3, F.filter(tokens, lambda m: m["text"].rlike("[A-Za-z]") & free(m) & (randomness(m["text"], model) > THRESHOLD))))
+        return F.concat(k, of_kind(3, F.filter(tokens, lambda m: m["text"].rlike("[0-9]") & m["text"].rlike("[A-Za-z]") & free(m) & (randomness(m["text"], model) > THRESHOLD))))
 
     names = F.array(*map(F.lit, KINDS))
     named = lambda s: F.struct(F.get(names, s["order"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
