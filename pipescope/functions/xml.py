@@ -65,7 +65,7 @@ def parse_document(text):
     if text.startswith(BOM):
         text = text[1:]
     data = text.encode("utf-8")
-    parser = expat.ParserCreate()
+    parser = expat.ParserCreate("utf-8")  # the text is decoded already, whatever its header names
     elements = []
     stack = []
     chunks = {}

@@ -123,7 +123,7 @@ def inventory(listing: DataFrame) -> DataFrame:
 
 def storage_ls(inv: DataFrame, prefix: str) -> DataFrame:
     """Direct children of ``prefix`` with subtree totals, newest first."""
-    p = prefix if prefix == "/" else prefix.rstrip("/")
+    p = "/" + "/".join(part for part in prefix.split("/") if part)
     base = "" if p == "/" else p
     below = inv.filter(F.col("path").startswith(base + "/") & (F.col("path") != F.lit(p)))
     rest = F.expr(f"substr(path, {len(base) + 2})")

@@ -32,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_KEY, None) or None
     if root is None:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="pipescope-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
@@ -76,7 +78,8 @@ def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
     sizes of the earlier partitions (one small row per partition) are added.
     """
     s = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    s = s.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    # Sorted once: a second sort could split the rows differently and break the offsets.
+    s = cut_lineage(s.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))))
     sizes = s.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -5,9 +5,9 @@ row per key of each batch, and ``read_upserted`` keeps per key the row that
 ranks highest (compared column by column). A write therefore costs the size
 of the batch, not of the table, and because the winner is a maximum,
 appending the same updates twice, or a replayed micro-batch, reads back as
-the same table. When the log holds many files it is compacted: the merged
-table is written to the checkpoint folder first (so the write never reads
-what it overwrites) and then replaces the log.
+the same table. Nothing rewrites a table by itself: Spark deletes what it
+overwrites before it writes, so a crash in between would lose stored state.
+A caller that has a copy of the table may ask ``upsert`` to compact it.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from pipescope.session import cut_lineage
 
-# number of data files of a keyed table above which an upsert compacts it
-COMPACT_FILES = 256
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -28,6 +25,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def data_files(spark: SparkSession, path: str) -> int:
     """Number of Parquet data files directly in ``path`` (0 when it does not exist)."""
     if not path_exists(spark, path):
@@ -48,12 +54,13 @@ def latest_per_key(df: DataFrame, key: list[str], rank: list[str]) -> DataFrame:
 
 
 def upsert(updates: DataFrame, table: str, key: list[str], rank: list[str], schema: str | None = None,
-           compact_files: int = COMPACT_FILES) -> None:
+           compact_files: int | None = None) -> None:
     """Add ``updates`` to the keyed table at ``table``; per key the row with the
-    greatest ``rank`` (compared left to right) wins when read."""
+    greatest ``rank`` (compared left to right) wins when read. With ``compact_files``
+    the table is rewritten once it holds more files; keep a copy of it then."""
     spark = updates.sparkSession
     latest_per_key(updates, key, rank).write.mode("append").parquet(table)
-    if schema is not None and data_files(spark, table) > compact_files:
+    if schema is not None and compact_files is not None and data_files(spark, table) > compact_files:
         merged = cut_lineage(read_upserted(spark, table, schema, key, rank))
         merged.write.mode("overwrite").parquet(table)
 
@@ -68,6 +75,5 @@ def replace_partitions(df: DataFrame, table: str, partition_cols: list[str]) ->
     The rows are rebalanced by the partition columns, so adaptive execution
     splits a large partition over several files and merges small ones.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(table)
+    rebalanced = df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
+    rebalanced.option("partitionOverwriteMode", "dynamic").parquet(table)

@@ -47,11 +47,10 @@ def write_snapshot(snapshot: DataFrame, target: str) -> None:
     present in ``snapshot``; a rerun over the same input rewrites the same
     partitions with the same rows.
     """
-    spark = snapshot.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (
         snapshot.hint("rebalance", *SNAPSHOT_KEY)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*SNAPSHOT_KEY)
         .parquet(target)
     )

@@ -101,15 +101,15 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 
 def write_partials(events: DataFrame, tag: str, table: str) -> None:
-    spark = events.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    partial_states(events).withColumn("batch_tag", F.lit(tag)).write.mode("overwrite").partitionBy(
-        "batch_tag"
-    ).parquet(table)
+    partials = partial_states(events).withColumn("batch_tag", F.lit(tag)).write.mode("overwrite")
+    partials.option("partitionOverwriteMode", "dynamic").partitionBy("batch_tag").parquet(table)
 
 
 def compact_partials(spark: SparkSession, table: str, keep: str, limit: int = COMPACT_PARTITIONS) -> None:
-    """Merge every partition except ``keep`` into one, once there are more than ``limit``."""
+    """Merge every partition except ``keep`` into one, once there are more than ``limit``.
+
+    Maintenance for a stopped stream: the table is deleted before it is written
+    anew, so keep a copy of it until this has ended."""
     parts = spark.read.schema(PARTIAL_SCHEMA).parquet(table)
     n = parts.select("batch_tag").distinct().count()
     if n <= limit:
@@ -117,8 +117,7 @@ def compact_partials(spark: SparkSession, table: str, keep: str, limit: int = CO
     older = merge_partials(parts.filter(F.col("batch_tag") != keep)).withColumn("batch_tag", F.lit(COMPACTED))
     current = parts.filter(F.col("batch_tag") == keep)
     both = cut_lineage(older.unionByName(current.select(*older.columns)))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    both.write.mode("overwrite").partitionBy("batch_tag").parquet(table)
+    both.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_tag").parquet(table)
 
 
 def read_state(spark: SparkSession, table: str) -> DataFrame:

@@ -15,15 +15,13 @@ and apply nothing twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipescope.session import ensure_utc
 from pipescope.sources import refs as R
 from pipescope.sources import runs as RS
-from pipescope.sources.sinks import read_upserted, upsert
+from pipescope.sources.sinks import is_folder, read_upserted, upsert
 from pipescope.streaming import eventlog as EL
 
 
@@ -38,7 +36,7 @@ def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     ensure_utc(spark)
     path = f"{root.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return spark.readStream.schema(schema).parquet(path)
     return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
@@ -64,7 +62,6 @@ def run_state_ingest(spark: SparkSession, root: str, table: str, checkpoint: str
         tag = EL.batch_tag(checkpoint, batch_id)
         owned = EL.store_events(batch, tag, f"{table}/events")
         EL.write_partials(owned, tag, f"{table}/partials")
-        EL.compact_partials(spark, f"{table}/partials", keep=tag)
 
     return _run(src, sink, checkpoint, "append", once)
 
