@@ -11,11 +11,12 @@ up to the smaller of their counts. Two texts agree in a place with a chance equa
 to their similarity.
 
 Texts with equal bags are one from the start. Of the others, those that agree in
-a band of the signature meet in a bucket. Each is compared with the few texts of
-its bucket that meet the most others, never with all, so a bucket of any size
-costs work in proportion to it; buckets of up to ``PIVOTS + 1`` texts are
-compared completely. Only pairs whose bags overlap enough are linked, and linked
-documents form a class, named by its smallest id.
+a band of the signature meet in a bucket. Each is first compared with the few
+texts of its bucket that meet the most others, which joins most copies of one text
+into one class at a cost in proportion to the bucket. What a bucket then still holds
+outside its largest class is compared with every text of the bucket in another
+class, so no link that could join two classes is left out. Only pairs whose bags
+overlap enough are linked, and linked documents form a class, named by its smallest id.
 
 Texts of fewer than five words are one shingle. Null texts, and texts without a
 word, are near no other. Repeated rows are one document of that id.
@@ -137,11 +138,15 @@ def overlap(a: np.ndarray, b: np.ndarray) -> float:
     return both / (len(a) + len(b) - both)
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """a, b: each text, and one of those in its buckets that meet the most others."""
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """bucket, doc_id and size, the number of texts in the bucket, where there are two or more."""
     rows = texts.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    met = cut_lineage(rows.join(sizes, "bucket"))
+    return cut_lineage(rows.join(sizes, "bucket"))
+
+
+def central_pairs(met: DataFrame) -> DataFrame:
+    """a, b: each text, and one of those in its buckets that meet the most others."""
     central = met.groupBy("doc_id").agg(F.sum("size").alias("meets"))
     best = Window.partitionBy("bucket").orderBy(F.desc("meets"), "doc_id")
     pivots = met.join(central, "doc_id").withColumn("place", F.row_number().over(best)).where(F.col("place") <= PIVOTS)
@@ -149,23 +154,46 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
-def links(df: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose bags overlap enough, and their similarity."""
-    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    own = cut_lineage(packed_bags(join_checked(df.select("doc_id", "text"), ids, "doc_id", "left_semi")).dropDuplicates(["doc_id"]))
+def open_pairs(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """a, b: texts of one bucket in different classes, one of them outside the bucket's
+    largest class. Buckets that the central texts cover completely are left out."""
+    large = met.where(F.col("size") > PIVOTS + 1).join(roots, F.col("doc_id") == F.col("node"), "left")
+    placed = cut_lineage(large.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class")))
+    sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
+    several = placed.join(largest.where("classes > 1"), "bucket")
+    outside = several.where("class <> largest").select("bucket", F.col("doc_id").alias("a"), F.col("class").alias("own"))
+    pairs = outside.join(several, "bucket").where("own <> class and (class = largest or a < doc_id)")
+    return pairs.select("a", F.col("doc_id").alias("b")).distinct()
+
+
+def links(own: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose bags in ``own`` overlap enough, and their similarity."""
 
     def compare(batch: pa.RecordBatch) -> list:
         bag = lambda x: np.frombuffer(x, np.uint64)
         both = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
         return [batch.column(0), batch.column(1), [overlap(bag(x), bag(y)) for x, y in both]]
 
-    key = df.schema["doc_id"].dataType.simpleString()
+    key = own.schema["doc_id"].dataType.simpleString()
     side = lambda name: own.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     # Many texts share one b, so the pairs are compared where they lie by a.
     joined = pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "of_a", "of_b")
     return map_arrays(joined, compare, f"a {key}, b {key}, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
+def classes(df: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and root of the texts that are near another one."""
+    met = bucket_members(texts)
+    rows = join_checked(df.select("doc_id", "text"), met.select("doc_id").distinct(), "doc_id", "left_semi")
+    own = cut_lineage(packed_bags(rows).dropDuplicates(["doc_id"]))
+    roots = components(links(own, cut_lineage(central_pairs(met))))
+    more = cut_lineage(links(own, open_pairs(met, roots)).select("a", "b"))
+    if more.isEmpty():
+        return roots
+    return components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and root, the smallest node that edges (a, b) connect it to. Nodes are hung
     under their smallest neighbour in turns from above and below, until nothing moves."""
@@ -189,7 +217,7 @@ def near_duplicate_classes(df: DataFrame) -> DataFrame:
     """doc_id and class_id of every document: near duplicates share the smallest id of theirs."""
     found = cut_lineage(signed(df))
     texts = found.groupBy("bag").agg(F.min_by(F.struct("doc_id", "buckets"), "doc_id").alias("first")).select("bag", "first.*")
-    roots = components(links(df, cut_lineage(candidate_pairs(texts))))
+    roots = classes(df, texts)
     member = found.select("doc_id", "bag").join(texts.select("bag", F.col("doc_id").alias("node")), "bag")
     named = member.join(roots, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("class_id"))
     everyone = df.select("doc_id").distinct().join(named, "doc_id", "left")

@@ -40,6 +40,27 @@ def test_near_copies_share_a_class(docs, corpus):
     assert found == {i: {1: 0, 2: 0, 10: 9}.get(i, i) for i, _ in corpus}
 
 
+def test_large_groups_lose_no_link(spark):
+    """Chains of copies, each with one word changed since the one before: their ends
+    have little in common, and all of them start from one text."""
+    rng = random.Random(5)
+    base, texts = [f"w{rng.randint(0, 10**6)}" for _ in range(120)], []
+    for _ in range(6):
+        words = list(base)
+        for _ in range(25):
+            words[rng.randrange(120)] = f"w{rng.randint(0, 10**6)}"
+            texts.append(" ".join(words))
+        del texts[-12:-9]  # a gap, which parts some chains in two
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    near = [[j for j, b in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)] for a in sets]
+    want = list(range(len(texts)))
+    while want != (lower := [min(want[j] for j in n) for n in near]):
+        want = lower
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(want))
+    assert len(set(want)) > 1
+
+
 def test_signatures_agree_as_often_as_bags_overlap():
     import pyarrow as pa
 
