@@ -38,7 +38,7 @@ class PrefixCounter:
     def __init__(self, vocab: Vocabulary):
         self.vocab = vocab
         self.stays = Remembered(self._stays)
-        self.ids = {t: i for t, i in vocab.ids.items() if vocab.merge(t) == [i]}
+        self.whole = Remembered(lambda token: vocab.merge(vocab.tokens[token]) == [token])
         self.pieces = Remembered(self._piece)
 
     def _stays(self, pair: int) -> bool:
@@ -48,12 +48,12 @@ class PrefixCounter:
 
     def at_bytes(self, piece: bytes) -> list[int]:
         """Token count of each prefix of a piece, the empty one first."""
-        ids, stays = self.ids, self.stays
+        ids, whole, stays = self.vocab.ids, self.whole, self.stays
         last, counts = [-1], [0]
         for end in range(1, len(piece) + 1):
             for start in range(end - 1, -1, -1):  # one start fits, most often a near one
                 token = ids.get(piece[start:end])
-                if token is not None and (not start or stays[last[start] << 32 | token]):
+                if token is not None and whole[token] and (not start or stays[last[start] << 32 | token]):
                     last.append(token)
                     counts.append(counts[start] + 1)
                     break
