@@ -14,9 +14,11 @@ Texts with equal bags are one from the start. Of the others, those that agree in
 a band of the signature meet in a bucket. Each is first compared with the few
 texts of its bucket that meet the most others, which joins most copies of one text
 into one class at a cost in proportion to the bucket. What a bucket then still holds
-outside its largest class is compared with every text of the bucket in another
-class, so no link that could join two classes is left out. Only pairs whose bags
-overlap enough are linked, and linked documents form a class, named by its smallest id.
+outside its largest class goes round the bucket, in growing steps: it is compared with
+the texts that follow it, until it has joined the largest class or has met every text
+of another class. So no link that could join two classes is left out, and only texts
+without any link meet a whole bucket. Only pairs whose bags overlap enough are linked,
+and linked documents form a class, named by its smallest id.
 
 Texts of fewer than five words are one shingle. Null texts, and texts without a
 word, are near no other. Repeated rows are one document of that id.
@@ -37,6 +39,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 PIVOTS = 4
+# Texts that one outside the largest class meets in the first step, and the growth of a step.
+STEP, GROWTH = 8, 8
 
 
 def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,17 +158,31 @@ def central_pairs(met: DataFrame) -> DataFrame:
     return pairs.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
-def open_pairs(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """a, b: texts of one bucket in different classes, one of them outside the bucket's
-    largest class. Buckets that the central texts cover completely are left out."""
-    large = met.where(F.col("size") > PIVOTS + 1).join(roots, F.col("doc_id") == F.col("node"), "left")
-    placed = cut_lineage(large.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("class")))
+def rings(met: DataFrame) -> DataFrame:
+    """bucket, doc_id, size and place (from 0) of the texts of buckets that the central
+    texts do not cover completely."""
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return cut_lineage(met.where(F.col("size") > PIVOTS + 1).withColumn("place", F.row_number().over(order) - 1))
+
+
+def outside_largest(ring: DataFrame, roots: DataFrame, done: int) -> DataFrame:
+    """The texts outside the largest class of their bucket that have not met all of it yet."""
+    placed = ring.where(F.col("size") - 1 > done).join(roots, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("bucket", "doc_id", "size", "place", F.coalesce("root", "doc_id").alias("class"))
     sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
-    several = placed.join(largest.where("classes > 1"), "bucket")
-    outside = several.where("class <> largest").select("bucket", F.col("doc_id").alias("a"), F.col("class").alias("own"))
-    pairs = outside.join(several, "bucket").where("own <> class and (class = largest or a < doc_id)")
-    return pairs.select("a", F.col("doc_id").alias("b")).distinct()
+    largest = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"))
+    return cut_lineage(placed.join(largest, "bucket").where("class <> largest").drop("largest"))
+
+
+def next_pairs(outside: DataFrame, ring: DataFrame, roots: DataFrame, done: int, step: int) -> DataFrame:
+    """a, b: each text of ``outside`` and the ``step`` texts after the first ``done`` that
+    follow it in its bucket, unless they are of one class."""
+    ahead = F.explode(F.sequence(F.lit(done + 1).cast("long"), F.least(F.lit(done + step), F.col("size") - 1)))
+    asked = outside.withColumn("ahead", ahead).select("bucket", "doc_id", "class", ((F.col("place") + F.col("ahead")) % F.col("size")).alias("place"))
+    pairs = asked.join(ring.select("bucket", "place", F.col("doc_id").alias("other")), ["bucket", "place"])
+    pairs = pairs.select("class", F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"), "other").distinct()
+    apart = pairs.join(roots, F.col("other") == F.col("node"), "left").where(F.coalesce("root", "other") != F.col("class"))
+    return apart.select("a", "b").distinct()
 
 
 def links(own: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -188,10 +206,13 @@ def classes(df: DataFrame, texts: DataFrame) -> DataFrame:
     rows = join_checked(df.select("doc_id", "text"), met.select("doc_id").distinct(), "doc_id", "left_semi")
     own = cut_lineage(packed_bags(rows).dropDuplicates(["doc_id"]))
     roots = components(links(own, cut_lineage(central_pairs(met))))
-    more = cut_lineage(links(own, open_pairs(met, roots)).select("a", "b"))
-    if more.isEmpty():
-        return roots
-    return components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    ring, done, step = rings(met), 0, STEP
+    while not (outside := outside_largest(ring, roots, done)).isEmpty():
+        more = cut_lineage(links(own, next_pairs(outside, ring, roots, done, step)).select("a", "b"))
+        if not more.isEmpty():
+            roots = components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        done, step = done + step, step * GROWTH
+    return roots
 
 
 def components(edges: DataFrame) -> DataFrame:
