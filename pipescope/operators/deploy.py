@@ -127,8 +127,10 @@ def autodeploy(conf: DataFrame) -> DataFrame:
     )
 
 
-def deploy_gate(requests: DataFrame, conf: DataFrame, errors: DataFrame, plan: DataFrame) -> DataFrame:
-    """Whether each requested (snapshot, profile) may deploy automatically, and the first failed check."""
+def deploy_gate(requests: DataFrame, conf: DataFrame, errors: DataFrame, plan: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Whether each requested (snapshot, profile) may deploy automatically, and the first failed check.
+
+    A profile that its snapshot does not declare was never compiled, so it fails as ``compile_errors``."""
     keys = requests.select("project_id", "commit_id", "profile").distinct()
     auto = autodeploy(conf)
     errs = errors.filter(F.col("severity") == "error")
@@ -139,14 +141,16 @@ def deploy_gate(requests: DataFrame, conf: DataFrame, errors: DataFrame, plan: D
     dep_err = plan.filter(F.col("error").isNotNull()).select("project_id", "commit_id", "profile").distinct().withColumn(
         "dep", F.lit(True)
     )
+    declared = profiles.select("project_id", "commit_id", F.col("name").alias("profile")).distinct().withColumn("declared", F.lit(True))
     j = (
         keys.join(auto, ["project_id", "commit_id"], "left")
+        .join(declared, ["project_id", "commit_id", "profile"], "left")
         .join(snap_err, ["project_id", "commit_id"], "left")
         .join(prof_err, ["project_id", "commit_id", "profile"], "left")
         .join(dep_err, ["project_id", "commit_id", "profile"], "left")
     )
     profile_ok = F.coalesce(F.col("profile") == F.col("autodeploy"), F.lit(False))
-    compile_ok = (F.coalesce("e0", F.lit(0)) + F.coalesce("e1", F.lit(0))) == 0
+    compile_ok = F.col("declared").isNotNull() & ((F.coalesce("e0", F.lit(0)) + F.coalesce("e1", F.lit(0))) == 0)
     deploy_ok = F.col("dep").isNull()
     reason = (
         F.when(~profile_ok, F.lit("profile"))

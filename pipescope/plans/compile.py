@@ -23,10 +23,12 @@ from pipescope.sources.tables import Tables
 class Project:
     """Derived tables of all snapshots, built lazily and shared within one job."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame | None = None,
+                 one_pass: bool = False):
         """``snapshot`` replaces the visible files of ``tree_files`` (as when
-        compiling files that arrive in a stream)."""
-        self.spark = spark
+        compiling files that arrive in a stream). ``one_pass`` is for jobs that
+        read the parsed documents once: nothing is stored on the way."""
+        self.spark, self.one_pass = spark, one_pass
         self.tables = Tables(spark, root)
         self._cache: dict[str, DataFrame] = {}
         if snapshot is not None:
@@ -43,9 +45,11 @@ class Project:
 
     @property
     def docs(self) -> DataFrame:
-        """Parsed XML documents, written once to the checkpoint folder: every
-        extraction, rule and link of a job reads them instead of parsing again."""
-        return self._memo("docs", lambda: cut_lineage(E.documents(self.snapshot)))
+        """Parsed XML documents. Unless the job reads them only once, they are
+        written to the checkpoint folder, so that no extraction, rule or link
+        parses them again."""
+        parsed = lambda: E.documents(self.snapshot)
+        return self._memo("docs", parsed if self.one_pass else lambda: cut_lineage(parsed()))
 
     @property
     def coordinators(self) -> DataFrame:
@@ -117,51 +121,51 @@ def tree_snapshot_ingest(spark: SparkSession, root: str, target: str | None = No
 
 
 def entity_scan(spark: SparkSession, root: str) -> DataFrame:
-    return E.entity_scan(Project(spark, root).docs)
+    return E.entity_scan(Project(spark, root, one_pass=True).docs)
 
 
 def malformed_documents(spark: SparkSession, root: str) -> DataFrame:
-    return E.malformed_documents(E.entity_scan(Project(spark, root).docs))
+    return E.malformed_documents(E.entity_scan(Project(spark, root, one_pass=True).docs))
 
 
 def extract_coordinators(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).coordinators
+    return Project(spark, root, one_pass=True).coordinators
 
 
 def extract_datasets(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).datasets
+    return Project(spark, root, one_pass=True).datasets
 
 
 def list_databundles(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).bundles
+    return Project(spark, root, one_pass=True).bundles
 
 
 def extract_includes(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).includes
+    return Project(spark, root, one_pass=True).includes
 
 
 def extract_input_events(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).inputs
+    return Project(spark, root, one_pass=True).inputs
 
 
 def extract_output_events(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).outputs
+    return Project(spark, root, one_pass=True).outputs
 
 
 def extract_coordinator_variables(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).coord_variables
+    return Project(spark, root, one_pass=True).coord_variables
 
 
 def workflow_variables(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).wf_variables
+    return Project(spark, root, one_pass=True).wf_variables
 
 
 def workflow_file_refs(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).file_refs
+    return Project(spark, root, one_pass=True).file_refs
 
 
 def element_positions(spark: SparkSession, root: str) -> DataFrame:
-    return E.element_positions(Project(spark, root).docs)
+    return E.element_positions(Project(spark, root, one_pass=True).docs)
 
 
 def link_includes(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pipescope.operators import validate as V
 from pipescope.plans.compile import Project
 from pipescope.plans.configure import BASE, NOW, USER, Templates
 from pipescope.session import cut_lineage, scratch_path
-from pipescope.sources.sinks import replace_partitions
+from pipescope.sources.sinks import replace_partitions, stored_rows
 from pipescope.sources.snapshots import SNAPSHOT_KEY
 
 ERROR_COLUMNS = ["project_id", "commit_id", "profile", "name", "severity", "path", "message"]
@@ -112,11 +112,17 @@ def deploy_gate(spark: SparkSession, root: str) -> DataFrame:
     p = Project(spark, root)
     t = Templates(spark, root, project=p)
     plan = D.plan_deploy_commands(p.tables.deploy_requests, p.coordinators)
-    return D.deploy_gate(p.tables.deploy_requests, p.tables.config_entries, error_union(p, t), plan)
+    return D.deploy_gate(p.tables.deploy_requests, p.tables.config_entries, error_union(p, t), plan, t.profiles)
 
 
 # --- the compiled project ---------------------------------------------------------
 
+CHILD_TABLES = (
+    "coordinators", "databundles", "datasets", "includes", "input_events", "output_events", "coordinator_variables",
+    "workflows", "workflow_variables", "workflow_files", "plugins", "files", "deployed", "errors", "warnings",
+)
+
+
 def _nest(df: DataFrame, alias: str, key: list[str] = SNAPSHOT_KEY) -> DataFrame:
     cols = [c for c in df.columns if c not in key]
     return df.groupBy(*key).agg(F.collect_list(F.struct(*cols)).alias(alias))
@@ -141,7 +147,13 @@ def assemble(p: Project, t: Templates, errs: DataFrame) -> DataFrame:
               "coordinators"),
         _nest(p.bundles, "databundles"),
         _nest(p.datasets, "datasets"),
+        _nest(p.include_links, "includes"),
+        _nest(p.inputs, "input_events"),
+        _nest(p.outputs, "output_events"),
+        _nest(p.coord_variables, "coordinator_variables"),
         _nest(workflows, "workflows"),
+        _nest(p.wf_variables, "workflow_variables"),
+        _nest(p.file_refs, "workflow_files"),
         _nest(RD.list_plugins(p.snapshot), "plugins"),
         _nest(p.snapshot.select(*SNAPSHOT_KEY, "path", "size_bytes"), "files"),
     ]
@@ -157,10 +169,10 @@ def assemble(p: Project, t: Templates, errs: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("severity") == "warning", F.struct("name", "path", "message"))).alias("warnings"),
     )
     doc = doc.join(findings, [*SNAPSHOT_KEY, "profile"], "left")
+    doc = doc.join(_nest(p.tables.deploy_state, "deployed", ["project_id", "profile"]), ["project_id", "profile"], "left")
     return doc.select(
         *SNAPSHOT_KEY, "profile", "profile_description", "meta",
-        *[F.coalesce(F.col(c), F.array()).alias(c) for c in ("coordinators", "databundles", "datasets", "workflows", "plugins", "files",
-                                      "errors", "warnings")],
+        *[F.coalesce(F.col(c), F.array()).alias(c) for c in CHILD_TABLES],
     )
 
 
@@ -181,9 +193,11 @@ def compile_project(spark: SparkSession, root: str, target: str | None = None, n
     t = Templates(spark, root, now, user, base, project=p)
     errs = error_union(p, t)
     target = target or scratch_path(spark, "compiled")
-    replace_partitions(errs, f"{target}/errors", ["project_id"])
-    replace_partitions(assemble(p, t, spark.read.parquet(f"{target}/errors")), f"{target}/projects", ["project_id"])
-    return spark.read.parquet(f"{target}/projects")
+    compiled = p.snapshot.select("project_id").distinct()
+    replace_partitions(errs, f"{target}/errors", ["project_id"], compiled)
+    stored = stored_rows(spark.read.parquet(f"{target}/errors"), ["project_id"])
+    replace_partitions(assemble(p, t, stored), f"{target}/projects", ["project_id"], compiled)
+    return stored_rows(spark.read.parquet(f"{target}/projects"), ["project_id"])
 
 
 def deploy_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -199,7 +213,7 @@ def deploy_run(spark: SparkSession, root: str, target: str | None = None) -> Dat
     p = Project(spark, root)
     t = Templates(spark, root, project=p)
     plan = D.plan_deploy_commands(p.tables.deploy_requests, p.coordinators, True)
-    gate = D.deploy_gate(p.tables.deploy_requests, p.tables.config_entries, error_union(p, t), plan.drop("requested_ts"))
+    gate = D.deploy_gate(p.tables.deploy_requests, p.tables.config_entries, error_union(p, t), plan.drop("requested_ts"), t.profiles)
     rec = D.reconcile_commands(plan, p.tables.deploy_state)
     batches = rec.filter(F.col("commit_id").isNotNull()).select("project_id", "profile", "commit_id").distinct()
     verdict = batches.join(gate, ["project_id", "commit_id", "profile"], "left").groupBy("project_id", "profile").agg(

@@ -12,6 +12,9 @@ A caller that has a copy of the table may ask ``upsert`` to compact it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,11 @@ def data_files(spark: SparkSession, path: str) -> int:
     return sum(1 for s in p.getFileSystem(conf).listStatus(p) if s.getPath().getName().endswith(".parquet"))
 
 
+def stored_rows(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rows of a partitioned table without the markers of emptied partitions."""
+    return df.filter(reduce(or_, [F.col(c).isNotNull() for c in df.columns if c not in partition_cols]))
+
+
 def latest_per_key(df: DataFrame, key: list[str], rank: list[str]) -> DataFrame:
     """One row per key: the highest ``rank`` (a grouped ``max_by``, partially merged map-side)."""
     cols = df.columns
@@ -69,11 +77,19 @@ def read_upserted(spark: SparkSession, table: str, schema: str, key: list[str],
     return latest_per_key(spark.read.schema(schema).parquet(table), key, rank)
 
 
-def replace_partitions(df: DataFrame, table: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay untouched.
+def replace_partitions(df: DataFrame, table: str, partition_cols: list[str], touched: DataFrame | None = None) -> None:
+    """Replace the partitions present in ``df``; others stay untouched.
+
+    ``touched`` holds the keys of partitions to replace even if ``df`` has no
+    row for them. Spark cannot overwrite a partition with nothing, so these
+    are left with a single row of nulls, which ``stored_rows`` skips.
 
     The rows are rebalanced by the partition columns, so adaptive execution
     splits a large partition over several files and merges small ones.
     """
+    if touched is not None:
+        df = cut_lineage(df)
+        emptied = touched.select(*partition_cols).distinct().join(df.select(*partition_cols).distinct(), partition_cols, "left_anti")
+        df = df.unionByName(emptied, allowMissingColumns=True)
     rebalanced = df.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
     rebalanced.option("partitionOverwriteMode", "dynamic").parquet(table)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pipescope.operators import activity as A
 from pipescope.session import cut_lineage
-from pipescope.sources.sinks import path_exists, read_upserted, replace_partitions, upsert
+from pipescope.sources.sinks import path_exists, read_upserted, replace_partitions, stored_rows, upsert
 from pipescope.streaming.ingest import _run, read_stream
 
 EVENT_SCHEMA = (
@@ -119,7 +119,7 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
         )
         exists = path_exists(spark, out)
         if exists:
-            old = spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out)
+            old = stored_rows(spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out), ["day"])
             hit = old.join(span, "app_name").filter(
                 (F.col("session_start") <= F.col("hi") + gap) & (F.col("session_end") >= F.col("lo"))
             ).select("app_name", "session_start", "session_end", "day")
@@ -138,6 +138,7 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
             (F.col("event_ts") >= F.col("r_lo")) & (F.col("event_ts") <= F.col("r_hi"))
         )
         fresh = A.run_sessions(ev).withColumn("day", F.to_date("session_start"))
+        touched_days = None
         if exists:
             fresh = cut_lineage(fresh)
             touched_days = fresh.select("day").unionByName(hit.select("day")).distinct()
@@ -145,13 +146,14 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
                 hit.select("app_name", "session_start"), ["app_name", "session_start"], "left_anti"
             )
             fresh = keep.unionByName(fresh)
-        replace_partitions(cut_lineage(fresh), out, ["day"])
+        # A session that now starts on another day may leave its old day without any.
+        replace_partitions(cut_lineage(fresh), out, ["day"], touched_days)
 
     return _run(src, sink, checkpoint, "append", once)
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out).select(*SESSION_COLUMNS)
+    return stored_rows(spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out), ["day"]).select(*SESSION_COLUMNS)
 
 
 def read_late_events(spark: SparkSession, path: str) -> DataFrame:

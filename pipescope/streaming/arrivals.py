@@ -9,8 +9,8 @@ upserts the earliest arrival per path into an arrivals table. Because the
 upsert keeps a minimum, a replayed micro-batch changes nothing.
 
 The report joins needed instances with arrivals: 'arrived' when the flag
-was seen, 'timed_out' when it was not and the coordinator's timeout has
-passed since the nominal time, else 'waiting'.
+was there before the coordinator's timeout had passed since the nominal
+time, 'timed_out' when it came later or that time is over, else 'waiting'.
 """
 
 from __future__ import annotations
@@ -75,7 +75,8 @@ def match_report(spark: SparkSession, needed: DataFrame, table: str, now: Column
     j = needed.join(arrivals, "wait_path", "left")
     deadline = F.col("nominal_ts") + F.make_dt_interval(mins=F.col("timeout_min"))
     state = (
-        F.when(F.col("arrived_ts").isNotNull(), F.lit("arrived"))
+        F.when(F.coalesce(F.col("arrived_ts") > deadline, F.lit(False)), F.lit("timed_out"))
+        .when(F.col("arrived_ts").isNotNull(), F.lit("arrived"))
         .when(F.col("timeout_min").isNotNull() & (now > deadline), F.lit("timed_out"))
         .otherwise(F.lit("waiting"))
     )

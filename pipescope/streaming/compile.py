@@ -19,7 +19,7 @@ from pipescope.plans.compile import Project
 from pipescope.plans.configure import Templates
 from pipescope.plans.release import error_union
 from pipescope.session import cut_lineage
-from pipescope.sources.sinks import path_exists, replace_partitions
+from pipescope.sources.sinks import path_exists, replace_partitions, stored_rows
 from pipescope.sources.snapshots import SNAPSHOT_KEY, tree_snapshot
 from pipescope.streaming.ingest import _run, read_stream
 
@@ -42,9 +42,9 @@ def compile_batch(spark: SparkSession, root: str, batch: DataFrame, out: str) ->
     p = Project(spark, root, snapshot=snapshot)
     t = Templates(spark, root, project=p)
     errors = error_union(p, t).join(touched, SNAPSHOT_KEY, "left_semi")
-    replace_partitions(errors, f"{out}/errors", SNAPSHOT_KEY)
-    replace_partitions(p.coordinators, f"{out}/coordinators", SNAPSHOT_KEY)
-    replace_partitions(G.lineage_edges(p.linked_events), f"{out}/lineage_edges", SNAPSHOT_KEY)
+    replace_partitions(errors, f"{out}/errors", SNAPSHOT_KEY, touched)
+    replace_partitions(p.coordinators, f"{out}/coordinators", SNAPSHOT_KEY, touched)
+    replace_partitions(G.lineage_edges(p.linked_events), f"{out}/lineage_edges", SNAPSHOT_KEY, touched)
 
 
 def stream_compile(spark: SparkSession, root: str, out: str, checkpoint: str, once: bool = True):
@@ -57,6 +57,6 @@ def stream_compile(spark: SparkSession, root: str, out: str, checkpoint: str, on
 
 
 def read_errors(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(ERROR_SCHEMA).parquet(f"{out}/errors").select(
+    return stored_rows(spark.read.schema(ERROR_SCHEMA).parquet(f"{out}/errors"), SNAPSHOT_KEY).select(
         *SNAPSHOT_KEY, "profile", "name", "severity", "path", "message"
     )

@@ -42,11 +42,12 @@ def test_health_and_gate_follow_the_error_table(spark, root):
         spark.read.parquet(f"{root}/deploy_requests.parquet"), Project(spark, root).coordinators).collect()
         if r.error is not None}
     req = pd.read_parquet(f"{root}/deploy_requests.parquet")
+    declared = {(p.project_id, p.commit_id, p.name) for p in profiles}
     want = []
     for p, c, prof in {(int(r.project_id), r.commit_id, r.profile) for r in req.itertuples()}:
         a = auto.get((p, c))
         n_err = sum(e.severity == "error" for e in errors if (e.project_id, e.commit_id) == (p, c) and e.profile in (None, prof))
-        reason = "profile" if prof != a else "compile_errors" if n_err else "deploy_errors" if (p, c, prof) in deploy_err else None
+        reason = "profile" if prof != a else "compile_errors" if n_err or (p, c, prof) not in declared else "deploy_errors" if (p, c, prof) in deploy_err else None
         want.append((p, c, prof, a, reason is None, reason))
     assert rows_of(R.deploy_gate(spark, root).collect()) == rows_of(want)
 
