@@ -11,7 +11,9 @@ place only cannot hold a repetition and drop out. Of stretches that are equal by
 with the number of the others known, so a passage copied a million times is
 sorted once. The rest is joined into arrays of bounded size, each sorted by
 induced sorting; strings whose common prefix reaches ``WIDTH`` are equal, and all
-but the earliest are repetitions.
+but the earliest are repetitions. A common line with other text around it each time
+gives its key more stretches than one array may hold. The strings of such crowded
+keys are told apart by a hash of all their bytes, which needs no array.
 
 Null texts are empty. Ids are expected to name one text each: rows that repeat an
 id are taken for one document and lose the same bytes; rows without an id keep all.
@@ -35,7 +37,7 @@ from pipescope.session import cut_lineage
 
 WIDTH = 100
 PIECE = 16
-# Bytes that are sorted together, unless one key alone has more.
+# Bytes after which an array is closed, and the most that one key may add to it.
 SHARD_BYTES = 2_000_000
 
 
@@ -60,6 +62,13 @@ def hold_twice(pieces: np.ndarray, keys: np.ndarray, at: np.ndarray, ends: np.nd
     return first < last
 
 
+def hashes(data: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Of the bytes from each place to its end."""
+    up, down = powers(len(data))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)])
+    return mix((sums[ends] - sums[at]) * down[at]).view(np.int64)
+
+
 def stretches(df: DataFrame) -> DataFrame:
     """key, content (a hash), doc_id, start, n and twice: the ``n`` strings from ``start``
     on have one key, and hold it in one place or in more."""
@@ -79,10 +88,8 @@ def stretches(df: DataFrame) -> DataFrame:
         text = np.searchsorted(starts, at, "right") - 1
         inside = (at < len(keys)) & (at + WIDTH <= starts[text + 1])
         at, ends, text = at[inside], ends[inside], text[inside]
-        up, down = powers(len(data))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[: len(data)], dtype=np.uint64)])
-        content = mix((sums[ends + WIDTH - 1] - sums[at]) * down[at])
-        return [batch.column(0).take(pa.array(text)), keys[at].view(np.int64), content.view(np.int64), at - starts[text], ends - at, hold_twice(pieces, keys, at, ends)]
+        content = hashes(data, at, ends + WIDTH - 1)
+        return [batch.column(0).take(pa.array(text)), keys[at].view(np.int64), content, at - starts[text], ends - at, hold_twice(pieces, keys, at, ends)]
 
     key = df.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, key bigint, content bigint, start int, n int, twice boolean"
@@ -116,18 +123,56 @@ def earlier_strings(doc: np.ndarray, start: np.ndarray, n: np.ndarray, texts: li
             a = upto
 
 
-def repeated_parts(df: DataFrame) -> DataFrame:
-    """doc_id, first and end of stretches of bytes to remove. They may overlap."""
+def shared_stretches(df: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
+    """The stretches that may hold a repetition, and whether their key is ``crowded``:
+    its stretches have more than ``most`` bytes."""
     found = stretches(df).repartition("key")
     of_key = Window.partitionBy("key")
-    shared = cut_lineage(found.withColumn("times", F.count("*").over(of_key)).where("times > 1 or twice").drop("times", "twice"))
+    counted = found.withColumn("times", F.count("*").over(of_key)).withColumn("crowded", F.sum(F.col("n") + WIDTH - 1).over(of_key) > most)
+    return cut_lineage(counted.where("times > 1 or twice").drop("times", "twice"))
+
+
+def parts_of_texts(distinct: DataFrame) -> DataFrame:
+    """doc_id and the ``parts`` of its text that are the first of their content."""
+    return distinct.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("key", "first.start", "n")).alias("parts"))
+
+
+def repeated_strings(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, first and end of what strings with an earlier equal cover, among those
+    of the ``wanted`` parts. Strings are compared by their hashes, in any number."""
+
+    def find(batch: pa.RecordBatch) -> list:
+        data, starts = utf8(batch.column(1))
+        parts = batch.column(2).flatten()
+        key, start, n = (parts.field(k).to_numpy() for k in range(3))
+        text = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy())
+        text, key, start = np.repeat(text, n), np.repeat(key, n), np.repeat(start - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        at = starts[text] + start
+        return [batch.column(0).take(pa.array(text)), key, hashes(data, at, at + WIDTH), start]
+
+    id_type = df.schema["doc_id"].dataType.simpleString()
+    rows = df.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "parts")
+    strings = map_arrays(rows, find, f"doc_id {id_type}, key bigint, content bigint, start int")
+    firsts = strings.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    again = strings.join(firsts, ["key", "content"]).where(F.struct("doc_id", "start") > F.col("first"))
+    # Neighbouring strings become one part: their places grow as fast as their ranks.
+    run = F.col("start") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("start"))
+    ends = (F.max("start") + WIDTH).alias("end")
+    return again.select("doc_id", "start", run.alias("run")).groupBy("doc_id", "run").agg(F.min("start").alias("first"), ends).drop("run")
+
+
+def repeated_parts(df: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
+    """doc_id, first and end of stretches of bytes to remove. They may overlap."""
+    shared = shared_stretches(df, most)
     one = F.min(F.struct("doc_id", "start")).alias("first")
-    distinct = shared.groupBy("key", "content", "n").agg(one)
+    distinct = shared.groupBy("key", "content", "n", "crowded").agg(one)
     # Whatever equals an earlier stretch is a repetition throughout.
-    copies = shared.join(distinct, ["key", "content", "n"]).where(F.struct("doc_id", "start") > F.col("first"))
+    copies = shared.join(distinct.drop("crowded"), ["key", "content", "n"]).where(F.struct("doc_id", "start") > F.col("first"))
     copied = copies.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("n") + WIDTH - 1).alias("end"))
+    if not shared.where("crowded").isEmpty():
+        copied = copied.union(repeated_strings(df, parts_of_texts(distinct.where("crowded"))))
 
-    wanted = distinct.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("key", "first.start", "n")).alias("parts"))
+    wanted = parts_of_texts(distinct.where("not crowded"))
     id_type = df.schema["doc_id"].dataType.simpleString()
 
     def cut(batch: pa.RecordBatch) -> Iterator[list]:
@@ -174,10 +219,11 @@ def runs_of(parts: list[dict] | None, size: int) -> list[dict]:
     return runs
 
 
-def remove_repeated(df: DataFrame) -> DataFrame:
+def remove_repeated(df: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
     """``df`` with ``repeated``, per row the bytes of its text (``size``), the runs of
-    them that are ``removed`` (first and end) and the bytes that are ``kept``."""
-    parts = repeated_parts(df).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("first", "end")).alias("_parts"))
+    them that are ``removed`` (first and end) and the bytes that are ``kept``.
+    Keys with more than ``most`` bytes are not sorted in one array."""
+    parts = repeated_parts(df, most).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.struct("first", "end")).alias("_parts"))
     out = StructType.fromDDL("size bigint, removed array<struct<first:int,end:int>>, kept binary")
     arrow = pa.struct(list(to_arrow_schema(out)))
 

@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pipescope.llm.near_duplicates import bags, near_duplicate_classes, signatures
-from pipescope.llm.repeated_passages import WIDTH, remove_repeated
+from pipescope.llm.repeated_passages import WIDTH, remove_repeated, shared_stretches
 from pipescope.llm.suffix_array import common_prefixes, suffix_array
 
 
@@ -21,8 +22,9 @@ def test_suffix_array_and_common_prefixes():
         assert common_prefixes(np.frombuffer(s, np.uint8), order).tolist() == shared
 
 
-def test_repeated_bytes_go_and_first_ones_stay(docs, corpus):
-    rows = {r.doc_id: r.repeated for r in remove_repeated(docs).collect()}
+def check_repeated(found, corpus):
+    """Against a scan of every string of the texts."""
+    rows = {r.doc_id: r.repeated for r in found.collect()}
     seen = set()
     for i, text in corpus:
         raw = (text or "").encode()
@@ -35,6 +37,25 @@ def test_repeated_bytes_go_and_first_ones_stay(docs, corpus):
         assert len(rows[i].removed) == (b"\0" + again).count(b"\0\1")
 
 
+def test_repeated_bytes_go_and_first_ones_stay(docs, corpus):
+    check_repeated(remove_repeated(docs), corpus)
+
+
+def test_common_lines_do_not_fill_one_array(spark, docs, corpus, words):
+    """A short line in many texts, with other words around it, which some texts share."""
+    rng = random.Random(7)
+    some = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    line, around = "all rights reserved by the owners of this page", [some(12) for _ in range(40)]
+    texts = [f"{some(20)} {rng.choice(around)} {line} {rng.choice(around)} {some(20)}" for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    most = 4000
+    stretches = shared_stretches(df, most).groupBy("key", "crowded").agg(F.sum(F.col("n") + WIDTH - 1).alias("bytes")).collect()
+    assert any(r.crowded for r in stretches)
+    assert max(r.bytes for r in stretches if not r.crowded) <= most
+    check_repeated(remove_repeated(df, most), list(enumerate(texts)))
+    check_repeated(remove_repeated(docs, 0), corpus)
+
+
 def test_near_copies_share_a_class(docs, corpus):
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
     assert found == {i: {1: 0, 2: 0, 10: 9}.get(i, i) for i, _ in corpus}
