@@ -16,7 +16,8 @@ texts of its bucket that meet the most others, which joins most copies of one te
 into one class at a cost in proportion to the bucket. What a bucket then still holds
 outside its largest class goes round the bucket, in growing steps: it is compared with
 the texts that follow it, until it has joined the largest class or has met every text
-of another class. So no link that could join two classes is left out, and only texts
+of another class. Each text goes on from where it stopped, also when another class has
+become the largest and leaves it outside. So no link that could join two classes is left out, and only texts
 without any link meet a whole bucket. Only pairs whose bags overlap enough are linked,
 and linked documents form a class, named by its smallest id.
 
@@ -39,7 +40,7 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 PIVOTS = 4
-# Texts that one outside the largest class meets in the first step, and the growth of a step.
+# Texts that one outside the largest class meets in its first step, and the growth of its steps.
 STEP, GROWTH = 8, 8
 
 
@@ -165,19 +166,27 @@ def rings(met: DataFrame) -> DataFrame:
     return cut_lineage(met.where(F.col("size") > PIVOTS + 1).withColumn("place", F.row_number().over(order) - 1))
 
 
-def outside_largest(ring: DataFrame, roots: DataFrame, done: int) -> DataFrame:
-    """The texts outside the largest class of their bucket that have not met all of it yet."""
-    placed = ring.where(F.col("size") - 1 > done).join(roots, F.col("doc_id") == F.col("node"), "left")
+def outside_largest(ring: DataFrame, roots: DataFrame, walked: DataFrame | None) -> DataFrame:
+    """The texts outside the largest class of their bucket that have not met all of it yet:
+    how many that follow them they have met (``done``), and will have after the next step."""
+    placed = ring.join(roots, F.col("doc_id") == F.col("node"), "left")
     placed = placed.select("bucket", "doc_id", "size", "place", F.coalesce("root", "doc_id").alias("class"))
     sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"))
-    return cut_lineage(placed.join(largest, "bucket").where("class <> largest").drop("largest"))
-
-
-def next_pairs(outside: DataFrame, ring: DataFrame, roots: DataFrame, done: int, step: int) -> DataFrame:
-    """a, b: each text of ``outside`` and the ``step`` texts after the first ``done`` that
-    follow it in its bucket, unless they are of one class."""
-    ahead = F.explode(F.sequence(F.lit(done + 1).cast("long"), F.least(F.lit(done + step), F.col("size") - 1)))
+    outside = placed.join(largest, "bucket").where("class <> largest").drop("largest")
+    if walked is None:
+        outside = outside.withColumn("done", F.lit(0).cast("long"))
+    else:
+        met = walked.groupBy("bucket", "doc_id").agg(F.max("upto").alias("done"))
+        outside = outside.join(met, ["bucket", "doc_id"], "left").withColumn("done", F.coalesce("done", F.lit(0).cast("long")))
+    upto = F.least(F.col("done") * GROWTH + STEP, F.col("size") - 1)
+    return cut_lineage(outside.where("done < size - 1").withColumn("upto", upto))
+
+
+def next_pairs(outside: DataFrame, ring: DataFrame, roots: DataFrame) -> DataFrame:
+    """a, b: each text of ``outside`` and those that it meets in its next step, unless
+    they are of one class."""
+    ahead = F.explode(F.sequence(F.col("done") + 1, F.col("upto")))
     asked = outside.withColumn("ahead", ahead).select("bucket", "doc_id", "class", ((F.col("place") + F.col("ahead")) % F.col("size")).alias("place"))
     pairs = asked.join(ring.select("bucket", "place", F.col("doc_id").alias("other")), ["bucket", "place"])
     pairs = pairs.select("class", F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"), "other").distinct()
@@ -206,12 +215,18 @@ def classes(df: DataFrame, texts: DataFrame) -> DataFrame:
     rows = join_checked(df.select("doc_id", "text"), met.select("doc_id").distinct(), "doc_id", "left_semi")
     own = cut_lineage(packed_bags(rows).dropDuplicates(["doc_id"]))
     roots = components(links(own, cut_lineage(central_pairs(met))))
-    ring, done, step = rings(met), 0, STEP
-    while not (outside := outside_largest(ring, roots, done)).isEmpty():
-        more = cut_lineage(links(own, next_pairs(outside, ring, roots, done, step)).select("a", "b"))
+    return joined_leftovers(own, rings(met), roots)
+
+
+def joined_leftovers(own: DataFrame, ring: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` after all texts outside the largest class of their bucket went round it."""
+    walked = None
+    while not (outside := outside_largest(ring, roots, walked)).isEmpty():
+        more = cut_lineage(links(own, next_pairs(outside, ring, roots)).select("a", "b"))
         if not more.isEmpty():
             roots = components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-        done, step = done + step, step * GROWTH
+        steps = outside.select("bucket", "doc_id", "upto")
+        walked = steps if walked is None else walked.union(steps)
     return roots
 
 

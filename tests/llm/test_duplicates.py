@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from pipescope.llm import near_duplicates
 from pipescope.llm.near_duplicates import bags, near_duplicate_classes, signatures
 from pipescope.llm.repeated_passages import WIDTH, remove_repeated, shared_stretches
 from pipescope.llm.suffix_array import common_prefixes, suffix_array
@@ -82,6 +83,18 @@ def test_large_groups_lose_no_link(spark):
     assert len(set(want)) > 1
 
 
+def test_texts_that_leave_the_largest_class_meet_all_others(spark, monkeypatch):
+    """One bucket of 20 texts, in which the largest class changes between two steps."""
+    near = [(0, 2), (0, 14), (0, 19), (1, 8), (2, 4), (2, 17), (5, 16), (6, 19), (7, 16), (9, 17), (11, 12), (12, 19)]
+    own = spark.createDataFrame(near, "a long, b long")
+    monkeypatch.setattr(near_duplicates, "links", lambda own, pairs: pairs.join(own, ["a", "b"]))
+    ring = spark.createDataFrame([(1, i, 20, i) for i in range(20)], "bucket long, doc_id long, size long, place int")
+    none = spark.createDataFrame([], "node long, root long")
+    found = {r.node: r.root for r in near_duplicates.joined_leftovers(own, ring, none).collect()}
+    joined = {0: [2, 4, 6, 9, 11, 12, 14, 17, 19], 1: [8], 5: [7, 16]}
+    assert {i: r for i, r in found.items() if i != r} == {i: r for r, others in joined.items() for i in others}
+
+
 def test_signatures_agree_as_often_as_bags_overlap():
     import pyarrow as pa
 
