@@ -4,8 +4,10 @@ Vectors are turned and projected to a few dimensions, shifted, and put in the or
 of a Hilbert curve, which keeps near points near. One curve separates some
 neighbours, so ``CURVES`` of them are used, each over other directions and with
 another shift. A curve is cut into ``RANGES`` ranges of equally many vectors, and a
-query looks at its own range and ``REACH`` on either side; what all curves find is
-merged and ranked by the exact distance. The window is a share of the vectors, as
+query looks at its own range and at the next ones on either side that hold vectors:
+``REACH`` of them, and more until they hold ``LEAST`` vectors for each neighbour
+wanted, so small tables are searched completely. What all curves find is merged and
+ranked by the exact distance. The window is a share of the vectors, as
 vectors without any clusters, whose neighbours are hardly nearer than the rest,
 leave a fixed number of them behind as the table grows.
 
@@ -29,7 +31,7 @@ from pipescope.llm.batches import map_arrays
 from pipescope.session import cut_lineage
 
 CURVES, DIMENSIONS, BITS = 16, 8, 6
-RANGES, REACH = 40, 2
+RANGES, REACH, LEAST = 40, 2, 10
 PART_ROWS = 4000
 
 
@@ -79,6 +81,21 @@ def curve_keys(vectors: np.ndarray, spread: float) -> np.ndarray:
     return np.stack(keys, 1)
 
 
+def window(held: list[int], own: int, least: int) -> list[int]:
+    """The ranges that a query in range ``own`` looks at, where ``held`` has the number
+    of vectors in each: on either side ``REACH`` that are not empty, and ``least`` vectors."""
+    near = [own]
+    for side in (range(own - 1, -1, -1), range(own + 1, len(held))):
+        ranges, vectors = 0, 0
+        for r in side:
+            if ranges >= REACH and vectors >= least:
+                break
+            if held[r]:
+                near.append(r)
+                ranges, vectors = ranges + 1, vectors + held[r]
+    return near
+
+
 def usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """id and vector of the rows that take part."""
     v = F.col(vector_col)
@@ -122,12 +139,16 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_i
 
     types = {f.name: f.dataType.simpleString() for f in points.schema}
     schema = f"ids {types['ids']}, vector {types['vector']}, ranges array<int>"
-    placed = map_arrays(points.select("ids", "vector"), ranges, schema)
+    placed = cut_lineage(map_arrays(points.select("ids", "vector"), ranges, schema))
+    held = [[0] * RANGES for _ in range(CURVES)]
+    for curve, r, vectors in placed.select(F.posexplode("ranges").alias("curve", "range")).groupBy("curve", "range").count().collect():
+        held[curve][r] = vectors
+    windows = F.array(*(F.array(*(F.lit(" ".join(map(str, window(h, r, LEAST * k)))) for r in range(RANGES))) for h in held))
     asked = usable(queries, id_col, vector_col).select(F.array("id").alias("ids"), "vector")
     asked = map_arrays(asked, ranges, schema)
     part = F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")
     of_points = placed.select(F.lit(False).alias("asks"), "ids", "vector", F.posexplode("ranges").alias("curve", "range"), part.alias("part"))
-    near = F.sequence(F.greatest(F.col("range") - REACH, F.lit(0)), F.least(F.col("range") + REACH, F.lit(RANGES - 1)))
+    near = F.split(F.get(F.get(windows, F.col("curve")), F.col("range")), " ").cast("array<int>")
     of_queries = asked.select("ids", "vector", F.posexplode("ranges").alias("curve", "range"))
     of_queries = of_queries.select(F.lit(True).alias("asks"), "ids", "vector", "curve", F.explode(near).alias("range"))
     of_queries = of_queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
