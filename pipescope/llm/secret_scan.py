@@ -4,7 +4,8 @@ Three patterns find secrets of a known form: assignments to a telling name,
 access keys, long hexadecimal numbers. Two character Markov models find the
 others: one of random strings, one of ordinary identifiers. A long token of
 letters and digits is a secret if the first explains its characters much better
-than the second.
+than the second. Tokens of letters only are held against ordinary words in capitals
+as well, which else look random as they are rare.
 
 The models are counts of neighbouring characters in labelled samples. Counting,
 scoring and masking are Spark's own functions, so texts never leave the JVM.
@@ -38,6 +39,8 @@ SYMBOLS = len(ALPHABET) + 1
 SAMPLE_DOCUMENTS = 5000
 # Mean log-likelihood ratio of a character, above which a token counts as random.
 THRESHOLD = 1.0
+# The same for tokens without digits, and how often ordinary words count as capitals there.
+LETTERS_THRESHOLD, CAPITALS = 0.0, 1 / 32
 
 
 def symbol(character: Column) -> Column:
@@ -67,9 +70,18 @@ def labelled_tokens(df: DataFrame, text_col: str = "text", id_col: str = "doc_id
     return sample_rows(telling, id_col, documents).select(F.inline(both))
 
 
-def fit(labelled: DataFrame) -> list[float] | None:
-    """Log-likelihood ratio of every pair of characters, from labelled tokens (columns
-    token and random); None unless both kinds occur. At most two counts for each pair
+def with_capitals(counts: list[int]) -> list[float]:
+    """Counts of pairs, with a share of them added once more in capitals."""
+    out = [float(n) for n in counts]
+    upper = lambda c: c + 26 if 1 <= c <= 26 else c
+    for pair, n in enumerate(counts):
+        out[upper(pair // SYMBOLS) * SYMBOLS + upper(pair % SYMBOLS)] += n * CAPITALS
+    return out
+
+
+def fit(labelled: DataFrame) -> tuple[list[float], list[float]] | None:
+    """Log-likelihood ratio of every pair of characters, for tokens with digits and for
+    those without, from labelled tokens (columns token and random); None unless both kinds occur. At most two counts for each pair
     of characters come back, however many tokens there are."""
     pairs = labelled.where(F.length("token") >= 2).select("random", F.explode(pairs_of(F.col("token"))).alias("pair"))
     counts: dict[bool, list[int]] = {True: [0] * SYMBOLS**2, False: [0] * SYMBOLS**2}
@@ -78,14 +90,16 @@ def fit(labelled: DataFrame) -> list[float] | None:
     if not all(map(any, counts.values())):
         return None
 
-    def log_chances(of: list[int]) -> list[float]:
+    def log_chances(of: list[int] | list[float]) -> list[float]:
         """Of each character after each other; where a pair is rare, how common the
         second one is by itself decides."""
         after = [sum(of[c : c + SYMBOLS]) for c in range(0, SYMBOLS**2, SYMBOLS)]
         alone = [(sum(of[c::SYMBOLS]) + 0.5) / (sum(of) + 0.5 * SYMBOLS) for c in range(SYMBOLS)]
         return [math.log((of[p] + 2 * alone[p % SYMBOLS]) / (after[p // SYMBOLS] + 2)) for p in range(SYMBOLS**2)]
 
-    return [a - b for a, b in zip(log_chances(counts[True]), log_chances(counts[False]), strict=True)]
+    random = log_chances(counts[True])
+    ratios = lambda ordinary: [a - b for a, b in zip(random, log_chances(ordinary), strict=True)]
+    return ratios(counts[False]), ratios(with_capitals(counts[False]))
 
 
 def randomness(token: Column, model: list[float]) -> Column:
@@ -95,7 +109,7 @@ def randomness(token: Column, model: list[float]) -> Column:
     return total / (F.length(token) - 1)
 
 
-def find_secrets(df: DataFrame, model: list[float] | None, text_col: str = "text") -> DataFrame:
+def find_secrets(df: DataFrame, model: tuple[list[float], list[float]] | None, text_col: str = "text") -> DataFrame:
     """``df`` with ``secrets``: kind, start and end of each, by start, then kind. A
     random token counts where it touches no secret of a known form."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -113,7 +127,9 @@ def find_secrets(df: DataFrame, model: list[float] | None, text_col: str = "text
             return k
         free = lambda m: ~F.exists(k, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
         tokens = matches(text, TOKEN, text.rlike(TOKEN))
-        return F.concat(k, of_kind(3, F.filter(tokens, lambda m: m["text"].rlike("[0-9]") & m["text"].rlike("[A-Za-z]") & free(m) & (randomness(m["text"], model) > THRESHOLD))))
+        mixed, letters = model
+        random = lambda t: F.when(t.rlike("[0-9]"), randomness(t, mixed) > THRESHOLD).otherwise(randomness(t, letters) > LETTERS_THRESHOLD)
+        return F.concat(k, of_kind(3, F.filter(tokens, lambda m: m["text"].rlike("[A-Za-z]") & free(m) & random(m["text"]))))
 
     names = F.array(*map(F.lit, KINDS))
     named = lambda s: F.struct(F.get(names, s["order"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
