@@ -9,7 +9,7 @@ import pytest
 from pipescope.plans import compile as C
 from pipescope.plans import deploy as D
 
-from conftest import rows_of
+from table_rows import rows_of
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

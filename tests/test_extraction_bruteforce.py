@@ -13,7 +13,7 @@ import pytest
 
 from pipescope.plans import compile as C
 
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def _local(tag: str) -> str:

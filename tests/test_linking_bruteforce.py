@@ -11,7 +11,7 @@ import pytest
 from pipescope.operators.link import longest_common_substring
 from pipescope.plans import compile as C
 
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def _trailing(a: str, b: str, skip_dots: bool = False) -> int:

@@ -16,7 +16,7 @@ from pipescope.plans import compile as C
 from pipescope.plans import history as H
 from pipescope.plans import schedule as S
 
-from conftest import rows_of
+from table_rows import rows_of
 
 UNTIL = dt.datetime(2026, 4, 1)
 

@@ -11,7 +11,7 @@ from pipescope.plans import deploy as D
 from pipescope.plans import history as H
 from pipescope.plans import schedule as S
 
-from conftest import assert_same
+from table_rows import assert_same
 
 CASES = {
     "list_projects": (H.list_projects, H.PROJECT_LIST_SQL),

@@ -16,7 +16,7 @@ from pipescope.plans import history as H
 from pipescope.plans import release as R
 from pipescope.sources.snapshots import SNAPSHOT_KEY
 
-from conftest import rows_of
+from table_rows import rows_of
 
 
 @pytest.fixture(scope="module")

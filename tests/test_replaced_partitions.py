@@ -16,7 +16,7 @@ from pipescope.sources.sinks import replace_partitions, stored_rows, upsert
 from pipescope.streaming import activity as SA
 from pipescope.streaming import arrivals as SR
 
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def fresh(name):

@@ -11,7 +11,7 @@ from pipescope.sources import refs as R
 from pipescope.sources import runs as RS
 from pipescope.streaming import ingest as SI
 
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def _fresh(name: str) -> str:
