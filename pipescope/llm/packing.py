@@ -89,6 +89,21 @@ def best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     return value[capacity], pattern
 
 
+def inverted(a: np.ndarray) -> np.ndarray:
+    """The inverse of a small matrix, by elimination with whole rows. It needs no
+    linear algebra library, whose own threads can block in the driver's process."""
+    n = len(a)
+    rows = np.hstack([a, np.eye(n)])
+    for k in range(n):
+        best = k + int(np.abs(rows[k:, k]).argmax())
+        rows[[k, best]] = rows[[best, k]]
+        rows[k] /= rows[k, k]
+        factors = rows[:, k].copy()
+        factors[k] = 0
+        rows -= np.multiply.outer(factors, rows[k])
+    return rows[:, n:]
+
+
 def solve(counts: np.ndarray, capacity: int, gap: float = 2e-3, most_columns: int = 5_000) -> list[tuple[int, np.ndarray]]:
     """How often to use which pattern: ``counts[i]`` pieces of size i + 1 go into
     bins of ``capacity``. Column generation stops once the program is proven to be
@@ -114,7 +129,7 @@ def solve(counts: np.ndarray, capacity: int, gap: float = 2e-3, most_columns: in
         out = int(ratio.argmin())
         patterns[:, out] = column
         if step % 100 == 99:
-            inverse = np.linalg.inv(patterns)
+            inverse = inverted(patterns)
         else:
             row = inverse[out] / change[out]
             inverse -= np.outer(change, row)

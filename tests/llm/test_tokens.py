@@ -73,3 +73,8 @@ def test_plan_wastes_little_and_places_all():
     assert (sum(n * p for n, p in plan) == counts).all()
     assert all(p @ np.arange(1, 65) <= 64 for _, p in plan)
     assert sum(n for n, _ in plan) <= 1.02 * (counts @ np.arange(1, 65)) / 64
+
+
+def test_inverse_by_elimination():
+    a = np.random.default_rng(4).integers(0, 9, (40, 40)).astype(float)
+    assert np.allclose(packing.inverted(a) @ a, np.eye(40))
