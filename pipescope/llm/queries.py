@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pipescope.llm import (
     bpe,
     curve_neighbours,
+    licence_scan,
     line_quality,
     near_duplicates,
     packing,
@@ -127,3 +128,23 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all others."""
     vectors = read_table(spark, root, "embeddings")
     return curve_neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that every document names or quotes, and where it names them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    index = licence_scan.build_index(licence_scan.document_counts(docs))
+    found = licence_scan.find_licences(docs, index).select("doc_id", "licences.*")
+    starts = F.transform("named", lambda n: n["start"])
+    names, quotes = F.transform("named", lambda n: n["label"]), F.transform("quoted", lambda q: q["label"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"),
+        F.array_max(starts).cast("long").alias("last_word"),
+        joined(names).alias("base_labels"),
+        joined(F.concat(names, quotes)).alias("labels"),
+        "score",
+    )
