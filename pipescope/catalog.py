@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from pipescope.operators import observe as O
 from pipescope.operators import render as RD
+from pipescope.operators import schedule as S
 from pipescope.plans import compile as C
 from pipescope.plans import history as H
 from pipescope.plans import release as RL
 from pipescope.plans.configure import Templates
-from pipescope.plans.schedule import Schedule
 from pipescope.sources import refs as R
 from pipescope.sources.snapshots import SNAPSHOT_KEY
 from pipescope.sources.tables import Tables
@@ -41,6 +41,11 @@ def _at(df: DataFrame, key: DataFrame) -> DataFrame:
     return df.join(key, SNAPSHOT_KEY, "left_semi")
 
 
+def _project_at(spark: SparkSession, root: str, key: DataFrame, one_pass: bool = False) -> C.Project:
+    """The trees of the snapshots in ``key`` alone."""
+    return C.Project(spark, root, one_pass=one_pass, only=key)
+
+
 def list_projects(spark: SparkSession, root: str) -> DataFrame:
     return H.list_projects(spark, root)
 
@@ -64,21 +69,22 @@ def list_commits(spark: SparkSession, root: str, namespace: str, project: str, r
 
 
 def list_datasets(spark: SparkSession, root: str, namespace: str, project: str, ref: str) -> DataFrame:
-    return _at(Schedule(spark, root).catalogue, snapshot_key(spark, root, namespace, project, ref))
+    key = snapshot_key(spark, root, namespace, project, ref)
+    return S.dataset_catalogue(_project_at(spark, root, key, one_pass=True).datasets)
 
 
 def get_databundles(spark: SparkSession, root: str, namespace: str, project: str, ref: str) -> DataFrame:
-    return _at(C.Project(spark, root).bundles, snapshot_key(spark, root, namespace, project, ref))
+    return _project_at(spark, root, snapshot_key(spark, root, namespace, project, ref), one_pass=True).bundles
 
 
 def get_plugins(spark: SparkSession, root: str, namespace: str, project: str, ref: str) -> DataFrame:
-    return _at(RD.list_plugins(C.Project(spark, root).snapshot), snapshot_key(spark, root, namespace, project, ref))
+    return RD.list_plugins(_project_at(spark, root, snapshot_key(spark, root, namespace, project, ref)).snapshot)
 
 
 def get_project(spark: SparkSession, root: str, namespace: str, project: str, ref: str, profile: str) -> DataFrame:
     """The compiled project document of one snapshot and profile."""
     key = snapshot_key(spark, root, namespace, project, ref)
-    p = C.Project(spark, root, snapshot=_at(C.Project(spark, root).snapshot, key))
+    p = _project_at(spark, root, key)
     t = Templates(spark, root, project=p)
     return RL.assemble(p, t, RL.error_union(p, t)).filter(F.col("profile") == profile)
 
@@ -86,7 +92,7 @@ def get_project(spark: SparkSession, root: str, namespace: str, project: str, re
 def get_files(spark: SparkSession, root: str, namespace: str, project: str, ref: str, paths: list[str]) -> DataFrame:
     """Contents of the requested paths, in request order; unknown paths give no row."""
     key = snapshot_key(spark, root, namespace, project, ref)
-    files = _at(C.Project(spark, root).snapshot, key)
+    files = _project_at(spark, root, key).snapshot
     req = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "position int, path string")
     return RD.files_by_path(files, req)
 

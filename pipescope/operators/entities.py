@@ -19,6 +19,7 @@ from pipescope.functions.xml import parse_xml
 from pipescope.sources.snapshots import FILE_KEY
 
 KNOWN_ROOTS = ("datasets", "coordinator-app", "workflow-app")
+VARIABLE_PATTERN = r"\$\{([A-Za-z0-9_.\-]+)\}"
 
 
 # --- SQL snippets over an element `e` of `doc.elements` ---------------------
@@ -65,9 +66,12 @@ def version_of(xmlns_col: str) -> str:
 # --- documents ---------------------------------------------------------------
 
 def documents(snapshot: DataFrame) -> DataFrame:
-    """XML files of a snapshot with their parsed form in column ``doc``."""
+    """XML files of a snapshot with their parsed form in column ``doc`` and the names
+    of all ``${name}`` variables in their text in ``uses``. The text itself is left out,
+    so it need not be stored beside its parsed form."""
     xml = snapshot.filter(F.col("path").endswith(".xml"))
-    return xml.select(*FILE_KEY, "content", parse_xml(F.col("content")).alias("doc"))
+    uses = F.regexp_extract_all(F.col("content"), F.lit(VARIABLE_PATTERN), 1)
+    return xml.select(*FILE_KEY, uses.alias("uses"), parse_xml(F.col("content")).alias("doc"))
 
 
 def well_formed(docs: DataFrame, root: str | None = None) -> DataFrame:
@@ -206,14 +210,10 @@ def extract_coordinator_variables(docs: DataFrame) -> DataFrame:
     return out.select(*FILE_KEY, "coordinator", "position", "name", "value")
 
 
-VARIABLE_PATTERN = r"\$\{([A-Za-z0-9_.\-]+)\}"
-
-
 def workflow_variables(docs: DataFrame) -> DataFrame:
     """Every ``${name}`` a workflow document uses, duplicates kept, in text order."""
     w = well_formed(docs, "workflow-app")
-    names = F.regexp_extract_all(F.col("content"), F.lit(VARIABLE_PATTERN), 1)
-    return w.select(*FILE_KEY, F.posexplode(names).alias("position", "name"))
+    return w.select(*FILE_KEY, F.posexplode("uses").alias("position", "name"))
 
 
 def workflow_file_refs(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pipescope.operators import entities as E
 from pipescope.operators import link as L
 from pipescope.operators import lineage as G
 from pipescope.operators import validate as V
-from pipescope.session import cut_lineage, scratch_path
+from pipescope.session import cut_lineage, join_checked, scratch_path
 from pipescope.sources.snapshots import SNAPSHOT_KEY, read_snapshot, tree_snapshot, write_snapshot
 from pipescope.sources.tables import Tables
 
@@ -24,11 +24,13 @@ class Project:
     """Derived tables of all snapshots, built lazily and shared within one job."""
 
     def __init__(self, spark: SparkSession, root: str, snapshot: DataFrame | None = None,
-                 one_pass: bool = False):
+                 one_pass: bool = False, only: DataFrame | None = None):
         """``snapshot`` replaces the visible files of ``tree_files`` (as when
         compiling files that arrive in a stream). ``one_pass`` is for jobs that
-        read the parsed documents once: nothing is stored on the way."""
-        self.spark, self.one_pass = spark, one_pass
+        read the parsed documents once: nothing is stored on the way. ``only``
+        names the snapshots to look at (project_id, commit_id, each once), so that
+        the files of all others are neither parsed nor stored."""
+        self.spark, self.one_pass, self.only = spark, one_pass, only
         self.tables = Tables(spark, root)
         self._cache: dict[str, DataFrame] = {}
         if snapshot is not None:
@@ -41,7 +43,11 @@ class Project:
 
     @property
     def snapshot(self) -> DataFrame:
-        return self._memo("snapshot", lambda: tree_snapshot(self.tables.tree_files))
+        def build():
+            files = self.tables.tree_files
+            return tree_snapshot(files if self.only is None else join_checked(files, self.only, SNAPSHOT_KEY, "left_semi"))
+
+        return self._memo("snapshot", build)
 
     @property
     def docs(self) -> DataFrame:
@@ -269,7 +275,7 @@ def validate_schema_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bad_time_ranges(spark: SparkSession, root: str) -> DataFrame:
-    return V.bad_time_ranges(Project(spark, root).coordinators)
+    return V.bad_time_ranges(Project(spark, root, one_pass=True).coordinators)
 
 
 # Reference SQL of the snapshot table (DuckDB dialect, raw tables as views).

@@ -23,6 +23,7 @@ from pipescope.plans.compile import Project
 from pipescope.sources import refs as R
 from pipescope.sources import runs as RS
 from pipescope.sources.snapshots import FILE_KEY, SNAPSHOT_KEY
+from pipescope.sources.tables import Tables
 
 # default bound of instance grids and "now" of freshness reports
 UNTIL = "2026-04-01 00:00:00"
@@ -81,16 +82,16 @@ class Schedule:
 
 def main_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """(project_id, commit_id) of each project's current 'refs/heads/main'."""
-    refs = R.current_refs(Project(spark, root).tables.ref_moves)
+    refs = R.current_refs(Tables(spark, root).ref_moves)
     return refs.filter(F.col("ref_name") == MAIN).select(*SNAPSHOT_KEY)
 
 
 def main_coordinators(spark: SparkSession, root: str) -> DataFrame:
-    return Project(spark, root).coordinators.join(main_snapshots(spark, root), SNAPSHOT_KEY, "left_semi")
+    return Project(spark, root, one_pass=True, only=main_snapshots(spark, root)).coordinators
 
 
 def dataset_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    return Schedule(spark, root).catalogue
+    return S.dataset_catalogue(Project(spark, root, one_pass=True).datasets)
 
 
 def expected_instances(spark: SparkSession, root: str, until: str = UNTIL) -> DataFrame:
@@ -286,10 +287,9 @@ def cross_project_lineage(spark: SparkSession, root: str) -> DataFrame:
     Both sides are reduced to distinct (folder, project, coordinator) before
     they meet, so the join emits each cross-project pair once.
     """
-    p = Project(spark, root)
-    mains = main_snapshots(spark, root)
-    users = G.dataset_users(p.linked_events).join(mains, SNAPSHOT_KEY, "left_semi")
-    cat = S.dataset_catalogue(p.datasets).join(mains, SNAPSHOT_KEY, "left_semi").select(
+    p = Project(spark, root, only=main_snapshots(spark, root))
+    users = G.dataset_users(p.linked_events)
+    cat = S.dataset_catalogue(p.datasets).select(
         *SNAPSHOT_KEY, F.col("path").alias("dataset_path"), F.col("name").alias("dataset_name"), "base_path"
     ).distinct()
     u = users.join(cat, [*SNAPSHOT_KEY, "dataset_path", "dataset_name"])

@@ -23,7 +23,7 @@ from pipescope.operators import schedule as S
 from pipescope.plans.compile import Project
 from pipescope.sources import runs as RS
 from pipescope.sources.sinks import path_exists, read_upserted, upsert
-from pipescope.sources.snapshots import FILE_KEY, SNAPSHOT_KEY
+from pipescope.sources.snapshots import FILE_KEY
 from pipescope.streaming.ingest import _run, read_stream
 
 ARRIVAL_SCHEMA = "wait_path string, arrived_ts timestamp, neg_ts bigint"
@@ -31,8 +31,8 @@ ARRIVAL_SCHEMA = "wait_path string, arrived_ts timestamp, neg_ts bigint"
 
 def needed_by_actions(spark: SparkSession, root: str, mains: DataFrame) -> DataFrame:
     """(action_id, event_name, instance_ts, wait_path, nominal_ts, timeout_min) of recorded actions."""
-    p = Project(spark, root)
-    coords = p.coordinators.join(mains, SNAPSHOT_KEY, "left_semi").filter(F.col("name").isNotNull())
+    p = Project(spark, root, only=mains)
+    coords = p.coordinators.filter(F.col("name").isNotNull())
     coords = coords.groupBy("project_id", "name").agg(
         F.min_by(F.struct(*FILE_KEY, "timeout"), F.col("path")).alias("c")
     ).select("project_id", F.col("name").alias("app_name"), "c.commit_id", "c.path", "c.timeout")
