@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipescope.operators import changes as CH
 from pipescope.operators import entities as E
 from pipescope.operators import link as L
 from pipescope.operators import lineage as G
 from pipescope.operators import validate as V
 from pipescope.session import cut_lineage, join_checked, scratch_path
+from pipescope.sources.ancestry import nearest_marked
 from pipescope.sources.snapshots import SNAPSHOT_KEY, read_snapshot, tree_snapshot, write_snapshot
 from pipescope.sources.tables import Tables
 
@@ -274,6 +276,16 @@ def validate_schema_versions(spark: SparkSession, root: str) -> DataFrame:
     return V.validate_schema_versions(Project(spark, root).docs)
 
 
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the coordinators and datasets of each snapshot since its nearest
+    ancestor that is a snapshot too; a first snapshot gives no rows."""
+    p = Project(spark, root)
+    snapshots = p.snapshot.select(*SNAPSHOT_KEY).distinct()
+    previous = cut_lineage(nearest_marked(p.tables.commits, snapshots).withColumnRenamed("up", "prev_commit_id"))
+    entities = cut_lineage(CH.entity_values(p.coordinators, p.datasets))
+    return CH.snapshot_changes(entities, previous)
+
+
 def bad_time_ranges(spark: SparkSession, root: str) -> DataFrame:
     return V.bad_time_ranges(Project(spark, root, one_pass=True).coordinators)
 
