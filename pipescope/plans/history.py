@@ -22,6 +22,7 @@ from pipescope.streaming import activity as SA
 from pipescope.streaming import arrivals as SR
 from pipescope.streaming import compile as SC
 from pipescope.streaming import ingest as SI
+from pipescope.streaming import streaks as SF
 
 
 # --- catalogue and git -------------------------------------------------------
@@ -103,6 +104,13 @@ def stream_run_sessions(spark: SparkSession, root: str) -> DataFrame:
     return SA.read_sessions(spark, out)
 
 
+def failure_streaks(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Alerts: series of at least ``n`` failed or killed runs in a row of an application."""
+    table, ckpt = scratch_path(spark, "streaks"), scratch_path(spark, "streaks-ckpt")
+    SF.failure_streaks(spark, root, table, ckpt, n)
+    return SF.read_streaks(spark, table, n)
+
+
 def stream_compile(spark: SparkSession, root: str) -> DataFrame:
     """Compile snapshots from the tree_files stream; returns the stored errors."""
     out, ckpt = scratch_path(spark, "stream-compile"), scratch_path(spark, "stream-compile-ckpt")
@@ -425,6 +433,20 @@ SELECT width, window_start, window_start + INTERVAL 1 HOUR AS window_end, app_na
 FROM w GROUP BY width, window_start, app_name, status
 """
 
+FAILURE_STREAKS_SQL = f"""
+WITH r AS (
+  SELECT *, status <> 'SUCCEEDED' AS failed FROM ({RUN_STATE_SQL}) WHERE kind = 'W' AND status IN ('SUCCEEDED', 'FAILED', 'KILLED')
+),
+g AS (
+  SELECT *, count(*) FILTER (WHERE NOT failed) OVER w AS after, max((last_event_ts, run_id)) OVER (PARTITION BY project_id, profile, app_name) AS newest
+  FROM r WINDOW w AS (PARTITION BY project_id, profile, app_name ORDER BY last_event_ts, run_id)
+)
+SELECT arg_min(run_id, (last_event_ts, run_id)) AS first_run_id, project_id, profile, app_name,
+       arg_max(run_id, (last_event_ts, run_id)) AS last_run_id, count(*) AS n_runs,
+       min(last_event_ts) AS streak_start, max(last_event_ts) AS streak_end, max((last_event_ts, run_id)) = any_value(newest) AS open
+FROM g WHERE failed GROUP BY project_id, profile, app_name, after HAVING count(*) >= 3
+"""
+
 LIVE_COORDINATOR_SQL = f"""
 WITH runs AS ({RUN_STATE_SQL}),
 actions AS ({ACTION_STATE_SQL}),
