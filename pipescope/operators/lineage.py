@@ -147,38 +147,39 @@ def lineage_depth(edges: DataFrame) -> DataFrame:
     return nodes.join(depth, [*SNAPSHOT_KEY, "node"], "left").select(*SNAPSHOT_KEY, "node", F.col("depth").cast("int"))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.count() == b.count()
+def _without_fringe(e: DataFrame) -> DataFrame:
+    """Edges between nodes that have both an edge in and an edge out, until all have."""
+    size = e.count()
+    while size:
+        outs = e.select(*SNAPSHOT_KEY, F.col("src").alias("node"))
+        ins = e.select(*SNAPSHOT_KEY, F.col("dst").alias("node"))
+        keep = outs.join(ins, [*SNAPSHOT_KEY, "node"], "left_semi").distinct()
+        kept = e.join(keep.withColumnRenamed("node", "src"), [*SNAPSHOT_KEY, "src"], "left_semi").join(
+            keep.withColumnRenamed("node", "dst"), [*SNAPSHOT_KEY, "dst"], "left_semi"
+        )
+        e, before = cut_lineage(kept), size
+        size = e.count()
+        if size == before:
+            break
+    return e
 
 
-def cycle_nodes(edges: DataFrame) -> DataFrame:
-    """Nodes on a directed cycle (able to reach themselves), per snapshot.
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Groups of nodes that all reach each other: the snapshot key, node and label (one
+    node of the group). Nodes outside every circle may be left out.
 
-    First the acyclic fringe is peeled off: nodes without an incoming or an
+    Before each step the acyclic fringe is peeled off: nodes without an incoming or an
     outgoing edge inside the remaining graph cannot lie on a cycle. On what is
     left, strongly connected components are found by colouring: each node
     takes the smallest id that reaches it (forward propagation), and the
     component of each colour root is the set of same-coloured nodes that reach
-    the root (backward propagation). A component is a cycle when it has more
-    than one node or a self-loop. Every step is a join over edges; no pairs of
+    the root (backward propagation). Every step is a join over edges; no pairs of
     nodes are ever formed.
     """
-    edges = cut_lineage(edges)
     e = edges.filter(F.col("parent") != ROOT).select(
         *SNAPSHOT_KEY, F.col("parent").alias("src"), F.col("child").alias("dst")
     ).distinct()
-    e = cut_lineage(e)
-    while True:
-        outs = e.select(*SNAPSHOT_KEY, F.col("src").alias("node"))
-        ins = e.select(*SNAPSHOT_KEY, F.col("dst").alias("node"))
-        keep = outs.join(ins, [*SNAPSHOT_KEY, "node"], "left_semi").distinct()
-        kept = e.join(keep.withColumnRenamed("node", "src"), [*SNAPSHOT_KEY, "src"], "left_semi").join(
-            keep.withColumnRenamed("node", "dst"), [*SNAPSHOT_KEY, "dst"], "left_semi"
-        )
-        kept = cut_lineage(kept)
-        if _same(kept, e):
-            break
-        e = kept
+    e = _without_fringe(cut_lineage(e))
     spark = edges.sparkSession
     found = spark.createDataFrame([], "project_id bigint, commit_id string, node string, label string")
     while not e.isEmpty():
@@ -190,13 +191,10 @@ def cycle_nodes(edges: DataFrame) -> DataFrame:
             pushed = e.join(labels.withColumnRenamed("node", "src"), [*SNAPSHOT_KEY, "src"]).select(
                 *SNAPSHOT_KEY, F.col("dst").alias("node"), "label"
             )
-            new = labels.unionByName(pushed).groupBy(*SNAPSHOT_KEY, "node").agg(F.min("label").alias("label"))
-            new = cut_lineage(new)
-            moved = new.join(labels.withColumnRenamed("label", "old"), [*SNAPSHOT_KEY, "node"]).filter(
-                F.col("label") != F.col("old")
-            )
-            labels = new
-            if moved.isEmpty():
+            both = labels.withColumn("old", F.col("label")).unionByName(pushed, allowMissingColumns=True)
+            new = cut_lineage(both.groupBy(*SNAPSHOT_KEY, "node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+            labels = new.drop("old")
+            if new.filter(F.col("label") != F.col("old")).isEmpty():
                 break
         comp = cut_lineage(labels.filter(F.col("label") == F.col("node")))
         src_lab = labels.select(*SNAPSHOT_KEY, F.col("node").alias("src"), F.col("label").alias("src_label"))
@@ -214,11 +212,19 @@ def cycle_nodes(edges: DataFrame) -> DataFrame:
                 break
             comp = cut_lineage(comp.unionByName(grow))
         found = cut_lineage(found.unionByName(comp))
-        e = cut_lineage(
+        e = _without_fringe(cut_lineage(
             e.join(comp.select(*SNAPSHOT_KEY, F.col("node").alias("src")), [*SNAPSHOT_KEY, "src"], "left_anti").join(
                 comp.select(*SNAPSHOT_KEY, F.col("node").alias("dst")), [*SNAPSHOT_KEY, "dst"], "left_anti"
             )
-        )
+        ))
+    return found
+
+
+def cycle_nodes(edges: DataFrame) -> DataFrame:
+    """Nodes on a directed cycle (able to reach themselves), per snapshot: those of a
+    strong component of more than one node, and those with an edge to themselves."""
+    edges = cut_lineage(edges)
+    found = strong_components(edges)
     size = found.groupBy(*SNAPSHOT_KEY, "label").agg(F.count("*").alias("n"))
     loops = edges.filter(F.col("parent") == F.col("child")).select(*SNAPSHOT_KEY, F.col("child").alias("node")).distinct()
     on_cycle = found.join(size, [*SNAPSHOT_KEY, "label"]).filter(F.col("n") > 1).select(*SNAPSHOT_KEY, "node").unionByName(

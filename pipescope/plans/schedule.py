@@ -76,7 +76,7 @@ class Schedule:
     def needed(self) -> DataFrame:
         p = self.project
         return self._memo(
-            "needed", lambda: S.needed_instances(self.planned, p.inputs, p.linked_events, p.datasets)
+            "needed", lambda: S.needed_instances(self.planned, S.instance_windows(p.inputs, p.linked_events))
         )
 
 

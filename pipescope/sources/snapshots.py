@@ -40,6 +40,18 @@ def tree_snapshot(tree_files: DataFrame) -> DataFrame:
     return kept.select(*FILE_KEY, "content", "size_bytes")
 
 
+def project_trees(tree_files: DataFrame, module_files: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Visible files per snapshot together with those that its modules add; where both
+    hold a path, the module's file counts. ``only`` names the snapshots to read."""
+
+    def visible(files: DataFrame) -> DataFrame:
+        return tree_snapshot(files if only is None else join_checked(files, only, SNAPSHOT_KEY, "left_semi"))
+
+    own, added = visible(tree_files), visible(module_files)
+    replaced = cut_lineage(own.select(*FILE_KEY).join(added.select(*FILE_KEY), FILE_KEY, "left_semi"))
+    return join_checked(own, replaced, FILE_KEY, "left_anti").unionByName(added)
+
+
 def write_snapshot(snapshot: DataFrame, target: str) -> None:
     """Write the snapshot table partitioned by project and commit.
 

@@ -39,7 +39,7 @@ def needed_by_actions(spark: SparkSession, root: str, mains: DataFrame) -> DataF
     actions = RS.action_state(p.tables.coord_actions, ["project_id", "app_name", "nominal_ts"])
     a = actions.join(coords, ["project_id", "app_name"])
     need = S.needed_instances(
-        a.select(*FILE_KEY, "action_id", "nominal_ts"), p.inputs, p.linked_events, p.datasets, key=("action_id",)
+        a.select(*FILE_KEY, "action_id", "nominal_ts"), S.instance_windows(p.inputs, p.linked_events), key=("action_id",)
     )
     link = p.linked_events.filter(F.col("kind") == "in").select(*FILE_KEY, "event_name", "uri", "done_flag").dropDuplicates(
         [*FILE_KEY, "event_name"]
