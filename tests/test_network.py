@@ -125,3 +125,50 @@ def test_backfill_plan_equals_plain_search(spark, root):
     assert got.count() == len(hops)
     when = {(r.project_id, r.path, r.action_number): (r.nominal_ts, r.name) for r in planned.collect()}
     assert all(when[r.project_id, r.path, r.action_number] == (r.nominal_ts, r.name) for r in got.collect())
+
+
+def plain_causes(status, reads, writes):
+    """From every stuck action upwards, one step at a time."""
+    needs, writers = defaultdict(set), defaultdict(set)
+    for a, i in reads:
+        needs[a].add(i)
+    for a, i in writes:
+        writers[i].add(a)
+    stuck = {a for a, s in status.items() if s in ("WAITING", "TIMEDOUT")}
+    done = {i for i, by in writers.items() if any(status[a] == "SUCCEEDED" for a in by)}
+    above = lambda a: {w for i in needs[a] - done for w in writers[i] if w != a}
+    out = []
+    for a in stuck:
+        seen, frontier, h = {}, {a}, 0
+        while frontier:
+            h += 1
+            new = {w for b in frontier for w in above(b)} - seen.keys()
+            seen |= dict.fromkeys(new, h)
+            frontier = new & stuck
+        out += [(a, c, status[c], h) for c, h in seen.items() if c not in stuck]
+    return out
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_delay_causes_equal_plain_search(spark, seed):
+    rng = random.Random(seed)
+    status = {f"a{i}": rng.choice(["WAITING", "WAITING", "TIMEDOUT", "RUNNING", "FAILED", "SUCCEEDED"]) for i in range(40)}
+    day = lambda: dt.datetime(2026, 1, rng.randint(1, 6))
+    reads = {(a, (f"/{rng.randrange(5)}", day())) for a in status for _ in range(2)}
+    writes = {(a, (f"/{rng.randrange(5)}", day())) for a in status if rng.random() < 0.8}
+    rows = lambda pairs: spark.createDataFrame([(a, *i) for a, i in pairs], "action_id string, location string, instance_ts timestamp")
+    got = N.D.causes(spark.createDataFrame(list(status.items()), "action_id string, status string"), rows(reads), rows(writes))
+    want = plain_causes(status, reads, writes)
+    assert want and rows_of(got.collect()) == rows_of(want)
+
+
+def test_delay_causes_of_recorded_actions(spark, root):
+    p = N.main_trees(spark, root)
+    actions = N.recorded_actions(spark, root, p)
+    uses = []
+    for kind, events in (("in", p.inputs), ("out", p.outputs)):
+        windows = N.with_location(SO.instance_windows(events, p.linked_events, kind))
+        uses.append({(r.action_id, (r.location, r.instance_ts)) for r in SO.needed_instances(actions, windows, ("action_id",), ("location",)).collect()})
+    status = {r.action_id: r.status for r in actions.collect()}
+    want = plain_causes(status, *uses)
+    assert want and rows_of(N.delay_causes(spark, root).collect()) == rows_of(want)
