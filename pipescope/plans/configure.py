@@ -77,6 +77,23 @@ def resolve_config(spark: SparkSession, root: str) -> DataFrame:
     return Templates(spark, root).resolved
 
 
+def config_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose effective value differs between two profiles of the same snapshot.
+
+    The values of a key meet in one short list, one entry a profile, so profiles are
+    paired within the row and not by a join."""
+    config = resolve_config(spark, root).select(*SNAPSHOT_KEY, "profile", "dir", "key", "value")
+    profiles = config.select(*SNAPSHOT_KEY, "profile").distinct().groupBy(*SNAPSHOT_KEY).agg(F.sort_array(F.collect_list("profile")).alias("profiles"))
+    values = config.groupBy(*SNAPSHOT_KEY, "dir", "key").agg(F.map_from_entries(F.collect_list(F.struct("profile", "value"))).alias("values"))
+    of = lambda profile: F.try_element_at("values", profile)
+    pair = lambda a, b: F.struct(a.alias("profile_a"), b.alias("profile_b"), of(a).alias("value_a"), of(b).alias("value_b"))
+    pairs = F.flatten(F.transform("profiles", lambda a: F.transform(F.filter("profiles", lambda b: b > a), lambda b: pair(a, b))))
+    drifted = F.filter(pairs, lambda p: ~p["value_a"].eqNullSafe(p["value_b"]))
+    return values.join(profiles, SNAPSHOT_KEY).select(*SNAPSHOT_KEY, "dir", "key", F.inline(drifted)).select(
+        *SNAPSHOT_KEY, "profile_a", "profile_b", "dir", "key", "value_a", "value_b"
+    )
+
+
 def system_variables(spark: SparkSession, root: str, now: str = NOW, user: str = USER, base: str = BASE) -> DataFrame:
     return Templates(spark, root, now, user, base).sysvars
 
@@ -294,3 +311,18 @@ SELECT i.project_id, i.commit_id, i.path, i.run,
           AND starts_with(s.path, i.run || '/')) AS n_files
 FROM inst i
 """
+
+CONFIG_DRIFT_SQL = f"""
+WITH c AS ({LAYERED_CONFIG_SQL}),
+p AS (SELECT DISTINCT project_id, commit_id, profile FROM c),
+pairs AS (
+  SELECT a.project_id, a.commit_id, a.profile AS profile_a, b.profile AS profile_b
+  FROM p a JOIN p b ON a.project_id = b.project_id AND a.commit_id = b.commit_id AND a.profile < b.profile
+),
+k AS (SELECT DISTINCT project_id, commit_id, dir, key FROM c)
+SELECT q.project_id, q.commit_id, profile_a, profile_b, k.dir, k.key, a.value AS value_a, b.value AS value_b
+FROM pairs q JOIN k USING (project_id, commit_id)
+LEFT JOIN c a ON a.project_id = q.project_id AND a.commit_id = q.commit_id AND a.profile = profile_a AND a.dir = k.dir AND a.key = k.key
+LEFT JOIN c b ON b.project_id = q.project_id AND b.commit_id = q.commit_id AND b.profile = profile_b AND b.dir = k.dir AND b.key = k.key
+WHERE a.value IS DISTINCT FROM b.value
+"""

@@ -7,12 +7,13 @@ and nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipescope.operators import activity as A
 from pipescope.functions.text import relative_age
 from pipescope.operators import observe as O
+from pipescope.operators import releases as RL
 from pipescope.plans.schedule import main_snapshots
 from pipescope.session import scratch_path
 from pipescope.sources import refs as R
@@ -216,6 +217,27 @@ def run_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return O.run_duration_quantiles(run_state(spark, root, ["app_name", "status", "start_ts", "end_ts"]))
 
 
+def release_regressions(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Failures and run time of each application before and after every deployment."""
+    deployments = Tables(spark, root).deploy_requests.select(*RL.DEPLOYMENT).distinct()
+    runs = run_state(spark, root, ["kind", "app_name", "project_id", "profile", "status", "start_ts", "end_ts"])
+    return RL.release_regressions(runs, deployments, days)
+
+
+def run_retries(spark: SparkSession, root: str) -> DataFrame:
+    """All starts of the actions that were started more than once, in order, with the
+    outcome of each run (null if the run log lacks it)."""
+    starts = Tables(spark, root).action_starts.dropDuplicates(["start_id"])
+    again = starts.groupBy("action_id").agg(F.count("*").cast("int").alias("n_attempts")).where("n_attempts > 1")
+    attempt = F.row_number().over(Window.partitionBy("action_id").orderBy("started_ts", "start_id"))
+    starts = starts.join(again, "action_id").withColumn("attempt", attempt)
+    runs = run_state(spark, root, ["status", "end_ts"])
+    actions = action_state(spark, root, ["app_name", "nominal_ts"])
+    return starts.join(runs, "run_id", "left").join(actions, "action_id", "left").select(
+        "action_id", "attempt", "n_attempts", "app_name", "nominal_ts", "run_id", "started_ts", "status", "end_ts"
+    )
+
+
 # --- storage -----------------------------------------------------------------------
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -433,6 +455,37 @@ SELECT width, window_start, window_start + INTERVAL 1 HOUR AS window_end, app_na
 FROM w GROUP BY width, window_start, app_name, status
 """
 
+RELEASE_REGRESSIONS_SQL = f"""
+WITH r AS (
+  SELECT *, status <> 'SUCCEEDED' AS bad, (epoch_us(end_ts) - epoch_us(start_ts)) / 1e6 AS s
+  FROM ({RUN_STATE_SQL}) WHERE kind = 'W' AND status IN ('SUCCEEDED', 'FAILED', 'KILLED') AND start_ts IS NOT NULL
+),
+d AS (SELECT DISTINCT project_id, profile, commit_id, requested_ts FROM deploy_requests),
+j AS (
+  SELECT d.*, r.app_name, r.bad, r.s, r.start_ts < d.requested_ts AS before
+  FROM d JOIN r ON r.project_id = d.project_id AND r.profile = d.profile
+    AND r.start_ts >= d.requested_ts - INTERVAL 7 DAY AND r.start_ts < d.requested_ts + INTERVAL 7 DAY
+)
+SELECT project_id, profile, commit_id, requested_ts, app_name,
+       count(*) FILTER (WHERE before) AS n_before, count(*) FILTER (WHERE before AND bad) AS bad_before,
+       avg(s) FILTER (WHERE before AND NOT bad) AS avg_s_before,
+       count(*) FILTER (WHERE NOT before) AS n_after, count(*) FILTER (WHERE NOT before AND bad) AS bad_after,
+       avg(s) FILTER (WHERE NOT before AND NOT bad) AS avg_s_after
+FROM j GROUP BY ALL
+"""
+
+RUN_RETRIES_SQL = f"""
+WITH s AS (SELECT DISTINCT start_id, action_id, run_id, started_ts FROM action_starts),
+n AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY action_id ORDER BY started_ts, start_id) AS INTEGER) AS attempt,
+         CAST(count(*) OVER (PARTITION BY action_id) AS INTEGER) AS n_attempts
+  FROM s
+)
+SELECT n.action_id, n.attempt, n.n_attempts, a.app_name, a.nominal_ts, n.run_id, n.started_ts, r.status, r.end_ts
+FROM n LEFT JOIN ({RUN_STATE_SQL}) r USING (run_id) LEFT JOIN ({ACTION_STATE_SQL}) a USING (action_id)
+WHERE n.n_attempts > 1
+"""
+
 FAILURE_STREAKS_SQL = f"""
 WITH r AS (
   SELECT *, status <> 'SUCCEEDED' AS failed FROM ({RUN_STATE_SQL}) WHERE kind = 'W' AND status IN ('SUCCEEDED', 'FAILED', 'KILLED')
