@@ -196,7 +196,7 @@ def expand_plugins(files: DataFrame, scope_maps: DataFrame, seed: int = 0) -> Da
         F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit(WITH_LINE), 2).alias("wk"),
         F.regexp_extract_all(F.coalesce("content", F.lit("")), F.lit(WITH_LINE), 3).alias("wv"),
     )
-    members = files_under(files.filter(~F.col("path").endswith(".plug"))).withColumnRenamed("under", "run")
+    members = files_under(renderable(files).filter(~F.col("path").endswith(".plug"))).withColumnRenamed("under", "run")
     pairs = settings.join(members, [*SNAPSHOT_KEY, "run"])
     rel = F.expr("substr(path, length(run) + 2)")
     inst_dir = parent_dir("plugin_path")

@@ -15,9 +15,9 @@ from pipescope.functions.paths import parent_dir
 from pipescope.operators import config as CF
 from pipescope.operators import render as RD
 from pipescope.plans.compile import Project
-from pipescope.session import scratch_path
+from pipescope.session import checkpoint_root
+from pipescope.sources.folders import publish_folder, read_folder
 from pipescope.sources.snapshots import SNAPSHOT_KEY
-from pipescope.sources.sinks import replace_partitions
 
 # defaults of the rendering parameters: the deploy time, the deploying user
 # and the root folder that published trees go under
@@ -148,35 +148,34 @@ def files_by_path(spark: SparkSession, root: str, project_id: int | None = None,
     return RD.files_by_path(snap, req)
 
 
-def publish_rendered_tree(spark: SparkSession, root: str, target: str | None = None, project_id: int | None = None,
-                          commit_id: str | None = None, profile: str | None = None, now: str = NOW,
-                          user: str = USER, base: str = BASE) -> DataFrame:
-    """Render one snapshot for one profile and replace its published folder.
+def publish_rendered_tree(spark: SparkSession, root: str, project_id: int | None = None, commit_id: str | None = None,
+                          profile: str | None = None, now: str = NOW, user: str = USER, base: str | None = None) -> DataFrame:
+    """Render one snapshot for one profile and replace its published folder with the files.
 
-    The published table is partitioned by destination path; a dynamic
-    partition overwrite replaces exactly that destination and leaves the
-    others untouched, so publishing twice leaves one copy. Without a key the
-    first requested (snapshot, profile) of the data set is published.
+    The folder is ``base``/namespace/project/commit/profile; other folders stay as they
+    are. Returns what the folder then holds. Without a key the first requested (snapshot,
+    profile) of the data set is published, without ``base`` below the session's shared
+    checkpoint folder.
     """
-    t = Templates(spark, root, now, user, base)
-    if project_id is None or commit_id is None or profile is None:
-        key = t.tables.deploy_requests.select("project_id", "commit_id", "profile").join(
-            t.profiles.select(*SNAPSHOT_KEY, F.col("name").alias("profile")), [*SNAPSHOT_KEY, "profile"], "left_semi"
-        ).orderBy("project_id", "commit_id", "profile").limit(1)
-    else:
-        key = spark.createDataFrame([(project_id, commit_id, profile)], "project_id bigint, commit_id string, profile string")
-    rendered = RD.render_templates(t.files, t.scopes).join(key, [*SNAPSHOT_KEY, "profile"], "left_semi")
-    plugins = RD.expand_plugins(t.files, t.scopes).join(key, [*SNAPSHOT_KEY, "profile"], "left_semi").drop("plugin_path")
-    out = rendered.unionByName(plugins)
+    t = Templates(spark, root, now, user, base or BASE)
     names = t.tables.projects.select("project_id", "namespace", F.col("name").alias("project_name"))
-    dest = F.concat_ws("/", F.lit(base), "namespace", "project_name", "commit_id", "profile")
-    out = out.join(names, "project_id").select(dest.alias("dest_path"), "path", "content")
-    target = target or scratch_path(spark, "published")
-    replace_partitions(out, target, ["dest_path"])
-    published = spark.read.schema("path string, content string, dest_path string").parquet(target)
-    return published.join(out.select("dest_path").distinct(), "dest_path", "left_semi").select(
-        "dest_path", "path", "content"
-    )
+    asked = t.tables.deploy_requests.select(*SNAPSHOT_KEY, "profile").distinct()
+    if project_id is not None and commit_id is not None and profile is not None:
+        asked = spark.createDataFrame([(project_id, commit_id, profile)], "project_id bigint, commit_id string, profile string")
+    declared = t.profiles.select(*SNAPSHOT_KEY, F.col("name").alias("profile"))
+    key = asked.join(declared, [*SNAPSHOT_KEY, "profile"], "left_semi").join(names, "project_id").orderBy(*SNAPSHOT_KEY, "profile").first()
+    if key is None:
+        raise ValueError("no such project, snapshot or profile")
+
+    p = Project(spark, root, only=spark.createDataFrame([(key.project_id, key.commit_id)], "project_id bigint, commit_id string"))
+    t = Templates(spark, root, now, user, base or BASE, project=p)
+    scopes = t.scopes.where((F.col("project_id") == key.project_id) & (F.col("commit_id") == key.commit_id) & (F.col("profile") == key.profile))
+    plugins = RD.expand_plugins(t.files, scopes).select("path", "content")
+    rendered = RD.render_templates(t.files, scopes).select("path", "content").join(plugins, "path", "left_anti")
+    target = "/".join([base or f"{checkpoint_root(spark)}/apps", key.namespace, key.project_name, key.commit_id, key.profile])
+    publish_folder(rendered.unionByName(plugins), target)
+    published = read_folder(spark, target).where("NOT is_dir")
+    return published.select(F.lit(target).alias("dest_path"), "path", "content")
 
 
 # Reference SQL of the declared profiles (DuckDB dialect, raw tables as views).

@@ -94,10 +94,19 @@ def run_counts(spark: SparkSession, root: str, out: str, events_table: str, chec
     return _run(src, sink, checkpoint, "append", once)
 
 
-SESSION_SCHEMA = "app_name string, session_start timestamp, session_end timestamp, n_events bigint, n_failed bigint"
+SESSION_SCHEMA = (
+    "app_name string, session_start timestamp, session_end timestamp, n_events bigint, n_failed bigint, day date, version bigint"
+)
 SESSION_COLUMNS = ["app_name", "session_start", "session_end", "n_events", "n_failed"]
 
 
+def current_sessions(spark: SparkSession, out: str) -> DataFrame:
+    """The newest version of each day's sessions."""
+    stored = spark.read.schema(SESSION_SCHEMA).parquet(out)
+    newest = cut_lineage(stored.groupBy("day").agg(F.max("version").alias("version")))
+    return stored_rows(stored.join(newest, ["day", "version"], "left_semi"), ["day", "version"])
+
+
 def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, checkpoint: str, once: bool = True):
     """Activity sessions kept current by rebuilding only the region a batch touches.
 
@@ -106,8 +115,9 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
     to those sessions, its stored events are sessionised again, and the old
     sessions of the region are replaced by the new ones. Sessions outside
     the region are separated from it by more than a gap and cannot change.
-    The table is partitioned by the day a session starts, so a batch rewrites
-    only the days it touches.
+    The table is partitioned by the day a session starts and a version. A batch
+    writes a new version of the days it touches and deletes nothing, so a run that
+    stops half-way leaves the earlier version whole.
     """
     src = read_stream(spark, root, "job_runs")
     gap = F.make_dt_interval(mins=F.lit(A.SESSION_GAP_MINUTES))
@@ -119,7 +129,8 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
         )
         exists = path_exists(spark, out)
         if exists:
-            old = stored_rows(spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out), ["day"])
+            old = current_sessions(spark, out).select(*SESSION_COLUMNS, "day")
+            version = 1 + (spark.read.schema(SESSION_SCHEMA).parquet(out).agg(F.max("version")).first()[0] or 0)
             hit = old.join(span, "app_name").filter(
                 (F.col("session_start") <= F.col("hi") + gap) & (F.col("session_end") >= F.col("lo"))
             ).select("app_name", "session_start", "session_end", "day")
@@ -131,7 +142,7 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
                 F.greatest("hi", F.coalesce(F.col("e0") - gap, F.col("hi"))).alias("r_hi"),
             )
         else:
-            region = span.select("app_name", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"))
+            region, version = span.select("app_name", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi")), 0
         region = cut_lineage(region)
         days = region.select(F.explode(F.sequence(F.to_date("r_lo"), F.to_date("r_hi"))).alias("day")).distinct()
         ev = stored_events(spark, events_table, days).join(region, "app_name").filter(
@@ -147,13 +158,14 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
             )
             fresh = keep.unionByName(fresh)
         # A session that now starts on another day may leave its old day without any.
-        replace_partitions(cut_lineage(fresh), out, ["day"], touched_days)
+        numbered = lambda df: df if df is None else df.withColumn("version", F.lit(version).cast("bigint"))
+        replace_partitions(numbered(cut_lineage(fresh)), out, ["day", "version"], numbered(touched_days))
 
     return _run(src, sink, checkpoint, "append", once)
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return stored_rows(spark.read.schema(SESSION_SCHEMA + ", day date").parquet(out), ["day"]).select(*SESSION_COLUMNS)
+    return current_sessions(spark, out).select(*SESSION_COLUMNS)
 
 
 def read_late_events(spark: SparkSession, path: str) -> DataFrame:

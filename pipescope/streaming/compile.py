@@ -1,12 +1,12 @@
 """Compile project snapshots as their files arrive in a stream.
 
-Each micro-batch of ``tree_files`` rows names the snapshots it touches. The
-raw rows of those snapshots (stored ones plus new ones, one row per file_id)
-replace their partitions of a files table; the snapshots are then compiled
-whole from that table and their partitions of the entity and error tables
-are replaced. A snapshot whose files arrive over several batches is
-therefore recompiled each time and always ends up complete, and a replayed
-batch rewrites the same partitions with the same rows.
+Each micro-batch of ``tree_files`` rows names the snapshots it touches. Its rows
+are appended to a files table, which nothing ever rewrites (a file that arrives
+again is told by its file_id); the snapshots are then compiled whole from that
+table and their partitions of the entity and error tables are replaced. A
+snapshot whose files arrive over several batches is therefore recompiled each
+time and always ends up complete. A run that stops while it replaces a partition
+loses nothing: the batch is repeated, and all it needs is in the files table.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pipescope.plans.compile import Project
 from pipescope.plans.configure import Templates
 from pipescope.plans.release import error_union
 from pipescope.session import cut_lineage
-from pipescope.sources.sinks import path_exists, replace_partitions, stored_rows
+from pipescope.sources.sinks import replace_partitions, stored_rows
 from pipescope.sources.snapshots import SNAPSHOT_KEY, tree_snapshot
 from pipescope.streaming.ingest import _run, read_stream
 
@@ -30,15 +30,11 @@ ERROR_SCHEMA = (
 
 
 def compile_batch(spark: SparkSession, root: str, batch: DataFrame, out: str) -> None:
-    touched = batch.select(*SNAPSHOT_KEY).distinct()
-    files_table = f"{out}/files"
-    rows = batch.select("file_id", "path", "content", "size_bytes", *SNAPSHOT_KEY)
-    if path_exists(spark, files_table):
-        stored = spark.read.schema(RAW_SCHEMA).parquet(files_table).join(touched, SNAPSHOT_KEY, "left_semi")
-        rows = stored.unionByName(rows)
-    rows = cut_lineage(rows.dropDuplicates(["file_id"]))
-    replace_partitions(rows, files_table, SNAPSHOT_KEY)
-    snapshot = tree_snapshot(rows)
+    touched = cut_lineage(batch.select(*SNAPSHOT_KEY).distinct())
+    rows = batch.select("file_id", "path", "content", "size_bytes", *SNAPSHOT_KEY).hint("rebalance", *SNAPSHOT_KEY)
+    rows.write.mode("append").partitionBy(*SNAPSHOT_KEY).parquet(f"{out}/files")
+    stored = spark.read.schema(RAW_SCHEMA).parquet(f"{out}/files").join(touched, SNAPSHOT_KEY, "left_semi")
+    snapshot = tree_snapshot(cut_lineage(stored.dropDuplicates(["file_id"])))
     p = Project(spark, root, snapshot=snapshot)
     t = Templates(spark, root, project=p)
     errors = error_union(p, t).join(touched, SNAPSHOT_KEY, "left_semi")

@@ -41,16 +41,24 @@ def test_requests_resolve_names_and_refs(spark, data_dir):
         assert got == [(0, paths[0]), (2, paths[2])]
 
 
-def test_scan_tree_reads_visible_files_with_relative_paths(spark):
+def test_folders_are_read_as_they_are(spark):
     root = tempfile.mkdtemp(prefix="pipescope-tree-")
-    for rel, text in {"a/b.xml": "<x/>\n", "c.conf": "k = v\n", ".git/HEAD": "ref\n", "a/.old.xml": "<y/>"}.items():
-        os.makedirs(os.path.dirname(os.path.join(root, rel)) or root, exist_ok=True)
-        with open(os.path.join(root, rel), "w") as f:
+    files = {
+        "1/c1/a/b.xml": "\ufeff<x/>\r\n", "1/c1/_draft.xml": "", "1/c1/a/_SUCCESS": "", "1/c1/only/.hidden": "h", ".git/HEAD": "ref\n",
+        "2/c9/deep/er/still/f.txt": "é", "2/c9/.x/y.txt": "y", "top.txt": "t",
+    }
+    for rel, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w", encoding="utf-8", newline="") as f:
             f.write(text)
-    got = {r.path: r.content for r in FS.scan_tree(spark, root).collect()}
-    assert got == {"a/b.xml": "<x/>\n", "c.conf": "k = v\n"}
-    inv = {r.name: r.size_bytes for r in FS.file_inventory(spark, os.path.join(root, "a")).collect()}
-    assert inv == {"b.xml": 5}
+    seen = {p: t for p, t in files.items() if "/." not in "/" + p}
+    assert {r.path: r.content for r in FS.scan_tree(spark, root).collect()} == seen
+    entries = {r.path: (r.name, r.is_dir, r.size_bytes) for r in FS.file_inventory(spark, root).collect()}
+    assert {p for p, e in entries.items() if e[1]} == {"1", "1/c1", "1/c1/a", "1/c1/only", "2", "2/c9", "2/c9/deep", "2/c9/deep/er", "2/c9/deep/er/still"}
+    assert entries["1/c1/a/b.xml"] == ("b.xml", False, 9) and entries["1/c1/only"] == ("only", True, 0)
+    trees = {(r.project_id, r.commit_id, r.path): (r.is_dir, r.size_bytes, r.content) for r in FS.scan_project_folders(spark, root).collect()}
+    assert trees[1, "c1", "a/b.xml"] == (False, 9, "\ufeff<x/>\r\n") and trees[1, "c1", "only"] == (True, 0, None)
+    assert len(trees) == 9
 
 
 def test_tree_edges_keeps_one_parent(spark):

@@ -8,12 +8,14 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pipescope.operators import deploy as D
 from pipescope.plans import configure as T
 from pipescope.plans.compile import Project
 from pipescope.plans import history as H
 from pipescope.plans import release as R
+from pipescope.sources.folders import publish_folder
 from pipescope.sources.snapshots import SNAPSHOT_KEY
 
 from table_rows import rows_of
@@ -59,17 +61,42 @@ def test_error_union_discriminators(spark, root):
     assert kinds[("LinkError", "error")] > 0
 
 
+def files_below(folder: str) -> dict[str, str]:
+    out = {}
+    for at, _, names in os.walk(folder):
+        for name in names:
+            with open(os.path.join(at, name), encoding="utf-8", newline="") as f:
+                out[os.path.relpath(os.path.join(at, name), folder)] = f.read()
+    return out
+
+
 def test_publish_replaces_only_its_destination(spark, root):
-    target = os.path.join(tempfile.mkdtemp(prefix="pipescope-publish-"), "published")
-    keys = T.list_profiles(spark, root).select(*SNAPSHOT_KEY, "name").orderBy(*SNAPSHOT_KEY, "name").limit(2).collect()
-    first = T.publish_rendered_tree(spark, root, target, keys[0].project_id, keys[0].commit_id, keys[0].name).collect()
-    second = T.publish_rendered_tree(spark, root, target, keys[1].project_id, keys[1].commit_id, keys[1].name).collect()
-    again = T.publish_rendered_tree(spark, root, target, keys[0].project_id, keys[0].commit_id, keys[0].name).collect()
-    everything = spark.read.parquet(target).collect()
-    assert len(everything) == len(again) + len(second)
-    assert sorted(r.path for r in first) == sorted(r.path for r in again)
-    dests = {r.dest_path for r in everything}
-    assert len(dests) == (1 if first[0].dest_path == second[0].dest_path else 2)
+    base = tempfile.mkdtemp(prefix="pipescope-publish-")
+    keys = T.list_profiles(spark, root).select(*SNAPSHOT_KEY, F.col("name").alias("profile")).orderBy(*SNAPSHOT_KEY, "profile").limit(2)
+    one, two = keys.collect()
+    first = T.publish_rendered_tree(spark, root, *one, base=base).collect()
+    second = T.publish_rendered_tree(spark, root, *two, base=base).collect()
+    target, other = first[0].dest_path, second[0].dest_path
+    with open(os.path.join(target, "left-over.txt"), "w") as f:
+        f.write("from an earlier version")
+    T.publish_rendered_tree(spark, root, *one, base=base)
+    want = T.render_templates(spark, root, base=base).unionByName(T.expand_plugins(spark, root, base=base).drop("plugin_path"))
+    for key, folder in ((one, target), (two, other)):
+        mine = want.where((F.col("project_id") == key.project_id) & (F.col("commit_id") == key.commit_id) & (F.col("profile") == key.profile))
+        assert files_below(folder) == {r.path: r.content or "" for r in mine.collect()}
+
+
+def test_failed_publication_leaves_the_old_tree(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="pipescope-publish-"), "tree")
+    rows = lambda *files: spark.createDataFrame(files, "path string, content string").repartition(3)
+    publish_folder(rows(("a/b.txt", "one\r\n"), ("_SUCCESS", ""), ("c.txt", None)), target)
+    before = files_below(target)
+    assert before == {"a/b.txt": "one\r\n", "_SUCCESS": "", "c.txt": ""}
+    with pytest.raises(Exception, match="not a path below the destination"):
+        publish_folder(rows(("a/b.txt", "two"), ("x.txt", "new"), ("../y.txt", "outside")), target)
+    assert files_below(target) == before and not [n for n in os.listdir(os.path.dirname(target)) if ".new-" in n]
+    publish_folder(rows(("x.txt", "new")).where("path = 'none'"), target)
+    assert files_below(target) == {}
 
 
 def test_stream_compile_equals_batch_errors_of_snapshots(spark, root):
