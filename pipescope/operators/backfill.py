@@ -3,11 +3,11 @@
 An action that reads a bad instance must run again, which makes the instances it
 writes bad for their readers, and so on, through all projects. Followed one instance at
 a time, a coordinator that reads its own last output would take one step for each of its
-actions up to the end of the plan. So the work is cut along circles of coordinators:
+actions up to the end of the plan. So the work is cut along circles of projects:
 
-* coordinators that depend on each other in a circle (mostly a single one, or a few of
-  one project) are followed together in one task, as a shortest-path search whose moves
-  are intervals of actions: all actions that read an instance stand next to each other;
+* the coordinators of a project, or of a few that depend on each other in a circle, are
+  followed together in one task, as a shortest-path search whose moves are intervals of
+  actions: all actions that read an instance stand next to each other;
 * bad instances pass between these groups with Spark joins, once per group on the way
   from the first bad data, however long its time range is.
 
@@ -101,9 +101,9 @@ def follow(events: pd.DataFrame, bad: pd.DataFrame) -> dict[tuple[int, str], Rer
 def actions_to_rerun(events: DataFrame, first_bad: DataFrame) -> DataFrame:
     """Every action that bad instances reach, with the least number of reruns on the way.
 
-    ``events`` has the columns of COORDINATOR and EVENT and ``circle``, the same for all
-    coordinators that can reach each other; ``first_bad`` those of BAD. Each round hands
-    bad instances on by one group; the result is final when a round changes nothing,
+    ``events`` has the columns of COORDINATOR and EVENT and ``circle``, which should be the
+    same for coordinators that can reach each other; ``first_bad`` those of BAD. Each round
+    hands bad instances on by one group; the result is final when a round changes nothing,
     after as many rounds as groups lie behind each other."""
     events = cut_lineage(events)
     readers = cut_lineage(events.where("kind = 'in'").select("location", "circle").distinct())

@@ -76,7 +76,9 @@ class Schedule:
     def needed(self) -> DataFrame:
         p = self.project
         return self._memo(
-            "needed", lambda: S.needed_instances(self.planned, S.instance_windows(p.inputs, p.linked_events))
+            "needed", lambda: S.planned_needs(
+                S.action_range(p.coordinators, self.until), S.instance_windows(p.inputs, p.linked_events)
+            )
         )
 
 
