@@ -147,6 +147,27 @@ def lineage_depth(edges: DataFrame) -> DataFrame:
     return nodes.join(depth, [*SNAPSHOT_KEY, "node"], "left").select(*SNAPSHOT_KEY, "node", F.col("depth").cast("int"))
 
 
+def lineage_paths(edges: DataFrame) -> DataFrame:
+    """Each node that ``root`` reaches, with a shortest path from there.
+
+    A node hangs under its smallest parent that is one step nearer to the root, which
+    makes one tree. Paths are put together by doubling: each round a node takes over the
+    path of the node where its own one begins, so the rounds are few even for deep trees."""
+    edges = cut_lineage(edges)
+    depths = lineage_depth(edges).filter(F.col("depth").isNotNull())
+    roots = edges.select(*SNAPSHOT_KEY).distinct().select(*SNAPSHOT_KEY, F.lit(ROOT).alias("parent"), F.lit(0).alias("above"))
+    above = depths.select(*SNAPSHOT_KEY, F.col("node").alias("parent"), F.col("depth").alias("above")).unionByName(roots)
+    links = edges.select(*SNAPSHOT_KEY, "parent", F.col("child").alias("node")).join(above, [*SNAPSHOT_KEY, "parent"])
+    up = links.join(depths, [*SNAPSHOT_KEY, "node"]).filter(F.col("depth") == F.col("above") + 1)
+    rows = cut_lineage(up.groupBy(*SNAPSHOT_KEY, "node", "depth").agg(F.min("parent").alias("up")).withColumn("path", F.array("node")))
+    while not rows.filter(F.col("up") != ROOT).isEmpty():
+        head = rows.select(*SNAPSHOT_KEY, F.col("node").alias("up"), F.col("up").alias("next"), F.col("path").alias("head"))
+        joined = rows.join(head, [*SNAPSHOT_KEY, "up"], "left")
+        whole = F.when(F.col("head").isNull(), F.col("path")).otherwise(F.concat("head", "path"))
+        rows = cut_lineage(joined.select(*SNAPSHOT_KEY, "node", "depth", F.coalesce("next", "up").alias("up"), whole.alias("path")))
+    return rows.select(*SNAPSHOT_KEY, "node", "depth", F.concat(F.array(F.lit(ROOT)), "path").alias("path"))
+
+
 def _without_fringe(e: DataFrame) -> DataFrame:
     """Edges between nodes that have both an edge in and an edge out, until all have."""
     size = e.count()

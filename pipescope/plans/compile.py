@@ -228,6 +228,11 @@ def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
     return G.lineage_depth(Project(spark, root).edges)
 
 
+def lineage_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The path that leads to each lineage node from the root of external inputs."""
+    return G.lineage_paths(Project(spark, root).edges)
+
+
 def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
     return G.cycle_nodes(Project(spark, root).edges)
 

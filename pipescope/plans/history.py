@@ -22,6 +22,7 @@ from pipescope.sources.tables import Tables
 from pipescope.streaming import activity as SA
 from pipescope.streaming import arrivals as SR
 from pipescope.streaming import compile as SC
+from pipescope.streaming import deadlines as SD
 from pipescope.streaming import ingest as SI
 from pipescope.streaming import streaks as SF
 
@@ -112,6 +113,13 @@ def failure_streaks(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return SF.read_streaks(spark, table, n)
 
 
+def stream_deadline_alerts(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """Actions that had not succeeded ``minutes`` after their nominal time."""
+    table, ckpt = scratch_path(spark, "deadlines"), scratch_path(spark, "deadlines-ckpt")
+    SD.deadline_alerts(spark, root, table, ckpt, minutes)
+    return SD.read_alerts(spark, table)
+
+
 def stream_compile(spark: SparkSession, root: str) -> DataFrame:
     """Compile snapshots from the tree_files stream; returns the stored errors."""
     out, ckpt = scratch_path(spark, "stream-compile"), scratch_path(spark, "stream-compile-ckpt")
@@ -486,6 +494,14 @@ FROM n LEFT JOIN ({RUN_STATE_SQL}) r USING (run_id) LEFT JOIN ({ACTION_STATE_SQL
 WHERE n.n_attempts > 1
 """
 
+MISSED_DEADLINES_SQL = f"""
+WITH c AS (SELECT max(last_modified_ts) AS clock FROM coord_actions),
+s AS (SELECT action_id, min(last_modified_ts) AS succeeded_ts FROM coord_actions WHERE upper(trim(status)) = 'SUCCEEDED' GROUP BY action_id)
+SELECT a.action_id, a.app_name, a.project_id, a.nominal_ts + INTERVAL 60 MINUTE AS deadline_ts, s.succeeded_ts, a.status
+FROM ({ACTION_STATE_SQL}) a LEFT JOIN s USING (action_id), c
+WHERE a.nominal_ts + INTERVAL 60 MINUTE <= c.clock AND (s.succeeded_ts IS NULL OR s.succeeded_ts > a.nominal_ts + INTERVAL 60 MINUTE)
+"""
+
 FAILURE_STREAKS_SQL = f"""
 WITH r AS (
   SELECT *, status <> 'SUCCEEDED' AS failed FROM ({RUN_STATE_SQL}) WHERE kind = 'W' AND status IN ('SUCCEEDED', 'FAILED', 'KILLED')

@@ -208,3 +208,14 @@ def test_coordinator_activity(spark, root):
         waiting = [a.nominal_ts for a in mine if a.status in ("WAITING", "READY")]
         assert g.next_nominal_ts == (min(waiting) if waiting else None)
         assert (g.last_action_age is None) == (not mine)
+
+
+def test_lineage_paths_form_one_shortest_tree(spark, root):
+    edges = {(r.project_id, r.commit_id, r.parent, r.child) for r in C.lineage_edges(spark, root).collect()}
+    depth = {tuple(r[:3]): r.depth for r in C.lineage_depth(spark, root).collect() if r.depth is not None}
+    paths = {(r.project_id, r.commit_id, r.node): r.path for r in C.lineage_paths(spark, root).collect()}
+    assert paths.keys() == depth.keys() and max(depth.values()) > 2
+    for (p, c, node), path in paths.items():
+        assert path[0] == "root" and path[-1] == node and len(path) == depth[p, c, node] + 1
+        assert all((p, c, a, b) in edges for a, b in zip(path, path[1:]))
+        assert len(path) == 2 or paths[p, c, path[-2]] == path[:-1]

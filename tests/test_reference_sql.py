@@ -41,6 +41,7 @@ CASES = {
     "render_errors": (T.render_errors, T.UNBALANCED_TEMPLATES_SQL),
     "list_plugins": (T.list_plugins, T.PLUGIN_INSTANCES_SQL),
     "release_regressions": (H.release_regressions, H.RELEASE_REGRESSIONS_SQL),
+    "stream_deadline_alerts": (H.stream_deadline_alerts, H.MISSED_DEADLINES_SQL),
     "run_retries": (H.run_retries, H.RUN_RETRIES_SQL),
     "config_drift": (T.config_drift, T.CONFIG_DRIFT_SQL),
     "stale_coordinators": (S.stale_coordinators, S.STALE_COORDINATORS_SQL),
