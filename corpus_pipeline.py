@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept and returns what it
 keeps of them with the same columns; the last returns sequences. ``run`` writes
 the result of every stage to the session's shared checkpoint folder and goes on
 from there, so a lost executor never costs more than one stage.
+
+Null texts are empty ones, rows without an id are never near duplicates of others, and
+an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -13,16 +16,19 @@ from pyspark.sql import functions as F
 
 from pipescope.llm import line_quality, near_duplicates, packing, repeated_passages, secret_scan
 from pipescope.llm.queries import byte_bpe
-from pipescope.session import join_checked, scratch_path
+from pipescope.session import cut_lineage, join_checked, scratch_path
 from pipescope.sources.tables import read_table
 
 LEAST_QUALITY = 0.5
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely good than bad."""
+    """Documents that are more likely good than bad. Only ids and texts pass through
+    Python; the rejected ids are then left out where whole documents are written."""
     model = line_quality.fit_documents(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(line_quality.score_of(F.col("text"), model) >= LEAST_QUALITY)
+    scored = docs.select("doc_id", line_quality.score_of(F.col("text"), model).alias("score"))
+    poor = cut_lineage(scored.where(F.col("score") < LEAST_QUALITY).select("doc_id").distinct())
+    return join_checked(docs, poor, "doc_id", "left_anti").select(docs.columns)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
