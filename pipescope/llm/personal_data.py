@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pipescope.llm import tagger
 from pipescope.llm.batches import map_batches
-from pipescope.llm.samples import sample_rows
+from pipescope.llm.samples import sample_texts
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # place of the kind in KINDS, start, end
@@ -126,7 +126,7 @@ def fit_tagger(df: DataFrame, text_col: str = "text", id_col: str = "doc_id", do
     """A tagger fitted on at most ``documents`` of the texts that hold a digit or an
     at sign; None if there are none."""
     telling = df.select(id_col, text_col).where(F.col(text_col).rlike("[0-9@]"))
-    texts = [r[0] for r in sample_rows(telling, id_col, documents).select(text_col).collect()]
+    texts = [r[0] for r in sample_texts(telling, id_col, documents).select(text_col).collect()]
     x, tags = training_windows(texts, SAMPLE_WINDOWS)
     return tagger.fit(x, tags, SYMBOLS, len(KINDS) + 1) if x.shape[1] else None
 

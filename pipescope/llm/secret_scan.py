@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipescope.llm.expressions import let, matches
-from pipescope.llm.samples import sample_rows
+from pipescope.llm.samples import sample_texts
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -67,7 +67,7 @@ def labelled_tokens(df: DataFrame, text_col: str = "text", id_col: str = "doc_id
         F.transform(F.filter(secret, lambda t: F.length(t) >= 12), lambda t: F.struct(t.alias("token"), F.lit(True).alias("random"))),
         F.transform(words, lambda t: F.struct(t.alias("token"), F.lit(False).alias("random"))),
     )
-    return sample_rows(telling, id_col, documents).select(F.inline(both))
+    return sample_texts(telling, id_col, documents).select(F.inline(both))
 
 
 def with_capitals(counts: list[int]) -> list[float]:
