@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from pipescope.functions import xml
 from pipescope.functions.xml import parse_document
 from pipescope.operators.observe import storage_ls
 from pipescope.session import global_rank
@@ -45,3 +47,13 @@ def test_folder_prefix_is_normalised(spark):
     rows = [("/data/a/x", "x", False, None, 1, 1), ("/data/b", "b", True, None, 0, 0)]
     inv = spark.createDataFrame(rows, "path string, name string, is_dir boolean, modified_ts timestamp, size_bytes long, space_bytes long")
     assert storage_ls(inv, "//data/").collect() == storage_ls(inv, "/data").collect() != []
+
+
+def test_large_batches_are_parsed_in_small_parts(monkeypatch):
+    texts = [f"<a><b n='{i}'/></a>" if i % 7 else None for i in range(500)]
+    monkeypatch.setattr(xml, "HELD_CHARS", 400)
+    parts = list(xml.parse_batches(iter([pa.array(texts[:450]), pa.array(texts[450:]), pa.array([], pa.string())])))
+    assert max(len(p) for p in parts) <= 30
+    found = [d for p in parts for d in p.to_pylist()]
+    assert [d["well_formed"] for d in found] == [t is not None for t in texts]
+    assert [d["elements"][1]["attrs"][0]["v"] for d in found if d["elements"]] == [str(i) for i in range(500) if i % 7]
