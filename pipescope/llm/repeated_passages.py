@@ -7,10 +7,10 @@ Equal strings must meet in one suffix array, so the corpus is sharded by content
 Every string of ``WIDTH`` bytes has a key, the smallest hash among the short
 pieces in it, and neighbouring strings mostly share theirs: a document falls into
 stretches of strings with one key. Keys that occur in one
-place only cannot hold a repetition and drop out. Of stretches that are equal byte for byte only the first is sorted,
-with the number of the others known, so a passage copied a million times is
-sorted once. The rest is joined into arrays of bounded size, each sorted by
-induced sorting; strings whose common prefix reaches ``WIDTH`` are equal, and all
+place only cannot hold a repetition and drop out. Of stretches that are equal byte
+for byte all but the first are repetitions throughout, so a passage copied a million
+times is sorted once at most, and not at all if no other stretch has its key. The rest
+is joined into arrays of bounded size, each sorted by induced sorting; strings whose common prefix reaches ``WIDTH`` are equal, and all
 but the earliest are repetitions. A common line with other text around it each time
 gives its key more stretches than one array may hold. The strings of such crowded
 keys are told apart by a hash of all their bytes, which needs no array.
@@ -36,17 +36,24 @@ from pipescope.llm.words import BYTE_VALUES, mix, powers
 from pipescope.session import cut_lineage
 
 WIDTH = 100
-PIECE = 16
+# Shorter pieces are shared by chance in large corpora, longer ones cut texts into more stretches.
+PIECE = 32
 # Bytes after which an array is closed, and the most that one key may add to it.
 SHARD_BYTES = 2_000_000
 
 
-def keys_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the piece at each place, and the key of the ``WIDTH`` bytes from each place on."""
-    n = len(data) - PIECE + 1
+def pieces_of(data: np.ndarray) -> np.ndarray:
+    """The hash of the piece at each place."""
+    half, factor = PIECE // 2, np.uint64(0x9E3779B97F4A7C15)
     eight = np.lib.stride_tricks.sliding_window_view(data, 8)
     eight = np.ascontiguousarray(eight).view(np.uint64).ravel()
-    least = pieces = mix(eight[:n] * np.uint64(0x9E3779B97F4A7C15) ^ eight[8 : 8 + n])
+    halves = mix(eight[:-8] * factor ^ eight[8:])
+    return mix(halves[:-half] * factor ^ halves[half:])
+
+
+def keys_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the piece at each place, and the key of the ``WIDTH`` bytes from each place on."""
+    least = pieces = pieces_of(data)
     span, wanted = 1, WIDTH - PIECE + 1
     while span * 2 <= wanted:
         least = np.minimum(least[:-span], least[span:])
@@ -96,6 +103,27 @@ def stretches(df: DataFrame) -> DataFrame:
     return map_arrays(df.where("doc_id is not null").select("doc_id", "text"), find, schema)
 
 
+def may_share(keys: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Whether each stretch may have a string in common with another, or twice.
+
+    Such a string holds the piece of their key, and with it half of the other bytes or
+    more on one of its sides: there, the two stretches agree."""
+    data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
+    first = np.cumsum(sizes) - sizes
+    at = np.flatnonzero(pieces_of(data).view(np.int64) == np.repeat(keys, sizes)[: 1 - PIECE])
+    text = np.searchsorted(first, at, "right") - 1
+    inside = at + PIECE <= first[text] + sizes[text]
+    at, text = at[inside], text[inside]
+    # Stretches with a piece twice may repeat themselves, and meet others at either place.
+    keep = np.isin(keys, keys[np.bincount(text, minlength=len(texts)) != 1])
+    side = (WIDTH - PIECE) // 2
+    for begin, end in ((at - side, at + PIECE), (at, at + PIECE + side)):
+        whole = (begin >= first[text]) & (end <= first[text] + sizes[text])
+        _, same, times = np.unique(hashes(data, begin[whole], end[whole]), return_inverse=True, return_counts=True)
+        keep[text[whole][times[same] > 1]] = True
+    return keep
+
+
 def earlier_strings(doc: np.ndarray, start: np.ndarray, n: np.ndarray, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
     """Stretches of bytes that strings with an earlier equal cover: place of the text, first byte, end."""
     s = np.frombuffer(b"".join(texts), np.uint8)
@@ -124,17 +152,27 @@ def earlier_strings(doc: np.ndarray, start: np.ndarray, n: np.ndarray, texts: li
 
 
 def shared_stretches(df: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
-    """The stretches that may hold a repetition, and whether their key is ``crowded``:
-    its stretches have more than ``most`` bytes."""
+    """The stretches that may hold a repetition. ``copy``: it equals an earlier one. If not,
+    it is the first of its content, and others have its key, or it holds that twice.
+    ``crowded``: the stretches of its key have more than ``most`` bytes."""
     found = stretches(df).repartition("key")
     of_key = Window.partitionBy("key")
-    counted = found.withColumn("times", F.count("*").over(of_key)).withColumn("crowded", F.sum(F.col("n") + WIDTH - 1).over(of_key) > most)
-    return cut_lineage(counted.where("times > 1 or twice").drop("times", "twice"))
+    counted = found.withColumns({
+        "times": F.count("*").over(of_key),
+        "crowded": F.sum(F.col("n") + WIDTH - 1).over(of_key) > most,
+        "mixed": F.max("twice").over(of_key) | (F.min("content").over(of_key) < F.max("content").over(of_key)),
+    }).where("times > 1 or twice")
+    # All of this stays where the keys were dealt to.
+    equal = Window.partitionBy("key", "content", "n").orderBy("doc_id", "start")
+    ranked = counted.withColumn("copy", F.row_number().over(equal) > 1)
+    return cut_lineage(ranked.where("copy or mixed").select("doc_id", "key", "start", "n", "crowded", "copy"))
 
 
-def parts_of_texts(distinct: DataFrame) -> DataFrame:
-    """doc_id and the ``parts`` of its text that are the first of their content."""
-    return distinct.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("key", "first.start", "n")).alias("parts"))
+def with_parts(df: DataFrame, wanted: DataFrame) -> DataFrame:
+    """doc_id, text and the ``parts`` of it that ``wanted`` names, null if there are none.
+    No text is left out here: so all joins with texts share one shuffle of them."""
+    parts = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n")).alias("parts"))
+    return df.select("doc_id", "text").join(parts, "doc_id", "left").select("doc_id", "text", "parts")
 
 
 def repeated_strings(df: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -142,6 +180,7 @@ def repeated_strings(df: DataFrame, wanted: DataFrame) -> DataFrame:
     of the ``wanted`` parts. Strings are compared by their hashes, in any number."""
 
     def find(batch: pa.RecordBatch) -> list:
+        batch = batch.filter(batch.column(2).is_valid())
         data, starts = utf8(batch.column(1))
         parts = batch.column(2).flatten()
         key, start, n = (parts.field(k).to_numpy() for k in range(3))
@@ -151,8 +190,7 @@ def repeated_strings(df: DataFrame, wanted: DataFrame) -> DataFrame:
         return [batch.column(0).take(pa.array(text)), key, hashes(data, at, at + WIDTH), start]
 
     id_type = df.schema["doc_id"].dataType.simpleString()
-    rows = df.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "parts")
-    strings = map_arrays(rows, find, f"doc_id {id_type}, key bigint, content bigint, start int")
+    strings = map_arrays(with_parts(df, wanted), find, f"doc_id {id_type}, key bigint, content bigint, start int")
     firsts = strings.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
     again = strings.join(firsts, ["key", "content"]).where(F.struct("doc_id", "start") > F.col("first"))
     # Neighbouring strings become one part: their places grow as fast as their ranks.
@@ -164,25 +202,21 @@ def repeated_strings(df: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_parts(df: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
     """doc_id, first and end of stretches of bytes to remove. They may overlap."""
     shared = shared_stretches(df, most)
-    one = F.min(F.struct("doc_id", "start")).alias("first")
-    distinct = shared.groupBy("key", "content", "n", "crowded").agg(one)
     # Whatever equals an earlier stretch is a repetition throughout.
-    copies = shared.join(distinct.drop("crowded"), ["key", "content", "n"]).where(F.struct("doc_id", "start") > F.col("first"))
-    copied = copies.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("n") + WIDTH - 1).alias("end"))
-    if not shared.where("crowded").isEmpty():
-        copied = copied.union(repeated_strings(df, parts_of_texts(distinct.where("crowded"))))
+    copied = shared.where("copy").select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("n") + WIDTH - 1).alias("end"))
+    crowded = shared.where("crowded and not copy")
+    if not crowded.isEmpty():
+        copied = copied.union(repeated_strings(df, crowded))
 
-    wanted = parts_of_texts(distinct.where("not crowded"))
     id_type = df.schema["doc_id"].dataType.simpleString()
 
     def cut(batch: pa.RecordBatch) -> Iterator[list]:
         for doc_id, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            raw = (text or "").encode("utf-8", "replace")
-            for p in parts:
+            raw = (text or "").encode("utf-8", "replace") if parts else b""
+            for p in parts or []:
                 yield [doc_id, p["key"], p["start"], p["n"], raw[p["start"] : p["start"] + p["n"] + WIDTH - 1]]
 
-    rows = df.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "parts")
-    texts = map_batches(rows, cut, f"doc_id {id_type}, key bigint, start int, n int, bytes binary")
+    texts = map_batches(with_parts(df, shared.where("not crowded and not copy")), cut, f"doc_id {id_type}, key bigint, start int, n int, bytes binary")
     schema = f"doc_id {id_type}, first int, end int"
     out = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -190,7 +224,11 @@ def repeated_parts(df: DataFrame, most: int = SHARD_BYTES) -> DataFrame:
         held, size, last = [], 0, None
 
         def flush() -> pa.RecordBatch:
-            doc, _, start, n, texts = zip(*held, strict=True)
+            keep = may_share(np.array([row[1] for row in held]), [row[4] for row in held])
+            rows = [row for row, kept in zip(held, keep, strict=True) if kept]
+            if not rows:
+                return pa.RecordBatch.from_pylist([], schema=out)
+            doc, _, start, n, texts = zip(*rows, strict=True)
             parts = list(earlier_strings(np.array(doc), np.array(start), np.array(n), texts))
             columns = [[doc[t] for t, _, _ in parts], [a for _, a, _ in parts], [b for _, _, b in parts]]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, out, strict=True)], schema=out)

@@ -57,6 +57,26 @@ def test_common_lines_do_not_fill_one_array(spark, docs, corpus, words):
     check_repeated(remove_repeated(docs, 0), corpus)
 
 
+def test_whole_copies_need_no_array(spark, words):
+    """Texts that only equal each other: all but the first go, and none is sorted."""
+    rng = random.Random(3)
+    text = " ".join(rng.choice(words) + str(k) for k in range(60))
+    df = spark.createDataFrame([(i, text) for i in range(30)], "doc_id long, text string")
+    assert shared_stretches(df).where("not copy").isEmpty()
+    check_repeated(remove_repeated(df), [(i, text) for i in range(30)])
+
+
+def test_texts_are_shuffled_once(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = remove_repeated(docs.select("doc_id", "text"))
+        found.collect()
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_near_copies_share_a_class(docs, corpus):
     found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
     assert found == {i: {1: 0, 2: 0, 10: 9}.get(i, i) for i, _ in corpus}
