@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from pipescope.operators.schedule import instance_status
 from pipescope.plans import compile as C
 from pipescope.plans import history as H
 from pipescope.plans import schedule as S
@@ -116,3 +117,12 @@ def test_dataset_size_totals_and_orphans(spark, root):
         below = [x for x in files if x.path.startswith(f + "/")]
         orphans.append((f, len(below), sum(x.size_bytes for x in below)))
     assert rows_of(S.orphan_storage(spark, root).collect()) == rows_of(orphans)
+
+
+def test_stored_paths_are_not_broadcast(spark):
+    """A large listing in well compressed files looks small to the planner."""
+    paths = spark.createDataFrame([("/d/1", "/d/1/_SUCCESS"), ("/d/2", "/d/2/_SUCCESS")], "instance_path string, done_path string")
+    stored = spark.createDataFrame([("/d/1/_SUCCESS", False), ("/d/2/part", False)], "path string, is_dir boolean")
+    status = instance_status(paths, stored)
+    assert "Broadcast" not in status._jdf.queryExecution().executedPlan().toString()
+    assert {(r.instance_path, r.present, r.complete) for r in status.collect()} == {("/d/1", True, True), ("/d/2", True, False)}
