@@ -15,6 +15,8 @@ from pipescope.sources.runs import clean_status
 
 LATE_SECONDS = 3600
 SESSION_GAP_MINUTES = 30
+# Events whose windows one task counts: each has five, and their distinct runs are held.
+EVENTS_A_TASK = 100_000
 
 
 def delay_seconds() -> F.Column:
@@ -31,25 +33,39 @@ def late_events(events: DataFrame) -> DataFrame:
     )
 
 
-def event_windows(events: DataFrame) -> DataFrame:
+def event_windows(events: DataFrame, *keep: str) -> DataFrame:
     """Each event with the windows it falls in: one hourly, four 1h/15m sliding."""
-    e = events.withColumn("status", clean_status(F.col("status")))
-    hour = F.date_trunc("hour", "event_ts")
-    q = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / 900) * 900)
-    tumbling = e.select("app_name", "status", "run_id", F.lit("1h").alias("width"), hour.alias("window_start"))
-    sliding = e.select(
-        "app_name", "status", "run_id", F.lit("1h/15m").alias("width"),
-        F.explode(F.array(*[q - F.make_dt_interval(mins=F.lit(15 * k)) for k in range(4)])).alias("window_start"),
-    )
-    return tumbling.unionByName(sliding)
+    quarter = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / 900) * 900)
+    window = lambda width, start: F.struct(F.lit(width).alias("width"), start.alias("window_start"))
+    sliding = [window("1h/15m", quarter - F.make_dt_interval(mins=F.lit(15 * k))) for k in range(4)]
+    windows = F.array(window("1h", F.date_trunc("hour", "event_ts")), *sliding)
+    return events.select("app_name", "status", "run_id", *keep, F.inline(windows))
+
+
+def window_days() -> F.Column:
+    """The days on which windows around an event start: its own, and the day before for
+    an event in the first 45 minutes."""
+    return F.array_distinct(F.array(F.to_date("event_ts"), F.to_date(F.col("event_ts") - F.make_dt_interval(mins=F.lit(45)))))
+
+
+def daily_run_counts(events: DataFrame) -> DataFrame:
+    """Events and distinct runs per window, with the ``day`` on which the window starts.
+
+    Windows are nearly as many as events, times five. So events are brought together by
+    day, application and status first, and unfold to their windows where they are counted."""
+    part = ["day", "app_name", "status"]
+    e = events.select("app_name", clean_status(F.col("status")).alias("status"), "run_id", "event_ts", F.explode(window_days()).alias("day"))
+    e = e.repartitionByRange(1 + events.count() // EVENTS_A_TASK, *part)
+    w = event_windows(e, "day").where(F.to_date("window_start").eqNullSafe(F.col("day")))
+    return w.groupBy(*part, "width", "window_start").agg(F.count("*").alias("n_events"), F.count_distinct("run_id").alias("n_runs"))
 
 
 def run_counts(events: DataFrame) -> DataFrame:
-    w = event_windows(events)
-    agg = w.groupBy("width", "window_start", "app_name", "status").agg(
-        F.count("*").alias("n_events"), F.count_distinct("run_id").alias("n_runs")
-    )
-    return agg.select(
+    return with_window_end(daily_run_counts(events))
+
+
+def with_window_end(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "width", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "app_name", "status", "n_events", "n_runs",
     )

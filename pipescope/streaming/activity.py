@@ -21,38 +21,29 @@ from pipescope.session import cut_lineage
 from pipescope.sources.sinks import path_exists, read_upserted, replace_partitions, stored_rows, upsert
 from pipescope.streaming.ingest import _run, read_stream
 
-EVENT_SCHEMA = (
-    "job_event_id bigint, run_id string, kind string, app_name string, project_id bigint, profile string, "
-    "user_name string, status string, start_ts timestamp, end_ts timestamp, event_ts timestamp, "
-    "ingest_ts timestamp, day date"
-)
+EVENT_SCHEMA = "job_event_id bigint, run_id string, app_name string, status string, event_ts timestamp, ingest_ts timestamp, day date"
+
 
+def append_new_events(batch: DataFrame, events_table: str) -> None:
+    """Append events of ``batch`` not stored yet, each once.
 
-def append_new_events(batch: DataFrame, events_table: str) -> DataFrame:
-    """Append events of ``batch`` not stored yet; returns exactly those."""
-    spark = batch.sparkSession
-    b = batch.dropDuplicates(["job_event_id"]).withColumn("day", F.to_date("event_ts"))
+    One shuffle, by day and event, both finds repeated events and lays out the files: a
+    busy day is dealt over several tasks, quiet ones share one."""
+    spark, key = batch.sparkSession, ["day", "job_event_id"]
+    b = batch.select("job_event_id", "run_id", "app_name", "status", "event_ts", "ingest_ts", F.to_date("event_ts").alias("day"))
     if path_exists(spark, events_table):
         old = spark.read.schema(EVENT_SCHEMA).parquet(events_table).join(
             b.select("day").distinct(), "day", "left_semi"
         )
-        b = b.join(old.select("job_event_id", "day"), ["job_event_id", "day"], "left_anti")
-    b = cut_lineage(b)
-    b.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(events_table)
-    return b
+        b = b.join(old.select(*key), key, "left_anti")
+    # Appending while reading the same table is safe: the files read are listed before any is added.
+    b.repartitionByRange(*key).dropDuplicates(key).write.mode("append").partitionBy("day").parquet(events_table)
 
 
 def stored_events(spark: SparkSession, events_table: str, days: DataFrame) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(events_table).join(days, "day", "left_semi")
 
 
-def _days_around(new: DataFrame) -> DataFrame:
-    d = new.select("day").distinct()
-    return d.unionByName(d.select(F.date_add("day", 1).alias("day"))).unionByName(
-        d.select(F.date_sub("day", 1).alias("day"))
-    ).distinct()
-
-
 LATE_SCHEMA = "app_name string, day date, n_events bigint, n_late bigint, max_delay_s bigint"
 LATE_KEY = ["app_name", "day"]
 
@@ -71,25 +62,24 @@ def late_events(spark: SparkSession, root: str, out: str, events_table: str, che
     return _run(src, sink, checkpoint, "append", once)
 
 
-COUNT_KEY = ["width", "window_start", "app_name", "status"]
-COUNT_RANK = ["n_events", "n_runs"]
 RUN_COUNT_SCHEMA = (
-    "width string, window_start timestamp, window_end timestamp, app_name string, status string, "
-    "n_events bigint, n_runs bigint"
+    "width string, window_start timestamp, app_name string, status string, n_events bigint, n_runs bigint, day date, version bigint"
 )
 
 
 def run_counts(spark: SparkSession, root: str, out: str, events_table: str, checkpoint: str, once: bool = True):
+    """Window counts kept current by counting the days anew on which a batch touches
+    windows. Each batch writes a new version of these days and deletes nothing, as with
+    sessions below, so reading needs no merge of single counts."""
     src = read_stream(spark, root, "job_runs")
-    key = COUNT_KEY
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_new_events(batch, events_table)
-        seen = batch.dropDuplicates(["job_event_id"]).withColumn("day", F.to_date("event_ts"))
-        touched = cut_lineage(A.event_windows(seen).select(*key).distinct())
-        ev = stored_events(spark, events_table, _days_around(seen))
-        res = A.run_counts(ev).join(touched, key, "left_semi")
-        upsert(res, out, key, COUNT_RANK, schema=RUN_COUNT_SCHEMA)
+        touched = cut_lineage(batch.select(F.explode(A.window_days()).alias("day")).where("day IS NOT NULL").distinct())
+        version = next_version(spark, out, RUN_COUNT_SCHEMA)
+        ev = stored_events(spark, events_table, touched.unionByName(touched.select(F.date_add("day", 1).alias("day"))).distinct())
+        fresh = A.daily_run_counts(ev).join(F.broadcast(touched), "day", "left_semi")
+        fresh.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").partitionBy("day", "version").parquet(out)
 
     return _run(src, sink, checkpoint, "append", once)
 
@@ -100,11 +90,17 @@ SESSION_SCHEMA = (
 SESSION_COLUMNS = ["app_name", "session_start", "session_end", "n_events", "n_failed"]
 
 
-def current_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """The newest version of each day's sessions."""
-    stored = spark.read.schema(SESSION_SCHEMA).parquet(out)
+def next_version(spark: SparkSession, out: str, schema: str) -> int:
+    if not path_exists(spark, out):
+        return 0
+    return 1 + (spark.read.schema(schema).parquet(out).agg(F.max("version")).first()[0] or 0)
+
+
+def newest_days(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The newest version of each day's rows."""
+    stored = spark.read.schema(schema).parquet(out)
     newest = cut_lineage(stored.groupBy("day").agg(F.max("version").alias("version")))
-    return stored_rows(stored.join(newest, ["day", "version"], "left_semi"), ["day", "version"])
+    return stored_rows(stored.join(F.broadcast(newest), ["day", "version"], "left_semi"), ["day", "version"])
 
 
 def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, checkpoint: str, once: bool = True):
@@ -127,10 +123,9 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
         span = cut_lineage(
             batch.groupBy("app_name").agg(F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi"))
         )
-        exists = path_exists(spark, out)
+        exists, version = path_exists(spark, out), next_version(spark, out, SESSION_SCHEMA)
         if exists:
-            old = current_sessions(spark, out).select(*SESSION_COLUMNS, "day")
-            version = 1 + (spark.read.schema(SESSION_SCHEMA).parquet(out).agg(F.max("version")).first()[0] or 0)
+            old = newest_days(spark, out, SESSION_SCHEMA).select(*SESSION_COLUMNS, "day")
             hit = old.join(span, "app_name").filter(
                 (F.col("session_start") <= F.col("hi") + gap) & (F.col("session_end") >= F.col("lo"))
             ).select("app_name", "session_start", "session_end", "day")
@@ -142,7 +137,7 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
                 F.greatest("hi", F.coalesce(F.col("e0") - gap, F.col("hi"))).alias("r_hi"),
             )
         else:
-            region, version = span.select("app_name", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi")), 0
+            region = span.select("app_name", F.col("lo").alias("r_lo"), F.col("hi").alias("r_hi"))
         region = cut_lineage(region)
         days = region.select(F.explode(F.sequence(F.to_date("r_lo"), F.to_date("r_hi"))).alias("day")).distinct()
         ev = stored_events(spark, events_table, days).join(region, "app_name").filter(
@@ -165,7 +160,7 @@ def run_sessions(spark: SparkSession, root: str, out: str, events_table: str, ch
 
 
 def read_sessions(spark: SparkSession, out: str) -> DataFrame:
-    return current_sessions(spark, out).select(*SESSION_COLUMNS)
+    return newest_days(spark, out, SESSION_SCHEMA).select(*SESSION_COLUMNS)
 
 
 def read_late_events(spark: SparkSession, path: str) -> DataFrame:
@@ -173,4 +168,4 @@ def read_late_events(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_run_counts(spark: SparkSession, path: str) -> DataFrame:
-    return read_upserted(spark, path, RUN_COUNT_SCHEMA, COUNT_KEY, COUNT_RANK)
+    return A.with_window_end(newest_days(spark, path, RUN_COUNT_SCHEMA))

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 
+from pipescope.operators import activity as A
 from pipescope.operators import schedule as S
 from pipescope.sources.snapshots import FILE_KEY
 
 from table_rows import rows_of
 
 
+def exchanges(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Exchange " in line and "Reused" not in line for line in plan.splitlines())
+
+
 def at(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text)
 
@@ -50,3 +56,19 @@ def test_counts_of_instances_equal_a_listing_of_every_one(spark):
     got = {tuple(r[c] for c in [*FILE_KEY, "action_number", "event_name"]): r.n_available for r in S.count_available(uses, inv).collect()}
     assert got == {k: n for k, n in stored.items() if n}
     assert len(got) > 10
+
+
+def test_events_move_once_to_be_counted_per_window(spark):
+    times = ["2026-01-01T23:50", "2026-01-02T00:10", "2026-01-02T00:50", "2026-01-02T00:50", "2026-01-02T01:05"]
+    rows = [(i, f"r{i % 3}", "app", " running", at(t)) for i, t in enumerate(times)]
+    events = spark.createDataFrame(rows, "job_event_id bigint, run_id string, app_name string, status string, event_ts timestamp")
+    runs = defaultdict(list)
+    for _, run, app, _, t in rows:
+        quarter = t.replace(minute=t.minute // 15 * 15)
+        runs["1h", t.replace(minute=0), app].append(run)
+        for k in range(4):
+            runs["1h/15m", quarter - dt.timedelta(minutes=15 * k), app].append(run)
+    want = [(w, s, s + dt.timedelta(hours=1), app, "RUNNING", len(r), len(set(r))) for (w, s, app), r in runs.items()]
+    counts = A.run_counts(events)
+    assert exchanges(counts) == 1
+    assert rows_of(counts.collect()) == rows_of(want)
