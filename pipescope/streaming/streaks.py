@@ -25,6 +25,9 @@ from pipescope.sources.sinks import latest_per_key, read_upserted, upsert
 from pipescope.streaming import eventlog as EL
 from pipescope.streaming.ingest import _run, read_stream
 
+# Runs of which one task makes summaries. Several sorts hold them at once, and shuffled
+# runs are so small that too many would be put into one task.
+RUNS_A_TASK = 100_000
 APP = ["project_id", "profile", "app_name"]
 APP_DAY = [*APP, "day"]
 FINISHED_SCHEMA = (
@@ -60,6 +63,7 @@ def moved_runs(partials: DataFrame, runs: DataFrame, tag: str) -> DataFrame:
 def day_summaries(finished: DataFrame, least: int) -> DataFrame:
     """One row per application and day from all rows of the log on these days. Series
     that successes enclose are kept from ``least`` runs on, those at an edge always."""
+    finished = finished.repartition(1 + finished.count() // RUNS_A_TASK, *APP_DAY)
     version = finished.groupBy(*APP_DAY).agg(F.count_distinct("run_id", "version").alias("version"))
     runs = latest_per_key(finished, [*APP_DAY, "run_id"], ["version"]).where("failed IS NOT NULL")
     order = Window.partitionBy(*APP_DAY).orderBy("last_event_ts", "run_id").rowsBetween(Window.unboundedPreceding, 0)

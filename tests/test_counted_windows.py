@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pipescope.operators import activity as A
 from pipescope.operators import schedule as S
 from pipescope.sources.snapshots import FILE_KEY
+from pipescope.streaming import streaks as SF
 
 from table_rows import rows_of
 
@@ -72,3 +73,15 @@ def test_events_move_once_to_be_counted_per_window(spark):
     counts = A.run_counts(events)
     assert exchanges(counts) == 1
     assert rows_of(counts.collect()) == rows_of(want)
+
+
+def test_tasks_that_summarise_runs_do_not_grow(spark, monkeypatch):
+    day = dt.date(2026, 1, 1)
+    rows = [(p, "prod", "app", f"r{i}", 1, dt.datetime(2026, 1, 1, i), i != 5, day) for p in range(10) for i in range(10)]
+    finished = spark.createDataFrame(rows, SF.FINISHED_SCHEMA)
+    monkeypatch.setattr(SF, "RUNS_A_TASK", 10)
+    days = SF.day_summaries(finished, 3)
+    assert exchanges(days) <= 2  # the same one, for versions and for series
+    assert days.rdd.getNumPartitions() == 11
+    got = {r.project_id: [(s.after, s.n) for s in sorted(r.series)] for r in days.collect()}
+    assert got == {p: [(0, 5), (1, 4)] for p in range(10)}
