@@ -103,6 +103,25 @@ def test_large_groups_lose_no_link(spark):
     assert len(set(want)) > 1
 
 
+def test_large_buckets_cost_few_rows(spark, monkeypatch):
+    """Variants of one text that are too far apart to be linked, but for a few pairs: no
+    table of pairs holds all that meet, and the few links are found."""
+    rng = random.Random(8)
+    base, texts = [f"w{k}" for k in range(200)], []
+    for k in range(160):
+        words = list(base)
+        for at in rng.sample(range(5, 195), 6):
+            words[at] = f"v{k}_{at}"
+        texts.append(" ".join(words))
+    texts += [f"{t} end" for t in texts[:3]]
+    met, compared = [], near_duplicates.compared
+    monkeypatch.setattr(near_duplicates, "compared", lambda own, pairs: met.append(pairs.count()) or compared(own, pairs))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - 160 if i >= 160 else i for i in range(163)}
+    assert sum(met) < 163
+
+
 def test_texts_that_leave_the_largest_class_meet_all_others(spark, monkeypatch):
     """One bucket of 20 texts, in which the largest class changes between two steps."""
     near = [(0, 2), (0, 14), (0, 19), (1, 8), (2, 4), (2, 17), (5, 16), (6, 19), (7, 16), (9, 17), (11, 12), (12, 19)]
