@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pipescope.operators import deploy as D
 from pipescope.plans.compile import Project
 from pipescope.session import scratch_path
-from pipescope.sources.sinks import replace_partitions
+from pipescope.sources.sinks import read_groups, replace_groups
 
 EXPORT_SCHEMA = (
     "coordinator_name string, actions_text string, state string, errors array<string>, "
@@ -55,7 +55,11 @@ def deploy_history(spark: SparkSession, root: str) -> DataFrame:
 
 def write_deploy_state(export: DataFrame, target: str) -> None:
     """Replace the state rows of every (project, profile) in ``export``; others stay."""
-    replace_partitions(export, target, ["project_id", "profile"])
+    replace_groups(export, target)
+
+
+def read_deploy_state(spark: SparkSession, target: str) -> DataFrame:
+    return read_groups(spark, target, EXPORT_SCHEMA, ["project_id", "profile"])
 
 
 def export_deploy_state(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -63,7 +67,7 @@ def export_deploy_state(spark: SparkSession, root: str, target: str | None = Non
     export = D.export_deploy_state(reconciled(spark, root))
     target = target or scratch_path(spark, "deploy-state")
     write_deploy_state(export, target)
-    return spark.read.schema(EXPORT_SCHEMA).parquet(target).select(
+    return read_deploy_state(spark, target).select(
         "project_id", "profile", "coordinator_name", "actions_text", "state", "errors"
     )
 

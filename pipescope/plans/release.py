@@ -20,6 +20,7 @@ from pipescope.operators import render as RD
 from pipescope.operators import validate as V
 from pipescope.plans.compile import Project
 from pipescope.plans.configure import BASE, NOW, USER, Templates
+from pipescope.plans.deploy import write_deploy_state
 from pipescope.session import cut_lineage, scratch_path
 from pipescope.sources.sinks import replace_partitions, stored_rows
 from pipescope.sources.snapshots import SNAPSHOT_KEY
@@ -226,7 +227,7 @@ def deploy_run(spark: SparkSession, root: str, target: str | None = None) -> Dat
     judged = cut_lineage(judged)
     deployed = judged.filter("passes").drop("passes", "reason")
     target = target or scratch_path(spark, "deploy-run")
-    replace_partitions(D.export_deploy_state(deployed), target, ["project_id", "profile"])
+    write_deploy_state(D.export_deploy_state(deployed), target)
     folded = D.fold_command_status(judged)
     changing = F.arrays_overlap("actions", F.array(*[F.lit(a) for a in D.CHANGING_ACTIONS]))
     out = judged.join(folded, D.STATE_KEY)

@@ -12,10 +12,11 @@ A caller that has a copy of the table may ask ``upsert`` to compact it.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipescope.session import cut_lineage
@@ -77,6 +78,25 @@ def read_upserted(spark: SparkSession, table: str, schema: str, key: list[str],
     return latest_per_key(spark.read.schema(schema).parquet(table), key, rank)
 
 
+def replace_groups(df: DataFrame, table: str) -> None:
+    """Replace the rows of every group in ``df``; ``read_groups`` tells which columns name one.
+
+    For tables of many small groups, where a folder for each would cost more than its rows:
+    all are appended together, and the last write that holds a group wins when read."""
+    spark, last = df.sparkSession, None
+    if path_exists(spark, table):
+        last = spark.read.schema("written string").parquet(table).agg(F.max("written")).first()[0]
+    number = int(last.split("-")[0]) + 1 if last else 0
+    # Of two writes at the same time one wins as a whole.
+    df.withColumn("written", F.lit(f"{number:012d}-{uuid.uuid4().hex}")).write.mode("append").parquet(table)
+
+
+def read_groups(spark: SparkSession, table: str, schema: str, key: list[str]) -> DataFrame:
+    rows = spark.read.schema(f"{schema}, written string").parquet(table)
+    newest = F.max("written").over(Window.partitionBy(*key))
+    return rows.withColumn("newest", newest).where("written = newest").drop("written", "newest")
+
+
 def replace_partitions(df: DataFrame, table: str, partition_cols: list[str], touched: DataFrame | None = None) -> None:
     """Replace the partitions present in ``df``; others stay untouched.
 

@@ -94,3 +94,15 @@ def test_reconcile_fold_effective_export(spark, root):
         state = None if status is None else (status if job is None else f"{status}|{job}")
         export.append((*r[:3], ",".join(r[4]), state, [r[5]] if r[5] is not None else []))
     assert rows_of(D.export_deploy_state(spark, root).collect()) == rows_of(export)
+
+
+def test_a_write_replaces_whole_groups_without_a_folder_for_each(spark, tmp_path):
+    target = str(tmp_path / "state")
+    row = lambda project, name, state: (name, "start", state, [], project, "prod")
+    write = lambda *rows: D.write_deploy_state(spark.createDataFrame(list(rows), D.EXPORT_SCHEMA), target)
+    write(*[row(k, name, "RUNNING") for k in range(50) for name in ("a", "b")])
+    write(row(7, "a", "SUSPENDED"))
+    write(row(8, "c", None))
+    want = [row(k, name, "RUNNING") for k in range(50) for name in ("a", "b") if k not in (7, 8)]
+    assert rows_of(D.read_deploy_state(spark, target).collect()) == rows_of([*want, row(7, "a", "SUSPENDED"), row(8, "c", None)])
+    assert not [p for p in (tmp_path / "state").iterdir() if p.is_dir()]
