@@ -7,7 +7,9 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from pipescope.operators import schedule as SO
 from pipescope.operators.schedule import instance_status
 from pipescope.plans import compile as C
 from pipescope.plans import history as H
@@ -126,3 +128,12 @@ def test_stored_paths_are_not_broadcast(spark):
     status = instance_status(paths, stored)
     assert "Broadcast" not in status._jdf.queryExecution().executedPlan().toString()
     assert {(r.instance_path, r.present, r.complete) for r in status.collect()} == {("/d/1", True, True), ("/d/2", True, False)}
+
+
+def test_no_task_unfolds_all_planned_actions(spark):
+    rows = [(1, "c", f"/{k}", "n", "60", "2026-01-01T00:00Z", "2026-01-02T00:00Z") for k in range(40)]
+    schema = "project_id long, commit_id string, path string, name string, frequency string, start string, end string"
+    planned = SO.planned_actions(spark.createDataFrame(rows, schema).coalesce(1), "2026-02-01 00:00:00")
+    tasks = planned.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 40 * 24
+    assert max(r["count"] for r in tasks) < 40 * 24 / 2
