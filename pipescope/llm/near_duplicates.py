@@ -14,12 +14,11 @@ Texts with equal bags are one from the start. Of the others, those that agree in
 a band of the signature meet in a bucket. Each is first compared with the text of its
 bucket that meets the most others, which joins most copies of one text into one class at
 a cost in proportion to the bucket. What a bucket then still holds outside its largest
-class goes round the bucket, in growing steps: it is compared with the texts that follow it,
-until it has joined the largest class or has met every text of another class. Each text
-goes on from where it stopped, also when another class has become the largest and leaves
-it outside. In large buckets this ends after one step, and texts that are still outside meet
-the others in blocks. So no link that could join two classes is left out, and rows grow with
-buckets, not with their pairs.
+class is compared with the few texts that follow it there, which joins most of the rest.
+Whatever is outside the largest class even then meets every text of another class in its
+bucket, in large buckets by blocks. Of two texts in different classes one is always outside
+the largest, so no link that could join two classes is left out, and rows grow with buckets,
+not with their pairs.
 
 Bags are long, so texts meet as sketches first: how many shingles fall into each of a few
 slots. Two sketches tell how much their bags can share at most, and only bags that may
@@ -44,9 +43,9 @@ from pipescope.session import cut_lineage, join_checked
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
-# Texts that one outside the largest class meets in its first step, the growth of its
-# steps, and the largest bucket that it goes round completely.
-STEP, GROWTH, SMALL = 2, 8, 24
+# Texts that one outside the largest class meets at first, and the largest bucket whose
+# texts then meet one by one.
+STEP, SMALL = 2, 24
 # Slots of a sketch, and texts that meet others as one block.
 SLOTS, BLOCK = 256, 256
 
@@ -173,10 +172,9 @@ def bucket_members(texts: DataFrame) -> DataFrame:
 
 def central_pairs(met: DataFrame) -> DataFrame:
     """a, b: each text, and the one in each of its buckets that meets the most others."""
-    central = met.groupBy("doc_id").agg(F.sum("size").alias("meets"))
-    pivots = met.join(central, "doc_id").groupBy("bucket").agg(F.min(F.struct(-F.col("meets"), F.col("doc_id").alias("pivot"))).alias("best"))
-    pairs = met.select("bucket", "doc_id").join(pivots.select("bucket", "best.pivot"), "bucket")
-    return pairs.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
+    meets = met.select("bucket", "doc_id", F.sum("size").over(Window.partitionBy("doc_id")).alias("meets"))
+    pivot = F.min(F.struct(-F.col("meets"), F.col("doc_id").alias("pivot"))).over(Window.partitionBy("bucket"))["pivot"]
+    return meets.select(F.col("doc_id").alias("a"), pivot.alias("b")).where("a <> b").distinct()
 
 
 def rings(met: DataFrame) -> DataFrame:
@@ -186,37 +184,28 @@ def rings(met: DataFrame) -> DataFrame:
     return cut_lineage(met.where(F.col("size") > 2).withColumn("place", F.row_number().over(order) - 1))
 
 
-def outside_largest(ring: DataFrame, roots: DataFrame, walked: DataFrame | None) -> DataFrame:
-    """The texts outside the largest class of their bucket that have not met all of it yet:
-    how many that follow them they have met (``done``), and will have after the next step."""
+def classed(ring: DataFrame, roots: DataFrame) -> DataFrame:
+    """``ring`` with the class of each text, and whether it is ``outside`` the largest of its bucket."""
     placed = ring.join(roots, F.col("doc_id") == F.col("node"), "left")
-    placed = placed.select("bucket", "doc_id", "size", "place", F.coalesce("root", "doc_id").alias("class"))
-    sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"))
-    outside = placed.join(largest, "bucket").where("class <> largest").drop("largest")
-    if walked is None:
-        outside = outside.withColumn("done", F.lit(0).cast("long"))
-    else:
-        met = walked.groupBy("bucket", "doc_id").agg(F.max("upto").alias("done"))
-        outside = outside.join(met, ["bucket", "doc_id"], "left").withColumn("done", F.coalesce("done", F.lit(0).cast("long")))
-    upto = F.least(F.col("done") * GROWTH + STEP, F.col("size") - 1)
-    return cut_lineage(outside.where("done < size - 1").withColumn("upto", upto))
-
-
-def next_pairs(outside: DataFrame, ring: DataFrame, roots: DataFrame) -> DataFrame:
-    """a, b: each text of ``outside`` and those that it meets in its next step, unless
-    they are of one class."""
-    ahead = F.explode(F.sequence(F.col("done") + 1, F.col("upto")))
-    asked = outside.withColumn("ahead", ahead).select("bucket", "doc_id", "class", ((F.col("place") + F.col("ahead")) % F.col("size")).alias("place"))
-    pairs = asked.join(ring.select("bucket", "place", F.col("doc_id").alias("other")), ["bucket", "place"])
-    pairs = pairs.select("class", F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"), "other").distinct()
-    apart = pairs.join(roots, F.col("other") == F.col("node"), "left").where(F.coalesce("root", "other") != F.col("class"))
-    return apart.select("a", "b").distinct()
-
-
-def block_pairs(own: DataFrame, outside: DataFrame, ring: DataFrame, roots: DataFrame) -> DataFrame:
-    """a, b: each text of ``outside`` and all of other classes in its bucket that it may be
-    near to. One row holds two blocks of texts."""
+    placed = placed.select("bucket", "doc_id", "size", "place", F.coalesce("root", "doc_id").alias("class")).repartition("bucket")
+    sized = placed.withColumn("n", F.count("*").over(Window.partitionBy("bucket", "class")))
+    largest = F.max(F.struct("n", "class")).over(Window.partitionBy("bucket"))["class"]
+    return cut_lineage(sized.withColumn("outside", F.col("class") != largest).drop("n"))
+
+
+def next_pairs(placed: DataFrame, most: int) -> DataFrame:
+    """a, b: each text outside the largest class, and those of other classes among the
+    ``most`` that follow it in its bucket."""
+    ahead = F.explode(F.sequence(F.lit(1), F.least(F.lit(most), F.col("size") - 1)))
+    asked = placed.where("outside").withColumn("ahead", ahead).select("bucket", "doc_id", "class", ((F.col("place") + F.col("ahead")) % F.col("size")).alias("place"))
+    others = placed.select("bucket", "place", F.col("doc_id").alias("other"), F.col("class").alias("other_class"))
+    pairs = asked.join(others, ["bucket", "place"]).where("class <> other_class")
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
+def block_pairs(own: DataFrame, placed: DataFrame) -> DataFrame:
+    """a, b: each text outside the largest class, and all of other classes in its bucket that
+    it may be near to. One row holds two blocks of texts."""
     kept = own.select("doc_id", (F.length("shingles") / 8).cast("long").alias("n"), "sketch")
     text = F.struct("doc_id", F.xxhash64("class").alias("class"), "n", "sketch")
 
@@ -224,9 +213,9 @@ def block_pairs(own: DataFrame, outside: DataFrame, ring: DataFrame, roots: Data
         block = F.floor(F.col("place") / BLOCK)
         return texts.join(kept, "doc_id").groupBy("bucket", block.alias(f"{name}_block")).agg(F.collect_list(text).alias(name))
 
-    there = ring.join(outside.select("bucket").distinct(), "bucket", "left_semi").join(roots, F.col("doc_id") == F.col("node"), "left")
-    there = there.select("bucket", "doc_id", "place", F.coalesce("root", "doc_id").alias("class"))
-    met = blocks(outside.select("bucket", "doc_id", "place", "class"), "x").join(blocks(there, "y"), "bucket").select("x", "y")
+    outside = placed.where("outside")
+    there = placed.join(outside.select("bucket").distinct(), "bucket", "left_semi")
+    met = blocks(outside, "x").join(blocks(there, "y"), "bucket").select("x", "y")
 
     def meet(batch: pa.RecordBatch) -> list:
         found = [[], []]
@@ -284,22 +273,22 @@ def classes(df: DataFrame, texts: DataFrame) -> DataFrame:
     met = bucket_members(texts)
     rows = join_checked(df.select("doc_id", "text"), met.select("doc_id").distinct(), "doc_id", "left_semi")
     own = cut_lineage(packed_bags(rows).dropDuplicates(["doc_id"]))
-    roots = components(links(own, cut_lineage(central_pairs(met))))
+    roots = components(links(own, central_pairs(met)))
     return joined_leftovers(own, rings(met), roots)
 
 
 def joined_leftovers(own: DataFrame, ring: DataFrame, roots: DataFrame) -> DataFrame:
-    """``roots`` after all texts outside the largest class of their bucket went round it."""
-    walked = None
-    while True:
-        outside = outside_largest(ring, roots, walked)
-        walking = outside if walked is None else outside.where(F.col("size") <= SMALL)
-        if walking.isEmpty():
-            break
-        roots = joined(roots, links(own, next_pairs(walking, ring, roots)))
-        steps = walking.select("bucket", "doc_id", "upto")
-        walked = steps if walked is None else walked.union(steps)
-    return roots if outside.isEmpty() else joined(roots, compared(own, block_pairs(own, outside, ring, roots)))
+    """``roots`` after all texts outside the largest class of their bucket met those of other classes."""
+    placed = classed(ring, roots)
+    if placed.where("outside").isEmpty():
+        return roots
+    roots = joined(roots, links(own, next_pairs(placed, STEP)))
+    placed = classed(ring, roots)
+    large = placed.where(F.col("size") > SMALL)
+    pairs = next_pairs(placed.where(F.col("size") <= SMALL), SMALL)
+    if not large.where("outside").isEmpty():
+        pairs = pairs.union(block_pairs(own, large)).distinct()
+    return joined(roots, links(own, pairs))
 
 
 def joined(roots: DataFrame, found: DataFrame) -> DataFrame:
@@ -311,15 +300,11 @@ def joined(roots: DataFrame, found: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """node and root, the smallest node that edges (a, b) connect it to. Nodes are hung
     under their smallest neighbour in turns from above and below, until nothing moves."""
-    edges = cut_lineage(edges.select("a", "b"))
-    before = None
+    least, before = F.min("b").over(Window.partitionBy("a")), None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        up = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        down = up.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
-        least = down.groupBy("a").agg(F.min("b").alias("low"))
-        moved = down.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(least.select("a", "low"))
+        both = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        down = both.withColumn("low", F.least("a", least)).where("b > a").selectExpr("b AS a", "low AS b")
+        moved = down.withColumn("low", least).selectExpr("inline(array(struct(a, low AS b), struct(b AS a, low AS b)))")
         edges = cut_lineage(moved.where("a <> b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -134,6 +134,17 @@ def test_texts_that_leave_the_largest_class_meet_all_others(spark, monkeypatch):
     assert {i: r for i, r in found.items() if i != r} == {i: r for r, others in joined.items() for i in others}
 
 
+def test_texts_that_are_near_no_other_meet_in_two_rounds(spark, monkeypatch):
+    """Each round shuffles all texts again, so a bucket must not take one for every few texts."""
+    rounds = []
+    monkeypatch.setattr(near_duplicates, "links", lambda own, pairs: rounds.append({(r.a, r.b) for r in pairs.collect()}) or pairs.limit(0))
+    ring = spark.createDataFrame([(1, i, 24, i) for i in range(24)], "bucket long, doc_id long, size long, place int")
+    none = spark.createDataFrame([], "node long, root long")
+    near_duplicates.joined_leftovers(none, ring, none)
+    assert len(rounds) == 2
+    assert set.union(*rounds) == {(a, b) for b in range(24) for a in range(b)}
+
+
 def test_signatures_agree_as_often_as_bags_overlap():
     import pyarrow as pa
 
