@@ -17,20 +17,25 @@ STUCK = ("WAITING", "TIMEDOUT")
 INSTANCE = ["location", "instance_ts"]
 
 
+def stuck_actions(actions: DataFrame) -> DataFrame:
+    return actions.where(F.col("status").isin(*STUCK))
+
+
 def held_up(actions: DataFrame, reads: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Instances that stuck actions miss: who should write them, and who waits for them.
 
     ``actions`` has action_id and status; ``reads`` and ``writes`` have action_id,
-    location and instance_ts, each row once."""
-    stuck = F.col("status").isin(*STUCK)
-    waiting = reads.join(actions.where(stuck).select("action_id"), "action_id", "left_semi")
+    location and instance_ts. Only the reads of stuck actions matter."""
+    waiting = reads.join(stuck_actions(actions).select("action_id"), "action_id", "left_semi")
+    waiting = cut_lineage(waiting.select("action_id", *INSTANCE).distinct())
     missed = waiting.select(*INSTANCE).distinct()
-    writers = cut_lineage(writes.join(missed, INSTANCE, "left_semi").join(actions, "action_id"))
+    missed_writes = writes.select("action_id", *INSTANCE).join(missed, INSTANCE, "left_semi").distinct()
+    writers = cut_lineage(missed_writes.join(actions, "action_id"))
     # An instance that some writer finished holds nobody up.
     there = writers.where("status = 'SUCCEEDED'").select(*INSTANCE).distinct()
     writers = writers.join(there, INSTANCE, "left_anti")
     waiting = waiting.join(writers.select(*INSTANCE).distinct(), INSTANCE, "left_semi")
-    return cut_lineage(writers.withColumn("stuck", stuck)), cut_lineage(waiting)
+    return cut_lineage(writers.withColumn("stuck", F.col("status").isin(*STUCK))), cut_lineage(waiting)
 
 
 def causes(actions: DataFrame, reads: DataFrame, writes: DataFrame) -> DataFrame:
@@ -48,8 +53,8 @@ def causes(actions: DataFrame, reads: DataFrame, writes: DataFrame) -> DataFrame
         new = cut_lineage(new.withColumn("hops", F.lit(hops)))
         if found is not None and new.isEmpty():
             break
-        found = new if found is None else cut_lineage(found.unionByName(new))
+        found = new if found is None else found.unionByName(new)
         # What the actions just reached should have written is late as well.
         late = new.withColumnRenamed("action_id", "by").join(onward, "by").select("cause_action_id", *INSTANCE).distinct()
-    status = actions.select(F.col("action_id").alias("cause_action_id"), F.col("status").alias("cause_status"))
+    status = writers.where("NOT stuck").select(F.col("action_id").alias("cause_action_id"), F.col("status").alias("cause_status")).distinct()
     return found.join(status, "cause_action_id").select("action_id", "cause_action_id", "cause_status", "hops")

@@ -162,6 +162,16 @@ def test_delay_causes_equal_plain_search(spark, seed):
     assert want and rows_of(got.collect()) == rows_of(want)
 
 
+def test_only_stuck_actions_have_their_inputs_listed(spark, root, monkeypatch):
+    """Most actions wait for nothing, and each may read many instances."""
+    asked, causes = [], N.D.causes
+    monkeypatch.setattr(N.D, "causes", lambda actions, reads, writes: asked.append((actions, reads)) or causes(actions, reads, writes))
+    N.delay_causes(spark, root)
+    actions, reads = asked[0]
+    status = {r.action_id: r.status for r in actions.collect()}
+    assert {status[r.action_id] for r in reads.select("action_id").distinct().collect()} == {"WAITING", "TIMEDOUT"}
+
+
 def test_delay_causes_of_recorded_actions(spark, root):
     p = N.main_trees(spark, root)
     actions = N.recorded_actions(spark, root, p)
