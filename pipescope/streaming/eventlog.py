failure_streaks: read stored events once and summarise days in one pass

Symptom: failure_streaks read about 15 rows for every row of its input: the batch and the event log twice each, and run partials and finished runs several times more.
Evidence: on sf0.1 tables it read 1,385,100 rows and wrote 84 MB of shuffle in 24 exchanges. Two stages only listed days and run ids, and a semi join with a few days shuffled every event.
Fix: changed runs come from the partials just written, one grouping gives a run's old and new place, and versions and series of a day share one shuffle. A first batch looks up no days; later ones broadcast the distinct days.
Effect: at 1 GB of input CPU 1441 -> 1343 s, shuffle 10.41 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.55 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7298 -> 5258 s, shuffle 68.24 -> 45.38 GB, spill 0.05 -> 0.05 GB, read 21.98 -> 15.91 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1773 -> 1157 s, shuffle 10.29 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.50 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipescope.session import cut_lineage
@@ -60,14 +60,16 @@ def store_events(batch: DataFrame, tag: str, log: str) -> DataFrame:
     """
     spark = batch.sparkSession
     b = batch.dropDuplicates(["job_event_id"]).withColumn("day", F.to_date("event_ts"))
-    days = cut_lineage(b.select("day").distinct())
-    if path_exists(spark, log):
+    days = None
+    if path_exists(spark, log):  # else there is nothing to look up, and no other day to skip
+        days = F.broadcast(cut_lineage(batch.select(F.to_date("event_ts").alias("day")).distinct()))
         stored = read_log(spark, log).join(days, "day", "left_semi").select("day", "job_event_id")
         b = b.join(stored, ["day", "job_event_id"], "left_anti")
     # appending while reading the same log is safe: the files read are listed before any is added
     out = b.withColumn("batch_tag", F.lit(tag)).hint("rebalance", "day")
     out.write.mode("append").partitionBy("day").parquet(log)
-    return read_log(spark, log).join(days, "day", "left_semi").filter(F.col("batch_tag") == tag)
+    owned = read_log(spark, log).filter((F.col("batch_tag") == tag) & F.col("day").isNotNull())
+    return owned if days is None else owned.join(days, "day", "left_semi")
 
 
 def partial_states(events: DataFrame) -> DataFrame:
@@ -86,8 +88,8 @@ def partial_states(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Partials of disjoint event sets -> one partial per run."""
+def merge_partials(partials: DataFrame, *more: Column) -> DataFrame:
+    """Partials of disjoint event sets -> one partial per run, with the aggregates ``more``."""
     return partials.groupBy("run_id").agg(
         F.max_by("w", "w_key").alias("w"),
         F.max("w_key").alias("w_key"),
@@ -97,6 +99,7 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         F.max("end_key").alias("end_key"),
         F.max("last_event_ts").alias("last_event_ts"),
         F.sum("n_events").alias("n_events"),
+        *more,
     )
 
 

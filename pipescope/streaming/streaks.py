@@ -51,33 +51,42 @@ def places(states: DataFrame) -> DataFrame:
     )
 
 
-def moved_runs(partials: DataFrame, runs: DataFrame, tag: str) -> DataFrame:
-    """New rows of the ``finished`` log for ``runs``, which the batch ``tag`` changed."""
-    touched = cut_lineage(join_checked(partials, runs, "run_id", "left_semi"))
-    now = cut_lineage(places(EL.merge_partials(touched)))
-    before = places(EL.merge_partials(touched.where(F.col("batch_tag") != tag))).drop("version", "last_event_ts", "failed")
-    left = before.join(now.select("run_id", "version"), "run_id").join(now, [*APP_DAY, "run_id"], "left_anti")
-    return now.unionByName(left, allowMissingColumns=True)
+def moved_runs(partials: DataFrame, tag: str) -> DataFrame:
+    """New rows of the ``finished`` log for the runs that the batch ``tag`` changed."""
+    earlier = F.col("batch_tag") != tag
+    touched, others = partials.where(~earlier), partials.where(earlier)
+    if not others.isEmpty():
+        touched = touched.unionByName(join_checked(others, touched.select("run_id"), "run_id", "left_semi"))
+    # One grouping tells where each run stands now and where it stood before the batch.
+    runs = cut_lineage(EL.merge_partials(
+        touched, F.max_by("w", F.when(earlier, F.col("w_key"))).alias("old_w"), F.max(F.when(earlier, F.col("last_event_ts"))).alias("old_ts")
+    ))
+    app_day = lambda w, ts: F.struct(*[F.col(f"{w}.{c}") for c in APP], F.to_date(ts))
+    left = runs.where(F.col("old_ts").isNotNull() & ~app_day("old_w", "old_ts").eqNullSafe(app_day("w", "last_event_ts")))
+    before = places(left.withColumns({"w": F.col("old_w"), "last_event_ts": F.col("old_ts")})).drop("last_event_ts", "failed")
+    return places(runs).unionByName(before, allowMissingColumns=True)
 
 
 def day_summaries(finished: DataFrame, least: int) -> DataFrame:
     """One row per application and day from all rows of the log on these days. Series
-    that successes enclose are kept from ``least`` runs on, those at an edge always."""
+    that successes enclose are kept from ``least`` runs on, those at an edge always.
+
+    Versions of runs only rise, so their sum tells which summary of a day is newer."""
     finished = finished.repartition(1 + finished.count() // RUNS_A_TASK, *APP_DAY)
-    version = finished.groupBy(*APP_DAY).agg(F.count_distinct("run_id", "version").alias("version"))
-    runs = latest_per_key(finished, [*APP_DAY, "run_id"], ["version"]).where("failed IS NOT NULL")
+    runs = latest_per_key(finished, [*APP_DAY, "run_id"], ["version"])
     order = Window.partitionBy(*APP_DAY).orderBy("last_event_ts", "run_id").rowsBetween(Window.unboundedPreceding, 0)
     place = F.struct("last_event_ts", "run_id")
-    runs = runs.withColumn("after", F.sum((~F.col("failed")).cast("bigint")).over(order))
+    runs = runs.withColumn("after", F.count_if(~F.col("failed")).over(order))
     series = runs.groupBy(*APP_DAY, "after").agg(
-        F.count_if("failed").alias("n"), F.min(F.when(F.col("failed"), place)).alias("first"), F.max(F.when(F.col("failed"), place)).alias("last")
+        F.sum("version").alias("version"), F.count_if("failed").alias("n"),
+        F.min(F.when(F.col("failed"), place)).alias("first"), F.max(F.when(F.col("failed"), place)).alias("last"),
     )
     series = series.withColumn("n_succeeded", F.max("after").over(Window.partitionBy(*APP_DAY)))
     at_edge = (F.col("after") == 0) | (F.col("after") == F.col("n_succeeded"))
     kept = (F.col("n") >= least) | (at_edge & (F.col("n") > 0))
-    days = series.groupBy(*APP_DAY, "n_succeeded").agg(F.collect_list(F.when(kept, F.struct("after", "n", "first", "last"))).alias("series"))
-    out = version.join(days, APP_DAY, "left")
-    return out.withColumn("n_succeeded", F.coalesce("n_succeeded", F.lit(0)))
+    return series.groupBy(*APP_DAY, "n_succeeded").agg(
+        F.sum("version").alias("version"), F.collect_list(F.when(kept, F.struct("after", "n", "first", "last"))).alias("series")
+    )
 
 
 def failure_streaks(spark: SparkSession, root: str, table: str, checkpoint: str, n: int = 3, once: bool = True):
@@ -87,12 +96,11 @@ def failure_streaks(spark: SparkSession, root: str, table: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         tag = EL.batch_tag(checkpoint, batch_id)
         owned = EL.store_events(batch, tag, f"{table}/events")
-        runs = cut_lineage(owned.select("run_id").distinct())
-        if runs.isEmpty():
-            return
         EL.write_partials(owned, tag, f"{table}/partials")
         partials = spark.read.schema(EL.PARTIAL_SCHEMA).parquet(f"{table}/partials")
-        moved = cut_lineage(moved_runs(partials, runs, tag))
+        if partials.where(F.col("batch_tag") == tag).isEmpty():
+            return
+        moved = moved_runs(partials, tag)
         moved.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{table}/finished")
         touched = cut_lineage(moved.select(*APP_DAY).distinct())
         log = spark.read.schema(FINISHED_SCHEMA).parquet(f"{table}/finished")

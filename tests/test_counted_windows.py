@@ -81,7 +81,7 @@ def test_tasks_that_summarise_runs_do_not_grow(spark, monkeypatch):
     finished = spark.createDataFrame(rows, SF.FINISHED_SCHEMA)
     monkeypatch.setattr(SF, "RUNS_A_TASK", 10)
     days = SF.day_summaries(finished, 3)
-    assert exchanges(days) <= 2  # the same one, for versions and for series
+    assert exchanges(days) == 1  # versions and series come from the same rows
     assert days.rdd.getNumPartitions() == 11
     got = {r.project_id: [(s.after, s.n) for s in sorted(r.series)] for r in days.collect()}
     assert got == {p: [(0, 5), (1, 4)] for p in range(10)}

@@ -77,3 +77,19 @@ def test_repeated_batch_after_a_crash(spark, monkeypatch):
     SF.failure_streaks(spark, root, table, ckpt)
     SF.failure_streaks(spark, root, whole, fresh("ckpt2"))
     assert rows_of(SF.read_streaks(spark, table).collect()) == rows_of(SF.read_streaks(spark, whole).collect()) != []
+
+
+def test_events_without_application_or_time_raise_no_alert(spark):
+    """Neither in the first batch, which finds nothing stored, nor in a later one."""
+    root = tempfile.mkdtemp(prefix="pipescope-feed-")
+    feed, table, ckpt = os.path.join(root, "job_runs.parquet"), fresh("streaks"), fresh("ckpt")
+    for batch in range(2):
+        rows = []
+        for i in range(4):
+            at = datetime(2026, 1, 1 + batch, i)
+            for k, (app, ts) in enumerate([("x", at), (None, at), ("y", None)]):
+                rows.append((100 * batch + 10 * i + k, f"r{batch}{i}{k}", "W", app, 1, "prod", "u", "FAILED", None, None, ts, at))
+        spark.createDataFrame(rows + rows[:5], EVENTS).coalesce(1).write.mode("append").parquet(feed)
+        SF.failure_streaks(spark, root, table, ckpt)
+        got = [(r.app_name, r.first_run_id, r.last_run_id, r.n_runs, r.open) for r in SF.read_streaks(spark, table).collect()]
+        assert got == [("x", "r000", f"r{batch}30", 4 + 4 * batch, True)]
