@@ -11,23 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipescope.session import cut_lineage
+
 APP = ["project_id", "profile", "app_name"]
 DEPLOYMENT = ["project_id", "profile", "commit_id", "requested_ts"]
 SUMS = ["n", "bad", "done", "micros"]
 
 
 def sums_until(runs: DataFrame, marks: DataFrame) -> DataFrame:
-    """``marks`` (APP and ts) with the sums of all runs of the application that started
-    before. ``runs`` has APP, ts and SUMS."""
+    """``marks`` (APP, ts and any other columns) with the sums of all runs of the application
+    that started before. ``runs`` has APP, ts and SUMS."""
     rows = runs.withColumn("is_run", F.lit(True)).unionByName(marks.withColumn("is_run", F.lit(False)), allowMissingColumns=True)
     rows = rows.withColumn("day", F.to_date("ts"))
     # A mark stands before the runs that start at the same time.
-    in_day = Window.partitionBy(*APP, "day").orderBy("ts", "is_run").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*APP).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(*APP, "day").agg(*[F.sum(c).alias(c) for c in SUMS])
-    days = days.select(*APP, "day", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in SUMS])
-    at = rows.select(*APP, "day", "ts", "is_run", *[F.coalesce(F.sum(c).over(in_day), F.lit(0)).alias(c) for c in SUMS])
-    return at.where("NOT is_run").join(days, [*APP, "day"]).select(*APP, "ts", *[(F.col(c) + F.col(f"_{c}")).alias(c) for c in SUMS])
+    in_day = Window.partitionBy(*APP, "day").orderBy("ts", "is_run")
+    until = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({c: F.coalesce(F.sum(c).over(until), F.lit(0)) for c in SUMS} | {"ends_day": F.lead("is_run").over(in_day).isNull()})
+    # The last row of a day has its total, so of the runs only these go on.
+    earlier = Window.partitionBy(*APP).orderBy("day", "ends_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = {c: F.coalesce(F.sum(F.when(F.col("ends_day"), F.col(c))).over(earlier), F.lit(0)) for c in SUMS}
+    at = rows.where("ends_day OR NOT is_run").withColumns({c: F.col(c) + before[c] for c in SUMS})
+    return at.where("NOT is_run").select(*marks.columns, *SUMS)
 
 
 def release_regressions(runs: DataFrame, deployments: DataFrame, days: int) -> DataFrame:
@@ -36,17 +40,17 @@ def release_regressions(runs: DataFrame, deployments: DataFrame, days: int) -> D
     ended = runs.where("kind = 'W' AND status IN ('SUCCEEDED', 'FAILED', 'KILLED') AND start_ts IS NOT NULL")
     timed = (F.col("status") == "SUCCEEDED") & F.col("end_ts").isNotNull()
     took = F.when(timed, F.unix_micros("end_ts") - F.unix_micros("start_ts")).otherwise(0)
-    ended = ended.select(
+    # Kept, as run state is costly and read twice: for the applications and for their sums.
+    ended = cut_lineage(ended.select(
         *APP, F.col("start_ts").alias("ts"), F.lit(1).alias("n"), (F.col("status") != "SUCCEEDED").cast("int").alias("bad"),
         timed.cast("int").alias("done"), took.cast("decimal(20,0)").alias("micros"),
-    )
-    pairs = deployments.join(ended.select(*APP).distinct(), APP[:2])
+    ))
+    apps = ended.select(*APP).where("app_name IS NOT NULL").distinct()
     span = F.make_dt_interval(F.lit(days))
     ends = F.array(F.col("requested_ts") - span, F.col("requested_ts"), F.col("requested_ts") + span)
-    marks = pairs.select(*APP, F.explode(ends).alias("ts")).distinct()
-    sums = sums_until(ended, marks).groupBy(*APP, "ts").agg(F.first(F.struct(*SUMS)).alias("s"))
-    marked = pairs.select(*DEPLOYMENT, "app_name", F.posexplode(ends).alias("end", "ts")).join(sums, [*APP, "ts"])
-    at = marked.groupBy(*DEPLOYMENT, "app_name").agg(*[F.max(F.when(F.col("end") == k, F.col("s"))).alias(f"s{k}") for k in range(3)])
+    marks = deployments.where("requested_ts IS NOT NULL").join(apps, APP[:2]).select(*DEPLOYMENT, "app_name", F.posexplode(ends).alias("end", "ts"))
+    sums = sums_until(ended, marks).withColumn("s", F.struct(*SUMS))
+    at = sums.groupBy(*DEPLOYMENT, "app_name").agg(*[F.max(F.when(F.col("end") == k, F.col("s"))).alias(f"s{k}") for k in range(3)])
 
     def window(name: str, a: str, b: str) -> list[F.Column]:
         n, bad, done, micros = (F.col(b)[c] - F.col(a)[c] for c in SUMS)
